@@ -62,8 +62,9 @@ def attach_creatives(selected: DataFrame, creatives: DataFrame) -> DataFrame:
 def missing_creatives(selected: DataFrame, creatives: DataFrame) -> DataFrame:
     """Selected campaigns without a creative (NULL path or no such file).
     Columns: HYBRIS_ID, creative_path."""
-    return selected.select(schema.KEY, "creative_path").join(creatives.select("creative_path"),
-                                                             "creative_path", "left_anti")
+    missing = selected.select(schema.KEY, "creative_path").join(creatives.select("creative_path"),
+                                                                "creative_path", "left_anti")
+    return missing.select(schema.KEY, "creative_path")
 
 
 def creatives_for(selected: DataFrame, creatives: DataFrame) -> DataFrame:
