@@ -19,8 +19,7 @@ from campaignkit.sources import files
 def read_creatives(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
     """Columns: creative_path (relative to ``root``, decoded), text (as
     stored, carriage returns kept). Empty files give no row."""
-    scan = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).text(root))
+    scan = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
     root_uri = files.qualified(spark, root).rstrip("/") + "/"
     root_path = spark.sparkContext._jvm.java.net.URI(root_uri).getPath()
     decoded = C.decode_file_uri(F.col("_metadata.file_path"))

@@ -18,6 +18,7 @@ per-file aggregate (broadcast, one row per file), not a shuffle of the report.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,10 @@ def _string_schema(names: Sequence[str]) -> T.StructType:
 
 
 def list_files(spark: SparkSession, root: str, glob: str) -> list[str]:
+    """Files under ``root`` matching ``glob``, as readable paths, sorted."""
     listed = (spark.read.format("text").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", glob).load(root))
-    return sorted(listed.inputFiles())
+    return sorted(unquote(p) for p in listed.inputFiles())
 
 
 def find_header(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
@@ -88,7 +90,8 @@ def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(
         raise ValueError(f"no report files matching {glob} under {root}")
     header = find_header(spark, paths[0], required)
     positional = [f"c{i}" for i in range(len(header))]
-    scan = spark.read.schema(_string_schema(positional)).options(**csv_options()).csv(paths)
+    scan = (spark.read.schema(_string_schema(positional)).options(**csv_options())
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root))
     raw = scan.select(
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_rid"),
