@@ -24,7 +24,8 @@ INTERACTIONS_SOURCE = "interactions"
 
 
 def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Column], key: str = schema.KEY,
-           insert: bool = True, insert_renames: Mapping[str, str] | None = None) -> DataFrame:
+           insert: bool = True, insert_renames: Mapping[str, str] | None = None,
+           unique_batch_keys: bool = False) -> DataFrame:
     """Update matched target rows and optionally insert unknown batch rows.
 
     ``updates`` maps a target column to a batch column name, or to a Column
@@ -32,7 +33,8 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
     overwrites); every other target column stays. With ``insert``, batch rows
     whose key is in no target row are appended, bound by name after
     ``insert_renames`` (batch name -> target name); target columns the batch
-    lacks are NULL."""
+    lacks are NULL. With ``unique_batch_keys``, two batch rows for any key
+    (matched or not) fail the job."""
     from_batch = {t: s for t, s in updates.items() if isinstance(s, str)}
     reduced = batch.groupBy(key).agg(
         F.count(F.lit(1)).alias("_batch_rows"),
@@ -55,6 +57,13 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
         return updated
     renames = dict(insert_renames or {})
     fresh = batch.join(target.select(key), key, "left_anti")
+    if unique_batch_keys:
+        counts = fresh.groupBy(key).agg(F.count(F.lit(1)).alias("_batch_rows"))
+        fresh = fresh.join(counts, key).select(
+            F.when(F.col("_batch_rows") > 1,
+                   F.raise_error(F.concat(F.lit("several batch rows for campaign "), F.col(key))))
+            .otherwise(F.col(key)).alias(key),
+            *[c for c in batch.columns if c != key])
     fresh = fresh.select([F.col(c).alias(renames.get(c, c)) for c in fresh.columns])
     types = dict(target.dtypes)
     inserted = fresh.select([
@@ -105,9 +114,10 @@ PERFORMANCE_OUTPUTS = ["Targeted_Sent", "Delivery_Success", "Opened_Displayed",
 
 def merge_performance(performance: DataFrame, funnel: DataFrame) -> DataFrame:
     """Upsert of the seven funnel outputs by campaign key; funnel NULLs
-    overwrite; two funnel rows for one known key fail the job."""
+    overwrite; two funnel rows for one key (a campaign listed under two
+    channels) fail the job."""
     rows = funnel.select(schema.KEY, *PERFORMANCE_OUTPUTS)
-    return upsert(performance, rows, {c: c for c in PERFORMANCE_OUTPUTS})
+    return upsert(performance, rows, {c: c for c in PERFORMANCE_OUTPUTS}, unique_batch_keys=True)
 
 
 def write_back_performance(detail: DataFrame, performance: DataFrame) -> DataFrame:

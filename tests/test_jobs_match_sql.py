@@ -29,7 +29,16 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df, duck_for(sf001), expected_sql.EXPECTED_SQL[name])
 
 
-ODD_SAFE = CHECKED
+# On the odd tables one look-back campaign is listed under two channels, so its
+# funnel has two rows for one key and the performance upsert must fail.
+AMBIGUOUS_ON_ODD = {"merge_performance", "refresh_performance"}
+ODD_SAFE = [n for n in CHECKED if n not in AMBIGUOUS_ON_ODD]
+
+
+@pytest.mark.parametrize("name", sorted(AMBIGUOUS_ON_ODD))
+def test_ambiguous_funnel_rows_fail_the_upsert(spark, odd, name):
+    with pytest.raises(Exception, match="several batch rows"):
+        getattr(queries, f"{name}_job")(spark, odd).collect()
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
