@@ -5,10 +5,10 @@ share of all rows and some customers have very many rows. The funnel is
 therefore computed from the log alone first, with every step an aggregation
 that reduces rows inside each task before its shuffle:
 
-1. distinct (customer, campaign, type, date) over the funnel types;
-2. one row per (campaign, customer) with a 0/1 flag per stage and the
-   customer's number of distinct click rows;
-3. one row per campaign with the stage counts (sums of the flags).
+1. one row per (campaign, customer) with a 0/1 flag per stage;
+2. one row per campaign with the stage counts (sums of the flags);
+3. apart from that, distinct (customer, campaign, type, date) over the click
+   rows only, counted per campaign.
 
 Only then is the campaign-grained result joined with the look-back campaigns,
 so the log never takes part in a join. The count distincts are plain sums at
@@ -84,20 +84,24 @@ def _relevant_events(interactions: DataFrame, recent: DataFrame) -> DataFrame:
 
 def campaign_stage_counts(events: DataFrame) -> DataFrame:
     """Per campaign id of the log: distinct non-NULL customers per funnel
-    stage and the number of distinct click rows with a customer. Campaigns
-    whose rows all lack a customer get zeros. Columns: campaign_id, the six
-    stage counts, clicks."""
-    distinct_rows = distinct_interactions(events)
-    flags = {stage: F.max(F.when(F.col("ia_type").isin(types), 1).otherwise(0)).alias(stage)
-             for stage, types in schema.FUNNEL_STAGES.items()}
-    per_customer = distinct_rows.groupBy("campaign_id", "gcdm_customer_id").agg(
-        *flags.values(),
-        F.sum(F.when(F.col("ia_type").isin(schema.CLICK_TYPES), 1).otherwise(0)).alias("clicks"),
-    )
+    stage and the number of distinct click rows (customer, type, date) with a
+    customer. Campaigns whose rows all lack a customer get zeros. Columns:
+    campaign_id, the six stage counts, clicks.
+
+    Stage flags are insensitive to repeats, so they are taken straight from
+    the log rows with one aggregation per (campaign, customer); only the click
+    rows are deduplicated on all four columns."""
+    flags = [F.max(F.when(F.col("ia_type").isin(types), 1).otherwise(0)).alias(stage)
+             for stage, types in schema.FUNNEL_STAGES.items()]
+    per_customer = events.groupBy("campaign_id", "gcdm_customer_id").agg(*flags)
     known = F.col("gcdm_customer_id").isNotNull()
-    sums = [F.sum(F.when(known, F.col(s)).otherwise(0)).cast("bigint").alias(s) for s in schema.FUNNEL_STAGES]
-    return per_customer.groupBy("campaign_id").agg(
-        *sums, F.sum(F.when(known, F.col("clicks")).otherwise(0)).cast("bigint").alias("clicks"))
+    stages = per_customer.groupBy("campaign_id").agg(
+        *[F.sum(F.when(known, F.col(s)).otherwise(0)).cast("bigint").alias(s) for s in schema.FUNNEL_STAGES])
+    click_rows = distinct_interactions(events.filter(F.col("ia_type").isin(schema.CLICK_TYPES) & known))
+    clicks = click_rows.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("clicks"))
+    joined = stages.join(clicks, "campaign_id", "left")
+    return joined.select("campaign_id", *list(schema.FUNNEL_STAGES),
+                         F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"))
 
 
 def count_unique_customers(campaigns: DataFrame, interactions: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
