@@ -186,3 +186,53 @@ def join_models(c: Column | str) -> Column:
 def split_models(c: Column | str) -> Column:
     """Split comma-joined models into a list, without trimming items."""
     return F.split(_col(c), ",", -1)
+
+
+def pick_main_model(models: Column | str) -> Column:
+    """The main model of a list ordered by first mention: its first item, NULL
+    for a NULL or empty list."""
+    return F.get(_col(models), 0)
+
+
+def remove_owned_model(models: Column | str, owned: Column | str) -> Column:
+    """A post-purchase campaign's text models without the model the customer
+    already owns; NULL when nothing remains."""
+    rest = F.array_remove(_col(models), _col(owned))
+    return F.when(F.size(rest) > 0, rest)
+
+
+def choose_model(name_model: Column | str, text_models: Column | str, ppc: Column) -> Column:
+    """The campaign's model: the name model when there is one, else the main
+    text model; a post-purchase campaign with a name model takes the first
+    text model other than the owned one."""
+    n, t = _col(name_model), _col(text_models)
+    return (F.when(n.isNull(), pick_main_model(t))
+            .when(ppc, pick_main_model(remove_owned_model(t, n)))
+            .otherwise(n))
+
+
+def prepend_model(models: Column | str, model: Column | str) -> Column:
+    """The model list with ``model`` in front, unless ``model`` occurs in the
+    comma-joined list as text (also inside a longer name); a NULL list gives
+    just ``model``."""
+    t, n = _col(models), _col(model)
+    return (F.when(t.isNull(), F.array(n))
+            .when(join_models(t).contains(n), t)
+            .otherwise(F.concat(F.array(n), t)))
+
+
+def derive_delivery_failed(channel: Column | str, bounced: Column | str, targeted: Column | str,
+                           delivered: Column | str) -> Column:
+    """Failed deliveries: bounced customers for e-mail, targeted minus
+    delivered for every other channel."""
+    return (F.when(_col(channel) == "EMAIL", _col(bounced))
+            .otherwise(_col(targeted) - _col(delivered)).cast("bigint"))
+
+
+def label_push_basis(channel: Column | str, targeted: Column | str, push_outbound: Column | str) -> Column:
+    """Which events make up a non-e-mail campaign's targeted count: outbound
+    pushes only, or outbound plus delivered; NULL for e-mail."""
+    t, o = _col(targeted), _col(push_outbound)
+    return (F.when(_col(channel) == "EMAIL", F.lit(None).cast("string"))
+            .when(t == o, F.lit(schema.PUSH_BASIS_OUTBOUND))
+            .when(t > o, F.lit(schema.PUSH_BASIS_OUTBOUND_DELIVERED)))

@@ -31,17 +31,28 @@ def detail_export(tagged: DataFrame) -> DataFrame:
                          F.lit(0).cast("bigint").alias("Clicked_Non_Unique"))
 
 
+def drop_blank_models(bridge: DataFrame) -> DataFrame:
+    """Bridge rows whose model is missing or empty are removed."""
+    return bridge.filter(F.col("Model") != "")
+
+
 def explode_models(df: DataFrame, models: str = "All_Models", key: str = schema.KEY) -> DataFrame:
     """One row per item of a comma-joined model list, untrimmed; NULL and ''
     items give no row, repeated items give repeated rows."""
-    return (df.select(F.col(key), F.explode(C.split_models(models)).alias("Model"))
-            .filter(F.col("Model") != ""))
+    return drop_blank_models(df.select(F.col(key), F.explode(C.split_models(models)).alias("Model")))
 
 
 def bridge_export(tagged: DataFrame) -> DataFrame:
     return explode_models(tagged)
 
 
+def sort_by_key(df: DataFrame, key: str = schema.KEY) -> DataFrame:
+    """Rows ordered by campaign key, compared as text. A global sort (range
+    shuffle), so it is applied only where a table is written for people to
+    read."""
+    return df.orderBy(F.col(key).cast("string"))
+
+
 def latest_review(review: DataFrame, value: str) -> DataFrame:
     """Per campaign key, ``value`` from its highest sheet row. Columns:
     HYBRIS_ID, value."""

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit import schema
+from campaignkit.functions import columns as C
 from campaignkit.operators.sizing import at_most
 
 # Look-back key sets up to this size are broadcast into the log scan.
@@ -82,6 +83,15 @@ def _relevant_events(interactions: DataFrame, recent: DataFrame) -> DataFrame:
     return events
 
 
+def count_total_clicks(events: DataFrame) -> DataFrame:
+    """Per campaign id of the log with a click by a known customer: the
+    number of distinct click rows (customer, type, date). Columns:
+    campaign_id, clicks."""
+    known = F.col("gcdm_customer_id").isNotNull()
+    click_rows = distinct_interactions(events.filter(F.col("ia_type").isin(schema.CLICK_TYPES) & known))
+    return click_rows.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def campaign_stage_counts(events: DataFrame) -> DataFrame:
     """Per campaign id of the log: distinct non-NULL customers per funnel
     stage and the number of distinct click rows (customer, type, date) with a
@@ -97,9 +107,7 @@ def campaign_stage_counts(events: DataFrame) -> DataFrame:
     known = F.col("gcdm_customer_id").isNotNull()
     stages = per_customer.groupBy("campaign_id").agg(
         *[F.sum(F.when(known, F.col(s)).otherwise(0)).cast("bigint").alias(s) for s in schema.FUNNEL_STAGES])
-    click_rows = distinct_interactions(events.filter(F.col("ia_type").isin(schema.CLICK_TYPES) & known))
-    clicks = click_rows.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("clicks"))
-    joined = stages.join(clicks, "campaign_id", "left")
+    joined = stages.join(count_total_clicks(events), "campaign_id", "left")
     return joined.select("campaign_id", *list(schema.FUNNEL_STAGES),
                          F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"))
 
@@ -125,14 +133,11 @@ def derive_funnel(counts: DataFrame) -> DataFrame:
     """Funnel outputs from the stage counts: failures are bounces for e-mail
     and targeted minus delivered otherwise; push campaigns say whether their
     targeted count is outbound only or outbound plus delivered."""
-    email = F.col("Channel") == "EMAIL"
-    failed = F.when(email, F.col("bounced")).otherwise(F.col("Targeted_Sent") - F.col("Delivery_Success"))
-    basis = (F.when(email, F.lit(None).cast("string"))
-             .when(F.col("Targeted_Sent") == F.col("push_outbound"), F.lit(schema.PUSH_BASIS_OUTBOUND))
-             .when(F.col("Targeted_Sent") > F.col("push_outbound"), F.lit(schema.PUSH_BASIS_OUTBOUND_DELIVERED)))
+    failed = C.derive_delivery_failed("Channel", "bounced", "Targeted_Sent", "Delivery_Success")
+    basis = C.label_push_basis("Channel", "Targeted_Sent", "push_outbound")
     return counts.select(
         schema.KEY, "Channel", "Targeted_Sent", "Delivery_Success", "Opened_Displayed", "Clicked",
-        "Clicked_Non_Unique", failed.cast("bigint").alias("Delivery_Failed"),
+        "Clicked_Non_Unique", failed.alias("Delivery_Failed"),
         basis.alias("push_targeted_sent_event"),
     )
 

@@ -92,14 +92,8 @@ def reconcile_tags(tagged: DataFrame) -> DataFrame:
     n = F.col("Model")
     t = F.col("text_models")
     ppc = F.col("PPC") == 1
-    remaining = F.array_remove(t, n)
-    remaining = F.when(F.size(remaining) > 0, remaining)
-    joined_t = C.join_models(t)
-    regular_list = (F.when(t.isNull(), F.array(n))
-                    .when(joined_t.contains(n), t)
-                    .otherwise(F.concat(F.array(n), t)))
-    model = F.when(n.isNull(), F.get(t, 0)).when(ppc, F.get(remaining, 0)).otherwise(n)
-    models = F.when(n.isNull(), t).when(ppc, remaining).otherwise(regular_list)
+    model = C.choose_model(n, t, ppc)
+    models = F.when(n.isNull(), t).when(ppc, C.remove_owned_model(t, n)).otherwise(C.prepend_model(t, n))
     return tagged.withColumns({"Model": model, "All_Models": models})
 
 

@@ -106,14 +106,14 @@ def collect_models(matches: DataFrame, key: str = "creative_path") -> DataFrame:
     """Per text with a match: Main_Model (first in text order) and All_Models
     (comma-joined, text order). Columns: key, Main_Model, All_Models."""
     ordered = _ordered_models(matches, key)
-    return ordered.select(F.col(key), F.get("models", 0).alias("Main_Model"), C.join_models("models").alias("All_Models"))
+    return ordered.select(F.col(key), C.pick_main_model("models").alias("Main_Model"), C.join_models("models").alias("All_Models"))
 
 
 def text_tags(texts: DataFrame, rules: DataFrame, key: str = "creative_path", text: str = "text") -> DataFrame:
     """Per text with a match: Main_Model and the model list as an array.
     Columns: key, Main_Model, text_models (array<string>)."""
     ordered = _ordered_models(match_text_rules(texts, rules, key, text), key)
-    return ordered.select(F.col(key), F.get("models", 0).alias("Main_Model"), F.col("models").alias("text_models"))
+    return ordered.select(F.col(key), C.pick_main_model("models").alias("Main_Model"), F.col("models").alias("text_models"))
 
 
 def tag_texts(texts: DataFrame, rules: DataFrame) -> DataFrame:

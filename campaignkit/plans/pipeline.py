@@ -27,13 +27,19 @@ from campaignkit.operators import cleaning, exports, funnel, merge, name_tagging
 from campaignkit.sources import files, sheets, tables
 
 
+def tag_by_name(raw_report: DataFrame, name_rules: DataFrame,
+                order: Iterable[str] = cleaning.ORDER_COLUMNS) -> DataFrame:
+    """Raw report rows -> cleaned campaigns with the model of their name
+    (``Model``, NULL when no name rule matches)."""
+    return name_tagging.lookup_name_model(cleaning.clean_report(raw_report, tuple(order)), name_rules)
+
+
 def tag_report(raw_report: DataFrame, name_rules: DataFrame, text_rules: DataFrame, creatives: DataFrame,
                order: Iterable[str] = cleaning.ORDER_COLUMNS, last_run: str = schema.LAST_RUN,
                overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
     """Raw report rows -> tagged campaigns (clean, name tags, text tags,
     reconciled)."""
-    clean = cleaning.clean_report(raw_report, tuple(order))
-    named = name_tagging.lookup_name_model(clean, name_rules)
+    named = tag_by_name(raw_report, name_rules, order)
     return reconcile.tag_campaigns(named, creatives, text_rules, last_run, overlap_days)
 
 
@@ -65,7 +71,7 @@ def export_campaigns(tagged: DataFrame, out_dir: str, inputs: Iterable[str] = ()
     for src in inputs:
         if files.overlaps(spark, paths.review_sheet, src):
             raise ValueError(f"refusing to overwrite {paths.review_sheet}: it overlaps the input {src}")
-    sheets.write_sheet(written, paths.review_sheet, order_by=schema.KEY)
+    sheets.write_review(written, paths.review_sheet)
     return paths
 
 
@@ -76,9 +82,9 @@ def apply_review(spark: SparkSession, review: DataFrame, exported: ExportPaths,
     inputs = [exported.hub, exported.detail, exported.bridge]
     hub = exports.overlay_reviewed_model(spark.read.parquet(exported.hub), review)
     detail = exports.overlay_reviewed_model(spark.read.parquet(exported.detail), review)
-    tables.write_table(hub, revised.hub, inputs, order_by=schema.KEY)
-    tables.write_table(detail, revised.detail, inputs, order_by=schema.KEY)
-    tables.write_table(exports.rebuild_bridge_from_review(review), revised.bridge, inputs, order_by=schema.KEY)
+    tables.write_table(exports.sort_by_key(hub), revised.hub, inputs)
+    tables.write_table(exports.sort_by_key(detail), revised.detail, inputs)
+    tables.write_table(exports.sort_by_key(exports.rebuild_bridge_from_review(review)), revised.bridge, inputs)
     return revised
 
 

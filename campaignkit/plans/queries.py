@@ -91,7 +91,7 @@ def clean_report_job(spark: SparkSession, d: str) -> DataFrame:
 # --- name tagging -------------------------------------------------------------------------
 
 def _named(spark: SparkSession, d: str) -> DataFrame:
-    return name_tagging.lookup_name_model(clean_report_job(spark, d), read_table(spark, d, "name_rules"))
+    return pipeline.tag_by_name(read_table(spark, d, "campaign_report"), read_table(spark, d, "name_rules"))
 
 
 def name_slice_job(spark: SparkSession, d: str) -> DataFrame:

@@ -32,6 +32,12 @@ def write_sheet(df: DataFrame, path: str, order_by: str | None = None) -> None:
      .csv(path))
 
 
+def write_review(tagged: DataFrame, path: str, key: str = "HYBRIS_ID") -> None:
+    """Write the working table, helper columns included, as the review sheet,
+    one row per campaign in campaign key order."""
+    write_sheet(tagged, path, order_by=key)
+
+
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A CSV sheet with a header, every column a string, values as written;
     an empty unquoted field is NULL and a quoted empty field is ''."""
