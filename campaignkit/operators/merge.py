@@ -23,6 +23,15 @@ TEMPORARY_SOURCE = "temporary"
 INTERACTIONS_SOURCE = "interactions"
 
 
+def known_keys(target: DataFrame, key: str = schema.KEY) -> DataFrame:
+    """The distinct keys of a target table, as the build side of the anti join
+    that finds new batch rows. Reducing them first (map-side, before the
+    shuffle) keeps a key repeated on many target rows from landing in one
+    task: adaptive skew handling cannot split the build side of an anti
+    join."""
+    return target.select(key).distinct()
+
+
 def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Column], key: str = schema.KEY,
            insert: bool = True, insert_renames: Mapping[str, str] | None = None,
            unique_batch_keys: bool = False) -> DataFrame:
@@ -56,7 +65,7 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
     if not insert:
         return updated
     renames = dict(insert_renames or {})
-    fresh = batch.join(target.select(key), key, "left_anti")
+    fresh = batch.join(known_keys(target, key), key, "left_anti")
     if unique_batch_keys:
         counts = fresh.groupBy(key).agg(F.count(F.lit(1)).alias("_batch_rows"))
         fresh = fresh.join(counts, key).select(
@@ -88,7 +97,7 @@ def merge_detail(detail: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_bridge(models: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert-only: the batch's rows of campaigns the bridge has never seen,
     repeats included; known campaigns keep exactly their models."""
-    fresh = batch.join(models.select(schema.KEY), schema.KEY, "left_anti")
+    fresh = batch.join(known_keys(models), schema.KEY, "left_anti")
     return models.unionByName(fresh.select(*models.columns))
 
 

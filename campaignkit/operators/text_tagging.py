@@ -8,7 +8,7 @@ models of a text are then ordered by position, ties by sheet order.
 
 Physical plan: the texts are the streamed side and the (size-checked) rule
 sheet is broadcast, so the text x rule regex test runs as a broadcast
-nested-loop join. The texts are spread over the cores by key first (the regex
+nested-loop join. The texts are rebalanced over the cluster first (the regex
 work dwarfs the cost of moving them), lower-cased once below the join and
 dropped right after the positions are computed, so the aggregates that follow
 shuffle only match rows. A rule sheet too large to
@@ -42,15 +42,15 @@ def prepare_text_rules(rules: DataFrame) -> DataFrame:
 
 
 def _lowered_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """Texts spread by key over the cluster's cores, then lower-cased.
+    """Texts rebalanced by key over the cluster, then lower-cased.
 
     Matching costs far more per byte than moving the text, so the texts are
-    hash-partitioned into one partition per core whatever file layout they
-    arrived in (a few large files would otherwise leave most cores idle). The
-    partition count is explicit, so adaptive execution does not coalesce the
-    partitions by their byte size."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    spread = texts.select(key, text).repartition(max(1, cores), key)
+    shuffled once whatever file layout they arrived in (a few large files
+    would otherwise leave most cores idle). The rebalance lets adaptive
+    execution split partitions above the advisory size and merge small ones
+    only down to about one per core, so the partition count follows the text
+    volume at any scale."""
+    spread = texts.select(key, text).hint("rebalance", key)
     return spread.select(F.col(key), F.lower(F.col(text)).alias("_ltext"))
 
 

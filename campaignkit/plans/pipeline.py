@@ -154,12 +154,18 @@ def refresh_performance(spark: SparkSession, detail_path: str, performance_path:
                         out_dir: str, as_of: str = schema.FUNNEL_AS_OF,
                         months: int = schema.LOOKBACK_MONTHS) -> dict[str, str]:
     """Step 5: new performance table from the recomputed funnels, then the
-    detail table with counters copied back from that new table."""
+    detail table with counters copied back from that new table.
+
+    The funnels are staged first: the upsert reads its batch twice (update
+    and insert arms), and the staged copy makes sure the interaction log is
+    aggregated once and that a retried merge starts from a written table."""
     detail = spark.read.parquet(detail_path)
     fresh = funnel.campaign_funnel(detail, interactions, as_of, months)
-    performance = merge.merge_performance(spark.read.parquet(performance_path), fresh)
+    staging = tables.stage_batch(fresh, f"{out_dir}/_staging/funnel-{uuid.uuid4().hex[:8]}")
+    performance = merge.merge_performance(spark.read.parquet(performance_path), spark.read.parquet(staging))
     perf_out = tables.write_table(performance, f"{out_dir}/campaign_performance",
-                                  inputs=[detail_path, performance_path])
+                                  inputs=[detail_path, performance_path, staging])
     detail_out = tables.write_table(merge.write_back_performance(detail, spark.read.parquet(perf_out)),
                                     f"{out_dir}/campaign_detail", inputs=[detail_path, performance_path, perf_out])
+    files.delete_own(spark, staging)
     return {"campaign_performance": perf_out, "campaign_detail": detail_out}
