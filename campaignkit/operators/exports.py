@@ -59,18 +59,40 @@ def latest_review(review: DataFrame, value: str) -> DataFrame:
     return review.groupBy(schema.KEY).agg(F.max_by(value, F.col("sheet_row").cast("bigint")).alias(value))
 
 
+def _with_reviewed_model(export: DataFrame, review: DataFrame) -> DataFrame:
+    """The export with ``_on_sheet`` (the campaign is on the sheet) and
+    ``_reviewed`` (its reviewed model, a blank cell read as NULL)."""
+    reviewed = latest_review(review, "Model").select(
+        schema.KEY, F.col("Model").alias("_reviewed_cell"), F.lit(True).alias("_on_sheet"))
+    joined = export.join(reviewed, schema.KEY, "left")
+    return joined.withColumn("_reviewed", F.when(F.col("_reviewed_cell") != "", F.col("_reviewed_cell")))
+
+
 def overlay_reviewed_model(export: DataFrame, review: DataFrame) -> DataFrame:
     """Replace Model with the reviewed model for campaigns on the sheet; a
     blank ('' or NULL) reviewed cell clears the model. Campaigns absent from
     the sheet keep theirs."""
-    reviewed = latest_review(review, "Model").select(
-        schema.KEY, F.col("Model").alias("_reviewed"), F.lit(True).alias("_on_sheet"))
-    joined = export.join(reviewed, schema.KEY, "left")
-    reviewed_model = F.when(F.col("_reviewed") != "", F.col("_reviewed"))
-    model = F.when(F.col("_on_sheet"), reviewed_model).otherwise(F.col("Model"))
+    joined = _with_reviewed_model(export, review)
+    model = F.when(F.col("_on_sheet"), F.col("_reviewed")).otherwise(F.col("Model"))
     return joined.select(*[model.alias("Model") if c == "Model" else F.col(c) for c in export.columns])
 
 
+def review_changes(export: DataFrame, review: DataFrame) -> DataFrame:
+    """Campaigns whose model the hand review changes, for auditing the edits:
+    the exported model, the model the overlay writes, and the kind of change
+    ('cleared' when no model is left, 'set' when there was none or '' before,
+    else 'changed'). Campaigns absent from the sheet or whose model stays are
+    not listed. Columns: HYBRIS_ID, model_before, model_after, change."""
+    joined = _with_reviewed_model(export.select(schema.KEY, "Model"), review)
+    before, after = F.col("Model"), F.col("_reviewed")
+    change = (F.when(after.isNull(), F.lit("cleared"))
+              .when(F.coalesce(before, F.lit("")) == "", F.lit("set"))
+              .otherwise(F.lit("changed")))
+    edited = joined.filter(F.col("_on_sheet") & ~before.eqNullSafe(after))
+    return edited.select(schema.KEY, before.alias("model_before"), after.alias("model_after"),
+                         change.alias("change"))
+
+
 def rebuild_bridge_from_review(review: DataFrame) -> DataFrame:
     """Bridge rows from the reviewed model lists (latest sheet row per key)."""
     return explode_models(latest_review(review, "All_Models"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit import schema
@@ -168,3 +168,47 @@ def model_funnel_rollup(models: DataFrame, performance: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("campaigns"),
         *[F.sum(c).cast("bigint").alias(c) for c in counters],
     )
+
+
+def _ratio(numerator: str, denominator: str) -> Column:
+    """numerator / denominator as a double; NULL for a zero or NULL
+    denominator."""
+    den = F.col(denominator)
+    return F.when(den != 0, F.col(numerator) / den).cast("double")
+
+
+def engagement_rates(performance: DataFrame) -> DataFrame:
+    """Per campaign of the performance table, the funnel as rates: delivered
+    per targeted, opened per delivered, unique clickers per opener and clicks
+    per clicker (NULL where the base is 0). Columns: HYBRIS_ID, delivery_rate,
+    open_rate, click_to_open_rate, clicks_per_clicker."""
+    return performance.select(
+        schema.KEY,
+        _ratio("Delivery_Success", "Targeted_Sent").alias("delivery_rate"),
+        _ratio("Opened_Displayed", "Delivery_Success").alias("open_rate"),
+        _ratio("Clicked", "Opened_Displayed").alias("click_to_open_rate"),
+        _ratio("Clicked_Non_Unique", "Clicked").alias("clicks_per_clicker"),
+    )
+
+
+HUB_COUNTERS = ["Targeted_Sent", "Delivered", "Opened_Displayed", "Clicked", "Unsubscription"]
+
+
+def market_channel_rollup(hub: DataFrame) -> DataFrame:
+    """Hub counters summed per market, channel and month of the campaign
+    date, with the rates of the sums (NULL where the base is 0), for the
+    campaign dashboard. One partial aggregation per task, then a shuffle of
+    one row per group and task. Columns: Market_Area, Channel, month,
+    campaigns, the five counters, delivery_rate, open_rate,
+    click_to_open_rate, unsubscribe_rate."""
+    sums = hub.groupBy("Market_Area", "Channel", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        *[F.sum(c).cast("bigint").alias(c) for c in HUB_COUNTERS],
+    )
+    return sums.select(
+        "Market_Area", "Channel", "month", "campaigns", *HUB_COUNTERS,
+        _ratio("Delivered", "Targeted_Sent").alias("delivery_rate"),
+        _ratio("Opened_Displayed", "Delivered").alias("open_rate"),
+        _ratio("Clicked", "Opened_Displayed").alias("click_to_open_rate"),
+        _ratio("Unsubscription", "Delivered").alias("unsubscribe_rate"),
+    )

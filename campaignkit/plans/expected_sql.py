@@ -367,6 +367,37 @@ MODEL_FUNNEL_ROLLUP_SQL = (
     + " FROM (SELECT DISTINCT HYBRIS_ID, Model FROM campaign_models) m JOIN campaign_performance p "
       "ON m.HYBRIS_ID = p.HYBRIS_ID GROUP BY m.Model")
 
+_REVIEWED = f"nullif(r.Model, '')"
+REVIEW_CHANGES_SQL = (
+    f"SELECT e.HYBRIS_ID, e.Model AS model_before, {_REVIEWED} AS model_after, "
+    f"CASE WHEN {_REVIEWED} IS NULL THEN 'cleared' WHEN coalesce(e.Model, '') = '' THEN 'set' "
+    f"ELSE 'changed' END AS change "
+    f"FROM (SELECT DISTINCT HYBRIS_ID, Model FROM staged_campaigns) e "
+    f"JOIN ({_LATEST_REVIEW.format(v='Model')}) r ON e.HYBRIS_ID = r.HYBRIS_ID "
+    f"WHERE e.Model IS DISTINCT FROM {_REVIEWED}")
+
+
+def _rate(num: str, den: str) -> str:
+    return f"CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den} END"
+
+
+ENGAGEMENT_RATES_SQL = (
+    f"SELECT HYBRIS_ID, {_rate('Delivery_Success', 'Targeted_Sent')} AS delivery_rate, "
+    f"{_rate('Opened_Displayed', 'Delivery_Success')} AS open_rate, "
+    f"{_rate('Clicked', 'Opened_Displayed')} AS click_to_open_rate, "
+    f"{_rate('Clicked_Non_Unique', 'Clicked')} AS clicks_per_clicker FROM campaign_performance")
+
+_HUB_COUNTERS = ["Targeted_Sent", "Delivered", "Opened_Displayed", "Clicked", "Unsubscription"]
+MARKET_CHANNEL_ROLLUP_SQL = (
+    "SELECT Market_Area, Channel, month, campaigns, " + ", ".join(_HUB_COUNTERS) + ", "
+    f"{_rate('Delivered', 'Targeted_Sent')} AS delivery_rate, {_rate('Opened_Displayed', 'Delivered')} AS open_rate, "
+    f"{_rate('Clicked', 'Opened_Displayed')} AS click_to_open_rate, "
+    f"{_rate('Unsubscription', 'Delivered')} AS unsubscribe_rate FROM ("
+    "SELECT Market_Area, Channel, CAST(date_trunc('month', date) AS DATE) AS month, "
+    "CAST(count(*) AS BIGINT) AS campaigns, "
+    + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _HUB_COUNTERS)
+    + " FROM campaign_hub GROUP BY ALL)")
+
 READ_REPORT_SQL = ("SELECT report_file, row_number() OVER (PARTITION BY report_file ORDER BY line_no) AS row_ord, "
                    + ", ".join(schema.RAW_REPORT_COLUMNS) + " FROM campaign_report")
 
@@ -446,6 +477,9 @@ EXPECTED_SQL = {
     "daily_campaign_run": DAILY_CAMPAIGN_RUN_SQL,
     "stage_batch": STAGE_BATCH_SQL,
     "model_funnel_rollup": MODEL_FUNNEL_ROLLUP_SQL,
+    "review_changes": REVIEW_CHANGES_SQL,
+    "engagement_rates": ENGAGEMENT_RATES_SQL,
+    "market_channel_rollup": MARKET_CHANNEL_ROLLUP_SQL,
     "read_report": READ_REPORT_SQL,
     "read_rules": READ_RULES_SQL,
     "read_creatives": READ_CREATIVES_SQL,

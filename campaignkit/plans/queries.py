@@ -241,6 +241,11 @@ def overlay_reviewed_model_job(spark: SparkSession, d: str) -> DataFrame:
     return exports.overlay_reviewed_model(staged, read_table(spark, d, "review_sheet"))
 
 
+def review_changes_job(spark: SparkSession, d: str) -> DataFrame:
+    staged = read_table(spark, d, "staged_campaigns").distinct()
+    return exports.review_changes(staged, read_table(spark, d, "review_sheet"))
+
+
 def rebuild_bridge_from_review_job(spark: SparkSession, d: str) -> DataFrame:
     return exports.rebuild_bridge_from_review(read_table(spark, d, "review_sheet"))
 
@@ -288,6 +293,14 @@ def model_funnel_rollup_job(spark: SparkSession, d: str) -> DataFrame:
                                       read_table(spark, d, "campaign_performance"))
 
 
+def engagement_rates_job(spark: SparkSession, d: str) -> DataFrame:
+    return funnel.engagement_rates(read_table(spark, d, "campaign_performance"))
+
+
+def market_channel_rollup_job(spark: SparkSession, d: str) -> DataFrame:
+    return funnel.market_channel_rollup(read_table(spark, d, "campaign_hub"))
+
+
 def merge_performance_job(spark: SparkSession, d: str) -> DataFrame:
     return merge.merge_performance(read_table(spark, d, "campaign_performance"), campaign_funnel_job(spark, d))
 
