@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(app_name: str = "campaignkit", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Session with adaptive execution on, UTC time and no web UI."""
+    """Session with adaptive execution on, UTC time, RocksDB streaming state
+    and no web UI."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -27,6 +28,10 @@ def build_session(app_name: str = "campaignkit", master: str | None = None, shuf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (the funnel's deduplicated facts) grows with the
+        # distinct customers per campaign; RocksDB keeps it off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
