@@ -9,10 +9,12 @@ the number of files.
 Record order matters (the last line of a campaign wins), and Spark's CSV
 reader exposes no record index, so every record gets
 ``monotonically_increasing_id()`` straight over the scan: within a file it
-rises by one per record. The header record of each file is found by content,
-everything up to it is dropped, and a record's 1-based position among its
-file's data records is its id minus the header's id. That needs one small
-per-file aggregate (broadcast, one row per file), not a shuffle of the report.
+rises by one per record. Each file's header record is found by content among
+its first records, in one pass over all files; only the distinct header
+layouts (a handful) reach the driver. A record's 1-based position among its
+file's data records is its id minus the header's id, and its cells are named
+by its own file's header. That needs small per-file tables (broadcast, one row
+per file), not a shuffle of the report.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ NULL_SENTINEL = "\ue000"
 PROBE_WIDTH = 512
 PROBE_RECORDS = 64
 MAX_BROADCAST_FILES = 200_000
+# Distinct header layouts a read accepts; each adds one branch per column.
+MAX_LAYOUTS = 64
 
 
 def csv_options(multi_line: bool = True) -> dict[str, str]:
@@ -76,45 +80,105 @@ def find_header(spark: SparkSession, path: str, required: Sequence[str]) -> list
     raise ValueError(f"no header with columns {list(required)} in the first records of {path}; last seen {seen}")
 
 
+def _records(spark: SparkSession, root: str, glob: str, width: int) -> DataFrame:
+    """Every CSV record under ``root`` with its file and a per-file rising
+    record id, as ``width`` positional string columns."""
+    positional = [f"c{i}" for i in range(width)]
+    scan = (spark.read.schema(_string_schema(positional)).options(**csv_options())
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root))
+    return scan.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_rid"),
+                       *positional)
+
+
+def file_headers(spark: SparkSession, root: str, glob: str, required: Sequence[str],
+                 broadcast_files: bool = True) -> DataFrame:
+    """Per report file, its header record: the first of its first
+    ``PROBE_RECORDS`` records that holds every required name. Columns: _file,
+    _header_rid, header (array of the header's cells, positional)."""
+    records = _records(spark, root, glob, PROBE_WIDTH)
+    firsts = records.groupBy("_file").agg(F.min("_rid").alias("_first_rid"))
+    if broadcast_files:
+        firsts = F.broadcast(firsts)
+    early = records.join(firsts, "_file").filter(F.col("_rid") - F.col("_first_rid") < PROBE_RECORDS)
+    cells = F.array(*[F.col(f"c{i}") for i in range(PROBE_WIDTH)])
+    holds_all = None
+    for name in required:
+        test = F.array_contains(cells, F.lit(name))
+        holds_all = test if holds_all is None else (holds_all & test)
+    candidates = early.filter(holds_all).select("_file", "_rid", cells.alias("header"))
+    return candidates.groupBy("_file").agg(F.min("_rid").alias("_header_rid"),
+                                           F.min_by("header", "_rid").alias("header"))
+
+
+def _trimmed(cells: Sequence[str | None]) -> list[str | None]:
+    out = list(cells)
+    while out and out[-1] is None:
+        out.pop()
+    return out
+
+
 def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(schema.REPORT_HEADERS),
-                glob: str = "*.csv") -> DataFrame:
+                glob: str = "*.csv", max_layouts: int = MAX_LAYOUTS) -> DataFrame:
     """Report rows of every CSV file under ``root``, all values as strings.
 
     Columns: report_file (path relative to ``root``), row_ord (1-based record
-    position among the file's data records), then one column per header,
+    position among the file's data records), then one column per header name,
     named as the header lower-cased with each run of other characters as '_'.
-    An empty unquoted field is NULL and a quoted empty field is ''. Every file
-    must have the same header; a file without it fails the job."""
+    Every file is read by its own header, so files that list the columns in
+    another order, or with extra columns, line up by name; the columns follow
+    the header of the first file by path, then names only other files have
+    (NULL where a file lacks them). An empty unquoted field is NULL and a
+    quoted empty field is ''. A file without a header holding every required
+    name fails the job."""
     paths = list_files(spark, root, glob)
     if not paths:
         raise ValueError(f"no report files matching {glob} under {root}")
-    header = find_header(spark, paths[0], required)
-    positional = [f"c{i}" for i in range(len(header))]
-    scan = (spark.read.schema(_string_schema(positional)).options(**csv_options())
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root))
-    raw = scan.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_rid"),
-        *positional,
-    )
-    is_header = None
-    for c, h in zip(positional, header):
-        eq = F.col(c) == h if h is not None else F.col(c).isNull()
-        is_header = eq if is_header is None else (is_header & eq)
-    headers = raw.filter(is_header).groupBy("_file").agg(F.min("_rid").alias("_header_rid"))
-    if len(paths) <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    joined = raw.join(headers, "_file", "left")
+    small = len(paths) <= MAX_BROADCAST_FILES
+    headers = file_headers(spark, root, glob, required, broadcast_files=small)
+    layouts_df = headers.groupBy("header").agg(F.min("_file").alias("_first_file"))
+    if layouts_df.limit(max_layouts + 1).count() > max_layouts:
+        raise ValueError(f"more than {max_layouts} different report headers under {root}")
+    layouts = [_trimmed(r["header"]) for r in layouts_df.orderBy("_first_file").collect()]
+    if not layouts:
+        raise ValueError(f"no report file under {root} has a header with columns {list(required)}")
+    ids = spark.createDataFrame([(i, layout + [None] * (PROBE_WIDTH - len(layout)))
+                                 for i, layout in enumerate(layouts)], "_layout int, header array<string>")
+    per_file = headers.join(F.broadcast(ids), "header").select("_file", "_header_rid", "_layout")
+    if small:
+        per_file = F.broadcast(per_file)
+
+    names: list[str] = []
+    where: dict[str, dict[int, int]] = {}
+    for layout_id, layout in enumerate(layouts):
+        for pos, cell in enumerate(layout):
+            name = schema.raw_name(cell) if cell is not None else f"c{pos}"
+            if name not in where:
+                names.append(name)
+                where[name] = {}
+            where[name].setdefault(layout_id, pos)
+
+    raw = _records(spark, root, glob, max(len(layout) for layout in layouts))
+    joined = raw.join(per_file, "_file", "left")
     missing = F.raise_error(F.concat(F.lit("report file without the expected header: "), F.col("_file")))
     body = joined.filter(F.when(F.col("_header_rid").isNull(), missing).otherwise(F.col("_rid") > F.col("_header_rid")))
+
+    def value(name: str):
+        spots = where[name]
+        if len(layouts) == 1:
+            return F.col(f"c{spots[0]}")
+        expr = None
+        for layout_id, pos in spots.items():
+            cond = F.col("_layout") == layout_id
+            expr = F.when(cond, F.col(f"c{pos}")) if expr is None else expr.when(cond, F.col(f"c{pos}"))
+        return expr
+
     root_uri = files.qualified(spark, root).rstrip("/") + "/"
     root_path = spark.sparkContext._jvm.java.net.URI(root_uri).getPath()
     decoded = F.call_function("url_decode", F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     start = F.instr(decoded, F.lit(root_path)) + F.lit(len(root_path))
     relative = F.call_function("substr", decoded, start)
-    names = [schema.raw_name(h) if h is not None else f"c{i}" for i, h in enumerate(header)]
     return body.select(
         relative.alias("report_file"),
         (F.col("_rid") - F.col("_header_rid")).alias("row_ord"),
-        *[F.col(c).alias(n) for c, n in zip(positional, names)],
+        *[value(n).alias(n) for n in names],
     )
