@@ -64,22 +64,6 @@ def list_files(spark: SparkSession, root: str, glob: str) -> list[str]:
     return sorted(unquote(p) for p in listed.inputFiles())
 
 
-def find_header(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
-    """The header of one report file: its first record containing every
-    required column name. Reads at most a few dozen records."""
-    probe_schema = _string_schema([f"c{i}" for i in range(PROBE_WIDTH)])
-    rows = spark.read.schema(probe_schema).options(**csv_options()).csv(path).limit(PROBE_RECORDS).collect()
-    for row in rows:
-        values = list(row)
-        present = {v for v in values if v is not None}
-        if all(r in present for r in required):
-            while values and values[-1] is None:
-                values.pop()
-            return values
-    seen = [v for v in (rows[-1] if rows else []) if v is not None]
-    raise ValueError(f"no header with columns {list(required)} in the first records of {path}; last seen {seen}")
-
-
 def _records(spark: SparkSession, root: str, glob: str, width: int) -> DataFrame:
     """Every CSV record under ``root`` with its file and a per-file rising
     record id, as ``width`` positional string columns."""
