@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from campaignkit.functions import columns as C
 from campaignkit.operators.sizing import at_most
@@ -133,11 +134,13 @@ def rule_hit_counts(texts: DataFrame, rules: DataFrame) -> DataFrame:
     first matching rule of its model; rules that match nothing count 0.
     Columns: rule_ord, Pattern, Model, creatives, first_rule_creatives."""
     matches = match_text_rules(texts, rules)
-    firsts = first_rule_per_model(matches).select("creative_path", "rule_ord", F.lit(1).alias("_first"))
-    flagged = matches.join(firsts, ["creative_path", "rule_ord"], "left")
+    # One pass over the match rows: a window per (creative, model) marks the
+    # model's first rule. Its groups are bounded by the rules of one model.
+    per_model = Window.partitionBy("creative_path", "Model")
+    flagged = matches.select("rule_ord", (F.col("rule_ord") == F.min("rule_ord").over(per_model)).alias("_first"))
     per_rule = flagged.groupBy("rule_ord").agg(
         F.count(F.lit(1)).alias("creatives"),
-        F.count("_first").alias("first_rule_creatives"),
+        F.count(F.when(F.col("_first"), 1)).alias("first_rule_creatives"),
     )
     sheet = rules.select(F.col("rule_ord").cast("bigint").alias("rule_ord"), "Pattern", "Model")
     out = sheet.join(per_rule, "rule_ord", "left")
