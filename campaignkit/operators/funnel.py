@@ -212,3 +212,31 @@ def market_channel_rollup(hub: DataFrame) -> DataFrame:
         _ratio("Clicked", "Opened_Displayed").alias("click_to_open_rate"),
         _ratio("Unsubscription", "Delivered").alias("unsubscribe_rate"),
     )
+
+
+def late_interactions(campaigns: DataFrame, interactions: DataFrame,
+                      months: int = schema.LOOKBACK_MONTHS) -> DataFrame:
+    """How much of each campaign's funnel arrives late, to check the
+    look-back window: a campaign is recomputed only while its date lies within
+    ``months`` of the run date, so funnel rows dated after its date plus
+    ``months`` are never counted by the daily refresh.
+
+    A campaign's date is the earliest date among its rows; campaigns without a
+    date or without funnel rows are not listed. The log is first reduced to
+    one row per campaign id and day (map-side, before its shuffle), so it never
+    joins anything larger than campaigns x days. Columns: HYBRIS_ID, date,
+    funnel_rows, rows_before_date, max_lag_days, rows_after_window,
+    share_after_window."""
+    per_day = select_funnel_events(interactions).groupBy("campaign_id", "ia_date").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    dated = campaigns.filter(F.col("date").isNotNull()).groupBy(schema.KEY).agg(F.min("date").alias("date"))
+    joined = dated.join(per_day, dated[schema.KEY] == per_day["campaign_id"], "inner")
+    lag = F.datediff("ia_date", "date")
+    after = F.col("ia_date") > F.add_months("date", months)
+    out = joined.groupBy(schema.KEY, "date").agg(
+        F.sum("_rows").cast("bigint").alias("funnel_rows"),
+        F.sum(F.when(lag < 0, F.col("_rows")).otherwise(0)).cast("bigint").alias("rows_before_date"),
+        F.max(lag).alias("max_lag_days"),
+        F.sum(F.when(after, F.col("_rows")).otherwise(0)).cast("bigint").alias("rows_after_window"),
+    )
+    return out.withColumn("share_after_window", (F.col("rows_after_window") / F.col("funnel_rows")).cast("double"))

@@ -398,6 +398,18 @@ MARKET_CHANNEL_ROLLUP_SQL = (
     + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _HUB_COUNTERS)
     + " FROM campaign_hub GROUP BY ALL)")
 
+LATE_INTERACTIONS_SQL = (
+    "SELECT HYBRIS_ID, date, funnel_rows, rows_before_date, max_lag_days, rows_after_window, "
+    "CAST(rows_after_window AS DOUBLE) / funnel_rows AS share_after_window FROM ("
+    "SELECT c.HYBRIS_ID, c.date, CAST(count(*) AS BIGINT) AS funnel_rows, "
+    "CAST(count(*) FILTER (WHERE i.ia_date < c.date) AS BIGINT) AS rows_before_date, "
+    "CAST(max(i.ia_date - c.date) AS INTEGER) AS max_lag_days, "
+    f"CAST(count(*) FILTER (WHERE i.ia_date > c.date + INTERVAL {schema.LOOKBACK_MONTHS} MONTH) AS BIGINT) "
+    "AS rows_after_window "
+    "FROM (SELECT HYBRIS_ID, min(date) AS date FROM campaign_detail WHERE date IS NOT NULL GROUP BY HYBRIS_ID) c "
+    f"JOIN interactions i ON i.campaign_id = c.HYBRIS_ID WHERE i.ia_type IN {_in_list(schema.FUNNEL_TYPES)} "
+    "GROUP BY c.HYBRIS_ID, c.date)")
+
 READ_REPORT_SQL = ("SELECT report_file, row_number() OVER (PARTITION BY report_file ORDER BY line_no) AS row_ord, "
                    + ", ".join(schema.RAW_REPORT_COLUMNS) + " FROM campaign_report")
 
@@ -480,6 +492,7 @@ EXPECTED_SQL = {
     "review_changes": REVIEW_CHANGES_SQL,
     "engagement_rates": ENGAGEMENT_RATES_SQL,
     "market_channel_rollup": MARKET_CHANNEL_ROLLUP_SQL,
+    "late_interactions": LATE_INTERACTIONS_SQL,
     "read_report": READ_REPORT_SQL,
     "read_rules": READ_RULES_SQL,
     "read_creatives": READ_CREATIVES_SQL,

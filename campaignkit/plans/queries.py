@@ -301,6 +301,10 @@ def market_channel_rollup_job(spark: SparkSession, d: str) -> DataFrame:
     return funnel.market_channel_rollup(read_table(spark, d, "campaign_hub"))
 
 
+def late_interactions_job(spark: SparkSession, d: str) -> DataFrame:
+    return funnel.late_interactions(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"))
+
+
 def merge_performance_job(spark: SparkSession, d: str) -> DataFrame:
     return merge.merge_performance(read_table(spark, d, "campaign_performance"), campaign_funnel_job(spark, d))
 

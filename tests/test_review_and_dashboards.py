@@ -50,3 +50,22 @@ def test_market_channel_rollup_groups_by_month(spark):
     assert (dec["delivery_rate"], dec["open_rate"], dec["unsubscribe_rate"]) == (0.5, 0.5, 0.1)
     assert rows[("th", d(2024, 11, 1))]["open_rate"] is None
     assert rows[(None, None)]["campaigns"] == 1
+
+
+def test_late_interactions_window_edges(spark):
+    d = dt.date
+    campaigns = spark.createDataFrame([
+        ("1", d(2024, 10, 31)), ("1", d(2024, 11, 5)),    # the earliest date is the campaign's date
+        ("2", None),                                      # no date: not listed
+        ("3", d(2024, 12, 1)),                            # no funnel rows: not listed
+    ], "HYBRIS_ID string, date date")
+    log = spark.createDataFrame([
+        (7, "1", "EMAIL_OUTBOUND", d(2024, 10, 30)),      # before the campaign date
+        (7, "1", "EMAIL_OPENED", d(2025, 2, 28)),         # Oct 31 + 4 months is Feb 28: still inside
+        (7, "1", "EMAIL_OPENED", d(2025, 2, 28)),         # repeated rows all count
+        (8, "1", "CLICK_THROUGH", d(2025, 3, 1)),         # after the window
+        (8, "1", "email_opened", d(2025, 6, 1)),          # not a funnel type
+        (None, "2", "EMAIL_OUTBOUND", d(2024, 10, 1)),
+    ], "gcdm_customer_id long, campaign_id string, ia_type string, ia_date date")
+    rows = funnel.late_interactions(campaigns, log).collect()
+    assert [tuple(r) for r in rows] == [("1", d(2024, 10, 31), 4, 1, 121, 1, 0.25)]
