@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit.functions import columns as C
-from campaignkit.operators.sizing import broadcast_if_small
+from campaignkit.operators.sizing import DEFAULT_BROADCAST_ROWS, at_most
 
 
 def resolve_name_rules(rules: DataFrame) -> DataFrame:
@@ -22,6 +22,14 @@ def resolve_name_rules(rules: DataFrame) -> DataFrame:
             .agg(F.max_by("Model", "rule_ord").alias("Model")))
 
 
+def broadcast_resolved_rules(rules: DataFrame) -> DataFrame:
+    """The resolved sheet, marked for broadcast when the sheet itself passes
+    the count check: resolving only merges rules, so the sheet's row count
+    bounds the resolved one, and counting the sheet needs no aggregation."""
+    resolved = resolve_name_rules(rules)
+    return F.broadcast(resolved) if at_most(rules, DEFAULT_BROADCAST_ROWS) else resolved
+
+
 def with_name_slice(campaigns: DataFrame) -> DataFrame:
     return campaigns.withColumn("name_slice", C.name_slice("Campaign", "Product"))
 
@@ -29,7 +37,7 @@ def with_name_slice(campaigns: DataFrame) -> DataFrame:
 def lookup_name_model(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``Model``: the resolved name rule equal to the campaign's name slice,
     or NULL. The resolved sheet is broadcast after a size check."""
-    resolved, _ = broadcast_if_small(resolve_name_rules(rules))
+    resolved = broadcast_resolved_rules(rules)
     sliced = with_name_slice(campaigns)
     joined = sliced.join(resolved, sliced["name_slice"] == resolved["pattern"], "left")
     return joined.select(*[sliced[c] for c in campaigns.columns], resolved["Model"])
@@ -38,7 +46,7 @@ def lookup_name_model(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
 def unmatched_name_slices(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
     """Campaign count per name slice that no name rule matches, for
     maintaining the name rule sheet. Columns: name_slice, campaigns."""
-    resolved, _ = broadcast_if_small(resolve_name_rules(rules).select("pattern"))
+    resolved = broadcast_resolved_rules(rules).select("pattern")
     sliced = with_name_slice(campaigns)
     missing = sliced.join(resolved, sliced["name_slice"] == resolved["pattern"], "left_anti")
     return missing.groupBy("name_slice").agg(F.count(F.lit(1)).alias("campaigns"))
