@@ -9,16 +9,18 @@ the number of files.
 Record order matters (the last line of a campaign wins), and Spark's CSV
 reader exposes no record index, so every record gets
 ``monotonically_increasing_id()`` straight over the scan: within a file it
-rises by one per record. Each file's header record is found by content among
-its first records, in one pass over all files; only the distinct header
-layouts (a handful) reach the driver. A record's 1-based position among its
-file's data records is its id minus the header's id, and its cells are named
-by its own file's header. That needs small per-file tables (broadcast, one row
-per file), not a shuffle of the report.
+rises by one per record. Each file's header is found by a cheap line scan
+(its first line holding every required name) and checked on the driver; only
+one line per file reaches it. The header record is then located in the CSV
+scan by equality, and a record's 1-based position among its file's data
+records is its id minus the header's id. Its cells are named by its own
+file's header. That needs small per-file tables (broadcast, one row per
+file), not a shuffle of the report.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -32,8 +34,6 @@ from campaignkit.sources import files
 # Written for an empty unquoted CSV field, so that it reads back as NULL while
 # a quoted empty field reads back as ''.
 NULL_SENTINEL = "\ue000"
-PROBE_WIDTH = 512
-PROBE_RECORDS = 64
 MAX_BROADCAST_FILES = 200_000
 # Distinct header layouts a read accepts; each adds one branch per column.
 MAX_LAYOUTS = 64
@@ -74,31 +74,33 @@ def _records(spark: SparkSession, root: str, glob: str, width: int) -> DataFrame
                        *positional)
 
 
-def file_headers(spark: SparkSession, root: str, glob: str, required: Sequence[str],
-                 broadcast_files: bool = True) -> DataFrame:
-    """Per report file, its header record: the first of its first
-    ``PROBE_RECORDS`` records that holds every required name. Columns: _file,
-    _header_rid, header (array of the header's cells, positional)."""
-    records = _records(spark, root, glob, PROBE_WIDTH)
-    firsts = records.groupBy("_file").agg(F.min("_rid").alias("_first_rid"))
-    if broadcast_files:
-        firsts = F.broadcast(firsts)
-    early = records.join(firsts, "_file").filter(F.col("_rid") - F.col("_first_rid") < PROBE_RECORDS)
-    cells = F.array(*[F.col(f"c{i}") for i in range(PROBE_WIDTH)])
+def header_lines(spark: SparkSession, root: str, glob: str, required: Sequence[str]) -> DataFrame:
+    """Per report file, its first text line that holds every required name
+    as a whole cell (bounded by the line's ends or commas, quoted or not). A
+    plain line scan, so it is cheap whatever the report's width; header names
+    never span lines. Columns: _file, line."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+             .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_lid"),
+                     "value"))
     holds_all = None
     for name in required:
-        test = F.array_contains(cells, F.lit(name))
+        test = F.col("value").rlike(f'(^|,)"?\\Q{name}\\E"?(,|$)')
         holds_all = test if holds_all is None else (holds_all & test)
-    candidates = early.filter(holds_all).select("_file", "_rid", cells.alias("header"))
-    return candidates.groupBy("_file").agg(F.min("_rid").alias("_header_rid"),
-                                           F.min_by("header", "_rid").alias("header"))
+    return lines.filter(holds_all).groupBy("_file").agg(F.min_by("value", "_lid").alias("line"))
 
 
-def _trimmed(cells: Sequence[str | None]) -> list[str | None]:
-    out = list(cells)
-    while out and out[-1] is None:
-        out.pop()
-    return out
+def parse_header(line: str, required: Sequence[str]) -> list[str] | None:
+    """The cells of a header line (trailing empty cells dropped), or None
+    when the line does not hold every required name as a cell."""
+    cells = next(csv.reader([line], quotechar='"', doublequote=True))
+    while cells and cells[-1] == "":
+        cells.pop()
+    return cells if all(r in cells for r in required) else None
+
+
+def _cell_is(c: str, value: str):
+    # An empty header cell reads as NULL when unquoted and as '' when quoted.
+    return F.coalesce(F.col(c), F.lit("")) == "" if value == "" else F.col(c) == value
 
 
 def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(schema.REPORT_HEADERS),
@@ -117,32 +119,48 @@ def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(
     paths = list_files(spark, root, glob)
     if not paths:
         raise ValueError(f"no report files matching {glob} under {root}")
-    small = len(paths) <= MAX_BROADCAST_FILES
-    headers = file_headers(spark, root, glob, required, broadcast_files=small)
-    layouts_df = headers.groupBy("header").agg(F.min("_file").alias("_first_file"))
-    if layouts_df.limit(max_layouts + 1).count() > max_layouts:
-        raise ValueError(f"more than {max_layouts} different report headers under {root}")
-    layouts = [_trimmed(r["header"]) for r in layouts_df.orderBy("_first_file").collect()]
+    found = header_lines(spark, root, glob, required)
+    if found.limit(len(paths) + 1).count() > len(paths):
+        raise ValueError(f"more header lines than files under {root}")
+    layouts: list[list[str]] = []
+    file_layout: list[tuple[str, int]] = []
+    for row in sorted(found.collect(), key=lambda r: r["_file"]):
+        cells = parse_header(row["line"], required)
+        if cells is None:
+            continue
+        if cells not in layouts:
+            if len(layouts) == max_layouts:
+                raise ValueError(f"more than {max_layouts} different report headers under {root}")
+            layouts.append(cells)
+        file_layout.append((row["_file"], layouts.index(cells)))
     if not layouts:
         raise ValueError(f"no report file under {root} has a header with columns {list(required)}")
-    ids = spark.createDataFrame([(i, layout + [None] * (PROBE_WIDTH - len(layout)))
-                                 for i, layout in enumerate(layouts)], "_layout int, header array<string>")
-    per_file = headers.join(F.broadcast(ids), "header").select("_file", "_header_rid", "_layout")
-    if small:
-        per_file = F.broadcast(per_file)
 
     names: list[str] = []
     where: dict[str, dict[int, int]] = {}
     for layout_id, layout in enumerate(layouts):
         for pos, cell in enumerate(layout):
-            name = schema.raw_name(cell) if cell is not None else f"c{pos}"
+            name = schema.raw_name(cell) if cell != "" else f"c{pos}"
             if name not in where:
                 names.append(name)
                 where[name] = {}
             where[name].setdefault(layout_id, pos)
 
-    raw = _records(spark, root, glob, max(len(layout) for layout in layouts))
-    joined = raw.join(per_file, "_file", "left")
+    small = len(paths) <= MAX_BROADCAST_FILES
+    per_file = spark.createDataFrame(file_layout, "_file string, _layout int")
+    if small:
+        per_file = F.broadcast(per_file)
+    raw = _records(spark, root, glob, max(len(layout) for layout in layouts)).join(per_file, "_file", "left")
+    is_header = None
+    for layout_id, layout in enumerate(layouts):
+        test = F.col("_layout") == layout_id
+        for pos, cell in enumerate(layout):
+            test = test & _cell_is(f"c{pos}", cell)
+        is_header = test if is_header is None else (is_header | test)
+    headers = raw.filter(is_header).groupBy("_file").agg(F.min("_rid").alias("_header_rid"))
+    if small:
+        headers = F.broadcast(headers)
+    joined = raw.join(headers, "_file", "left")
     missing = F.raise_error(F.concat(F.lit("report file without the expected header: "), F.col("_file")))
     body = joined.filter(F.when(F.col("_header_rid").isNull(), missing).otherwise(F.col("_rid") > F.col("_header_rid")))
 

@@ -50,3 +50,11 @@ def test_file_without_header_fails(spark, tmp_path):
     _write(tmp_path, "bad.csv", ["Id", "Name"], [["2", "b"]])
     with pytest.raises(Exception, match="without the expected header"):
         report.read_report(spark, str(tmp_path), required=required).collect()
+
+
+def test_preamble_line_naming_the_columns_is_not_the_header(spark, tmp_path):
+    required = ["Campaign Id", "Campaign"]
+    path = tmp_path / "r.csv"
+    path.write_text('Columns: Campaign Id, Campaign\nnote\n"Campaign Id","Campaign"\r\n7,"a, b"\r\n', encoding="utf-8")
+    df = report.read_report(spark, str(tmp_path), required=required)
+    assert _rows(df) == [("r.csv", 1, "7", "a, b")]
