@@ -148,13 +148,19 @@ def campaign_funnel(campaigns: DataFrame, interactions: DataFrame, as_of: str =
     return derive_funnel(count_unique_customers(campaigns, interactions, as_of, months))
 
 
-def approx_campaign_reach(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_campaign_reach(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers with any funnel interaction, per campaign
-    id of the log, from mergeable HyperLogLog++ sketches (relative standard
-    deviation ``rsd``). Columns: campaign_id, reach."""
+    id of the log, from mergeable HLL sketches. Columns: campaign_id, reach.
+
+    The sketches stay compact (a list of hashed customers) for small
+    campaigns, where the estimate is close to exact, and grow to at most
+    2^lg_config_k four-bit registers for large ones (relative standard error
+    about 1.04 / sqrt(2^lg_config_k), 0.8% at 14). Each task therefore ships
+    a small sketch per campaign it saw, and a campaign holding a large share
+    of the log costs one bounded sketch per task."""
     events = select_funnel_events(interactions).filter(F.col("gcdm_customer_id").isNotNull())
-    return events.groupBy("campaign_id").agg(
-        F.approx_count_distinct("gcdm_customer_id", rsd).cast("double").alias("reach"))
+    sketch = F.hll_sketch_agg(F.col("gcdm_customer_id").cast("bigint"), lg_config_k)
+    return events.groupBy("campaign_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("reach"))
 
 
 def model_funnel_rollup(models: DataFrame, performance: DataFrame) -> DataFrame:

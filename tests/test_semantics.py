@@ -15,6 +15,8 @@ from campaignkit.operators import cleaning, exports, funnel, merge, reconcile, t
 from campaignkit.session import new_run_dir
 from campaignkit.sources import sheets, tables
 
+from conftest import data_root
+
 
 def _rules(spark, rows):
     return spark.createDataFrame([(i, p, m) for i, (p, m) in enumerate(rows)], "rule_ord long, Pattern string, Model string")
@@ -146,8 +148,9 @@ def test_lookback_month_arithmetic():
     assert funnel.lookback_start("2024-06-30") == dt.date(2024, 2, 29)
 
 
-def test_approx_reach_within_five_percent(spark, sf001):
-    interactions = spark.read.parquet(os.path.join(sf001, "interactions.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_reach_within_five_percent(spark, folder):
+    interactions = spark.read.parquet(os.path.join(data_root(), folder, "interactions.parquet"))
     approx = funnel.approx_campaign_reach(interactions)
     exact = (funnel.select_funnel_events(interactions).filter(F.col("gcdm_customer_id").isNotNull())
              .groupBy("campaign_id").agg(F.count_distinct("gcdm_customer_id").alias("exact")))
