@@ -44,3 +44,38 @@ def test_name_slice_matches_python(spark, pairs):
     df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, name string, product string")
     got = [r[0] for r in df.orderBy("i").select(C.name_slice("name", "product")).collect()]
     assert got == [(a + (b or ""))[2:7].lower() for a, b in pairs]
+
+
+# A small rule sheet made up for the test: literal rules, rules with a class
+# after the literal prefix, one starting with a class, and models with
+# several rules.
+RULES = [("gx[0-9]", "GX"), ("alpha", "A"), ("beta\\s*one", "B"), ("[0-9]{2}z", "N"), ("al", "A"), ("gx", "GX"),
+         ("omega", "O")]
+TOKENS = ["alpha", "ALPHA", "al", "beta one", "beta  one", "gx", "gx7", "GX9", "12z", "omega", "x", " ", "\n",
+          "\U0001F600"]
+
+
+def _python_tags(text: str) -> list[str] | None:
+    low = text.lower()
+    first: dict[str, tuple[int, int]] = {}
+    for order, (pattern, model) in enumerate(RULES):
+        found = re.search(pattern, low)
+        if not found or model in first:
+            continue
+        prefix = pattern.split("[", 1)[0]
+        at = low.find(prefix)
+        first[model] = (at + 1 if at >= 0 else found.start() + 1, order)
+    return [m for m, _ in sorted(first.items(), key=lambda kv: kv[1])] or None
+
+
+@SETTINGS
+@given(texts=st.lists(st.lists(st.sampled_from(TOKENS), max_size=8).map("".join), min_size=1, max_size=30))
+def test_text_tags_match_brute_force(spark, texts):
+    from campaignkit.operators import text_tagging
+
+    df = spark.createDataFrame([(f"m/{i}.txt", t) for i, t in enumerate(texts)], "creative_path string, text string")
+    rules = spark.createDataFrame([(i, p, m) for i, (p, m) in enumerate(RULES)],
+                                  "rule_ord long, Pattern string, Model string")
+    got = {r["creative_path"]: r["All_Models"].split(",") for r in text_tagging.tag_texts(df, rules).collect()}
+    want = {f"m/{i}.txt": _python_tags(t) for i, t in enumerate(texts)}
+    assert got == {k: v for k, v in want.items() if v is not None}
