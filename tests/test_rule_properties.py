@@ -79,3 +79,49 @@ def test_text_tags_match_brute_force(spark, texts):
     got = {r["creative_path"]: r["All_Models"].split(",") for r in text_tagging.tag_texts(df, rules).collect()}
     want = {f"m/{i}.txt": _python_tags(t) for i, t in enumerate(texts)}
     assert got == {k: v for k, v in want.items() if v is not None}
+
+
+def _python_reconcile(name, ppc, text):
+    if name is None:
+        return (text[0] if text else None), text
+    if ppc == 1:
+        rest = [m for m in (text or []) if m != name]
+        return (rest[0] if rest else None), (rest or None)
+    if text is None:
+        return name, [name]
+    return name, (text if name in ",".join(text) else [name, *text])
+
+
+MODELS = st.sampled_from(["A", "B", "AB", "", "C"])
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), MODELS), st.sampled_from([0, 1]),
+                               st.one_of(st.none(), st.lists(MODELS, min_size=1, max_size=4))),
+                     min_size=1, max_size=40))
+def test_reconcile_matches_python(spark, rows):
+    from campaignkit.operators import reconcile
+
+    df = spark.createDataFrame([(i, n, p, t) for i, (n, p, t) in enumerate(rows)],
+                               "i int, Model string, PPC int, text_models array<string>")
+    got = [(r["Model"], r["All_Models"]) for r in reconcile.reconcile_tags(df).orderBy("i").collect()]
+    assert got == [_python_reconcile(n, p, t) for n, p, t in rows]
+
+
+IDS = st.text(alphabet=list("0012.9a"), max_size=7)
+
+
+@SETTINGS
+@given(values=st.lists(IDS, min_size=1, max_size=40))
+def test_strip_id_matches_python(spark, values):
+    def python(v):
+        s = re.sub(r"\.0\Z", "", v)
+        return (s.lstrip("0") or "0") if re.fullmatch(r"[0-9]+", s) else s
+    assert _run(spark, values, C.strip_id("s")) == [python(v) for v in values]
+
+
+@SETTINGS
+@given(numbers=st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=10**12)), min_size=1, max_size=40))
+def test_parse_counter_matches_python(spark, numbers):
+    texts = [None if n is None else f"{n:,}" for n in numbers]
+    assert _run(spark, texts, C.parse_counter("s")) == [0 if n is None else n for n in numbers]
