@@ -125,3 +125,25 @@ def test_strip_id_matches_python(spark, values):
 def test_parse_counter_matches_python(spark, numbers):
     texts = [None if n is None else f"{n:,}" for n in numbers]
     assert _run(spark, texts, C.parse_counter("s")) == [0 if n is None else n for n in numbers]
+
+
+KEYS = st.sampled_from(["1", "2", "3", "4", "5"])
+VALUES = st.one_of(st.none(), st.sampled_from(["x", "y", ""]))
+
+
+@SETTINGS
+@given(target=st.lists(st.tuples(KEYS, VALUES), max_size=12),
+       batch=st.dictionaries(KEYS, VALUES, max_size=5))
+def test_upsert_matches_python(spark, target, batch):
+    from collections import Counter
+
+    from campaignkit.operators import merge
+
+    schema = "HYBRIS_ID string, v string"
+    t = spark.createDataFrame(target, schema)
+    b = spark.createDataFrame(list(batch.items()), schema)
+    got = Counter(tuple(r) for r in merge.upsert(t, b, {"v": "v"}).collect())
+    known = {k for k, _ in target}
+    want = Counter([(k, batch[k] if k in batch else v) for k, v in target]
+                   + [(k, v) for k, v in batch.items() if k not in known])
+    assert got == want
