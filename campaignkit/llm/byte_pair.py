@@ -19,6 +19,7 @@ import json
 import math
 import os
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -40,6 +41,7 @@ PIECES = regex.compile(
 # Encoded words remembered per Python worker; beyond it the memory starts anew.
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 64
+REMEMBERED_PAIRS = 1_000_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -70,13 +72,34 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _UnevenSpaces
-        ids = self.codec.encode_pieces(" " + word)
+        ids = self._encode(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        if word.isalpha():
+            return self.codec.encode_piece(" " + word)
+        if word[-1] in ".,!?;:" and word[:-1].isalpha():  # the mark is a piece of its own
+            return self[word[:-1]] + self.codec.encode_piece(word[-1])
+        return self.codec.encode_pieces(" " + word)
+
+
+class _Pairs(dict):
+    """Which pairs of tokens can stand next to each other, found when needed."""
+
+    def __init__(self, fits: Callable[[int, int], bool]):
+        super().__init__()
+        self.fits = fits
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = fits = self.fits(*pair)
+        return fits
+
 
 class BytePairCodec:
     """Encoder and decoder of one vocabulary, given as the text of its file."""
@@ -106,7 +129,7 @@ class BytePairCodec:
         # The longest other token that each token begins with.
         self.shorter = {i: next((self.id_of[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.id_of), None)
                         for t, i in self.id_of.items()}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible = _Pairs(self._fits)
         self.words = _Words(self)
 
         # All tokens' bytes in one buffer, and where each token starts and ends.
@@ -144,11 +167,17 @@ class BytePairCodec:
         whole = self.id_of.get(piece)
         if whole is not None:
             return [whole]
+        # Taking the longest match each time is right if all neighbours fit.
+        path = [token for _, token in self.matcher.iter_long(piece)]
+        if all(map(self.compatible.__getitem__, zip(path, path[1:]))):
+            return path
+        return self._backtrack(piece)
+
+    def _backtrack(self, piece: str) -> list[int]:
         length, shorter, compatible = self.length, self.shorter, self.compatible
         # By start; of the matches that start at one character the longest comes last.
         longest = {last - length[token] + 1: token for last, token in self.matcher.iter(piece)}
-        path: list[int] = []
-        dead: set[int] = set()
+        path, dead = [], set()
         at, end = 0, len(piece)
         before = None
         token: int | None = longest[0]
@@ -162,24 +191,20 @@ class BytePairCodec:
                 continue
             after = at + length[token]
             if after not in dead:
-                fits = before is None or compatible.get((before, token))
-                if fits is None:
-                    fits = compatible[before, token] = self._fits(before, token)
-                if fits:
+                if before is None or compatible[before, token]:
                     path.append(token)
                     at, before, token = after, token, longest.get(after)
                     continue
             token = shorter[token]
-        if len(compatible) > 2_000_000:
-            compatible.clear()
         return path
 
-    def encode_pieces(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in PIECES.findall(text):
-            ids += self._encode_piece(piece.encode().decode("latin-1"))
+    def encode_piece(self, piece: str) -> bytes:
+        ids = self._encode_piece(piece if piece.isascii() else piece.encode().decode("latin-1"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.encode_piece, PIECES.findall(text)))
+
     def _encode_plain(self, text: str) -> bytes:
         """A word that follows a single space is encoded alike wherever it
         stands; texts with other spacing are cut into pieces as a whole."""
