@@ -76,13 +76,12 @@ def _with_possible_partner(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Fingerprints whose ball, with one third of the bits dropped, meets that
     of another fingerprint. All that have a partner within 2 * radius + 1 bits
     are among them."""
-    thirds = [range(0, 22), range(22, 43), range(43, 64)]
-    balls = []
-    for dropped in thirds:
+    def ball(dropped: range) -> Column:
         kept = [b for b in range(BITS) if b not in dropped]
-        keep = F.lit(_signed(sum(1 << b for b in kept)))
-        flips = [f for n in range(radius + 1) for f in _flips(kept, n)]
-        balls.append(F.transform(F.lit(flips), lambda f, keep=keep: F.col("fingerprint").bitwiseAND(keep).bitwiseXOR(f)))
+        rest = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in kept))))
+        return F.transform(F.lit([f for n in range(radius + 1) for f in _flips(kept, n)]), lambda flip: rest.bitwiseXOR(flip))
+
+    balls = [ball(third) for third in (range(0, 22), range(22, 43), range(43, 64))]
     at = Window.partitionBy("variant")
     return (fingerprints.select("fingerprint", F.explode(F.concat(*balls)).alias("variant"))
             .withColumn("first", F.min("fingerprint").over(at)).withColumn("last", F.max("fingerprint").over(at))
