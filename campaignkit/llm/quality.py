@@ -43,6 +43,7 @@ def _class_matrix() -> np.ndarray:
 
 
 CLASS_MATRIX = _class_matrix()
+N_FEATURES = 2 * (CLASS_MATRIX.shape[1] + 2) + 5
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -88,8 +89,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     """Minimises the non-negative unbiased risk with the logistic loss. Without
     ``prior``, a first fit at an even prior ranks the texts for its estimate."""
     if not len(positive) or not len(unlabelled):  # nothing to tell good from bad by: keep every text
-        width = len(text_features(""))
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 40.0, 1.0)
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 40.0, 1.0)
     every = np.concatenate([positive, unlabelled])
     mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-6
     p, u = (np.clip((x - mean) / scale, -6, 6) for x in (positive, unlabelled))
@@ -129,7 +129,7 @@ def train_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SA
         chosen = from_ids.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows)
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
         rows = texts.select("id", features_column("text").alias("features")).toPandas().sort_values("id", kind="stable")
-        return np.array(rows["features"].tolist()).reshape(len(rows), -1)
+        return np.array(rows["features"].tolist()).reshape(-1, N_FEATURES)
 
     return fit_positive_unlabelled(sample(ids.join(trusted, "id", "left_semi")), sample(ids))
 
@@ -139,6 +139,6 @@ def quality_column(text: Column | str, model: QualityModel) -> Column:
     texts are scored like any other."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        features = np.array([text_features(t) for t in texts.to_pylist()]).reshape(len(texts), -1)
-        return pa.array(model.scores(features) if len(texts) else [], pa.float64())
+        features = np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, N_FEATURES)
+        return pa.array(model.scores(features), pa.float64())
     return score(text)
