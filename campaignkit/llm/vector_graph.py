@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 from campaignkit.llm.staging import stage
 from campaignkit.llm.vector_blocks import as_matrix, rows_in_blocks, usable_vectors
 
-DEGREE = 14           # links kept per vector, and again as many of those that point at it
-ROUNDS = 3            # of bringing neighbours together
-START_ROWS = 512      # vectors compared with each other for the first graph
-START_ORDERS = 2      # sets of random planes for the first graph
+DEGREE = 24           # links kept per vector, and again as many of those that point at it
+ROUNDS = 2            # of bringing neighbours together
+START_ROWS = 2048     # vectors compared with each other for the first graph
+START_ORDERS = 8      # sets of random planes for the first graph
+START_OFFERS = 12     # nearest others that each vector takes from each of these
 PLANES = 24
-OFFERS = 4            # nearest others that each vector takes from one meeting
+OFFERS = 6            # nearest others that each vector takes from one meeting
 ENTRIES = 512         # vectors at which a search can begin
-BEAM = 48             # best vectors remembered per query
-STEPS = 16            # of these left for their neighbours at once
+BEAM = 192            # best vectors remembered per query
+STEPS = 48            # of these left for their neighbours at once
 
 LINK = "a long, b long, distance double"
 
@@ -46,20 +47,26 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, count: int) -> dict[str, np.n
     count = min(count, len(ids) - 1)
     near = np.argpartition(distance, count - 1, axis=1)[:, :count] if count else np.empty((len(ids), 0), int)
     row = np.repeat(np.arange(len(ids)), count)
-    return {"a": ids[row], "b": ids[near.ravel()], "distance": np.maximum(distance[row, near.ravel()], 0)}
+    # From the differences, so that a pair has the same distance wherever it meets.
+    exact = ((vectors[row] - vectors[near.ravel()]) ** 2).sum(axis=1)
+    return {"a": ids[row], "b": ids[near.ravel()], "distance": exact}
 
 
 def _meet_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in rows_in_blocks(batches, START_ROWS):
-        yield pa.RecordBatch.from_pydict(_nearest(block["id"].to_numpy(), as_matrix(block["vector"]), DEGREE))
+        yield pa.RecordBatch.from_pydict(_nearest(block["id"].to_numpy(), as_matrix(block["vector"]), START_OFFERS))
 
 
 def _meet_at_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = batch.column("members")
+        groups, found = batch.column("members"), []
         ends, members = groups.offsets.to_numpy(), groups.values
         ids, vectors = members.field("b").to_numpy(), as_matrix(members.field("vector"))
-        found = [_nearest(ids[i:j], vectors[i:j], OFFERS) for i, j in zip(ends, ends[1:])]
+        reach = members.field("reach").to_numpy()
+        for i, j in zip(ends, ends[1:]):
+            offers = _nearest(ids[i:j], vectors[i:j], OFFERS)
+            better = offers["distance"] < np.repeat(reach[i:j], len(offers["a"]) // max(j - i, 1))
+            found.append({k: v[better] for k, v in offers.items()})
         if found:
             yield pa.RecordBatch.from_pydict({k: np.concatenate([f[k] for f in found]) for k in found[0]})
 
@@ -96,8 +103,11 @@ def build_graph(nodes: DataFrame, rounds: int = ROUNDS, seed: int = 0) -> DataFr
     links = stage(_closest(reduce(DataFrame.unionByName, orders), DEGREE), "graph")
     for _ in range(rounds):
         around = _both_ways(links).unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
-        meetings = (around.join(nodes.withColumnRenamed("id", "b"), "b").groupBy("a")
-                    .agg(F.collect_list(F.struct("b", "vector")).alias("members")).select("members"))
+        # Only links shorter than a vector's longest are news to it.
+        reach = links.groupBy("a").agg(F.when(F.count("*") < DEGREE, float("inf")).otherwise(F.max("distance")).alias("reach"))
+        members = nodes.join(reach, nodes["id"] == reach["a"]).select(F.col("id").alias("b"), "vector", "reach")
+        meetings = (around.join(members, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "reach")).alias("members"))
+                    .select("members"))
         links = stage(_closest(links.unionByName(meetings.mapInArrow(_meet_at_nodes, LINK)), DEGREE), "graph")
     return stage(_both_ways(links).groupBy("a").agg(F.collect_list("b").alias("neighbours")), "graph")
 
