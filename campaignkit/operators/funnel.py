@@ -33,7 +33,7 @@ from campaignkit.operators.sizing import at_most
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def lookback_start(as_of: str = schema.FUNNEL_AS_OF, months: int = schema.LOOKBACK_MONTHS) -> dt.date:
+def lookback_start(as_of: str, months: int = schema.LOOKBACK_MONTHS) -> dt.date:
     """The run date moved back by whole months (month ends are clamped, as
     in SQL date arithmetic)."""
     d = dt.date.fromisoformat(as_of)
@@ -56,7 +56,7 @@ def distinct_interactions(interactions: DataFrame) -> DataFrame:
     return interactions.select(*schema.INTERACTION_COLUMNS).distinct()
 
 
-def select_lookback(campaigns: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
+def select_lookback(campaigns: DataFrame, as_of: str,
                     months: int = schema.LOOKBACK_MONTHS) -> DataFrame:
     """Campaigns dated on or after the run date minus the look-back months.
     Columns: HYBRIS_ID, Channel, date."""
@@ -64,7 +64,7 @@ def select_lookback(campaigns: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
     return campaigns.filter(F.col("date") >= F.lit(start)).select(schema.KEY, "Channel", "date")
 
 
-def join_interactions(campaigns: DataFrame, interactions: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
+def join_interactions(campaigns: DataFrame, interactions: DataFrame, as_of: str,
                       months: int = schema.LOOKBACK_MONTHS) -> DataFrame:
     """Look-back campaigns paired with their distinct funnel interactions by
     exact key. A key on several campaign rows pairs once per row. Columns:
@@ -112,7 +112,7 @@ def campaign_stage_counts(events: DataFrame) -> DataFrame:
                          F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"))
 
 
-def count_unique_customers(campaigns: DataFrame, interactions: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
+def count_unique_customers(campaigns: DataFrame, interactions: DataFrame, as_of: str,
                            months: int = schema.LOOKBACK_MONTHS) -> DataFrame:
     """Per look-back campaign and channel with at least one joined funnel
     row: distinct customers per stage, and Clicked_Non_Unique, the joined
@@ -142,7 +142,7 @@ def derive_funnel(counts: DataFrame) -> DataFrame:
     )
 
 
-def campaign_funnel(campaigns: DataFrame, interactions: DataFrame, as_of: str = schema.FUNNEL_AS_OF,
+def campaign_funnel(campaigns: DataFrame, interactions: DataFrame, as_of: str,
                     months: int = schema.LOOKBACK_MONTHS) -> DataFrame:
     """Engagement funnel per look-back campaign and channel."""
     return derive_funnel(count_unique_customers(campaigns, interactions, as_of, months))

@@ -42,7 +42,7 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
     overwrites); every other target column stays. With ``insert``, batch rows
     whose key is in no target row are appended, bound by name after
     ``insert_renames`` (batch name -> target name); target columns the batch
-    lacks are NULL. With ``unique_batch_keys``, two batch rows for any key
+    lacks are NULL, and columns the target lacks are added to it. With ``unique_batch_keys``, two batch rows for any key
     (matched or not) fail the job."""
     from_batch = {t: s for t, s in updates.items() if isinstance(s, str)}
     reduced = batch.groupBy(key).agg(
@@ -74,6 +74,10 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
             .otherwise(F.col(key)).alias(key),
             *[c for c in batch.columns if c != key])
     fresh = fresh.select([F.col(c).alias(renames.get(c, c)) for c in fresh.columns])
+    for c in fresh.columns:
+        if c not in target.columns:  # a new column: rows from before have no value in it
+            updated = updated.withColumn(c, F.lit(None).cast(fresh.schema[c].dataType))
+    target = updated
     types = dict(target.dtypes)
     inserted = fresh.select([
         (F.col(c) if c in fresh.columns else F.lit(None)).cast(types[c]).alias(c) for c in target.columns

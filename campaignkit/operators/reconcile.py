@@ -33,7 +33,7 @@ from campaignkit.operators.text_tagging import text_tags
 MAX_BROADCAST_SELECTION = 2_000_000
 
 
-def overlap_cutoff(last_run: str = schema.LAST_RUN, overlap_days: int = schema.OVERLAP_DAYS) -> dt.date:
+def overlap_cutoff(last_run: str, overlap_days: int = schema.OVERLAP_DAYS) -> dt.date:
     """The last run date moved back by the overlap, so that campaigns executed
     around the previous run are tagged again rather than missed."""
     return dt.date.fromisoformat(last_run) - dt.timedelta(days=overlap_days)
@@ -43,7 +43,7 @@ def with_creative_path(campaigns: DataFrame) -> DataFrame:
     return campaigns.withColumn("creative_path", C.creative_path("Market_Area", schema.KEY))
 
 
-def select_recent_emails(campaigns: DataFrame, last_run: str = schema.LAST_RUN,
+def select_recent_emails(campaigns: DataFrame, last_run: str,
                          overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
     """E-mail campaigns executed strictly after the overlap cutoff (a NULL
     date is not recent). Expects ``creative_path``."""
@@ -76,7 +76,7 @@ def creatives_for(selected: DataFrame, creatives: DataFrame) -> DataFrame:
 
 
 def attach_text_tags(campaigns: DataFrame, creatives: DataFrame, text_rules: DataFrame,
-                     last_run: str = schema.LAST_RUN, overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
+                     last_run: str, overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
     """Name-tagged campaigns with ``creative_path`` and the text tags of the
     selected ones: Main_Model and text_models (array), NULL for campaigns not
     selected, without a creative, or whose creative matches no rule."""
@@ -98,7 +98,7 @@ def reconcile_tags(tagged: DataFrame) -> DataFrame:
 
 
 def tag_campaigns(campaigns: DataFrame, creatives: DataFrame, text_rules: DataFrame,
-                  last_run: str = schema.LAST_RUN, overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
+                  last_run: str, overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
     """Name-tagged campaigns -> campaigns tagged from name and text. Adds
     creative_path, Main_Model and All_Models (comma-joined) and replaces Model
     by the reconciled model."""

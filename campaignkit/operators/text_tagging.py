@@ -17,17 +17,16 @@ broadcast is matched block by block (see ``match_text_rules``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaignkit.functions import columns as C
-from campaignkit.operators.sizing import at_most
 
-# Rule sheets up to this many rows are broadcast to every task.
+# Rules broadcast to every task at once; larger sheets take several turns.
 MAX_BROADCAST_RULES = 20_000
-# Rules per block when a sheet is too large to broadcast.
-RULES_PER_BLOCK = 2_000
 
 
 def prepare_text_rules(rules: DataFrame) -> DataFrame:
@@ -55,23 +54,17 @@ def _lowered_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
     return spread.select(F.col(key), F.lower(F.col(text)).alias("_ltext"))
 
 
-def match_text_rules(texts: DataFrame, rules: DataFrame, key: str = "creative_path", text: str = "text") -> DataFrame:
+def match_text_rules(texts: DataFrame, rules: DataFrame, key: str = "creative_path", text: str = "text",
+                     max_block: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Every (text, rule) pair whose regex occurs in the text, ignoring case,
-    with the rule's position. Columns: key, rule_ord, Model, pos."""
+    with the rule's position. Rules are broadcast in blocks of about
+    ``max_block``. Columns: key, rule_ord, Model, pos."""
     lowered = _lowered_texts(texts, key, text)
     prepared = prepare_text_rules(rules)
-    if at_most(prepared, MAX_BROADCAST_RULES):
-        matched = lowered.join(F.broadcast(prepared), F.call_function("regexp_like", F.col("_ltext"), F.col("_regex")))
-    else:
-        # Replicate each text once per block of rules and join on the block:
-        # each block's rules meet every text in its own tasks, and no text is
-        # paired with a rule outside the join condition's regex test.
-        n_rules = prepared.count()
-        blocks = max(1, -(-n_rules // RULES_PER_BLOCK))
-        blocked_rules = prepared.withColumn("_block", F.pmod(F.xxhash64("rule_ord"), F.lit(blocks)))
-        blocked_texts = lowered.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-        matched = blocked_texts.join(blocked_rules, "_block").filter(
-            F.call_function("regexp_like", F.col("_ltext"), F.col("_regex")))
+    blocks = -(-prepared.count() // max_block) or 1
+    matched = reduce(DataFrame.unionByName, (
+        lowered.join(F.broadcast(prepared.where(F.pmod(F.xxhash64("rule_ord"), F.lit(blocks)) == block)),
+                     F.call_function("regexp_like", F.col("_ltext"), F.col("_regex"))) for block in range(blocks)))
     return matched.select(
         F.col(key),
         F.col("rule_ord"),
@@ -90,17 +83,11 @@ def first_rule_per_model(matches: DataFrame, key: str = "creative_path") -> Data
 
 
 def _ordered_models(matches: DataFrame, key: str) -> DataFrame:
-    """Per text, the ordered model list, in one aggregation over the match
-    rows: the first rule of each model is picked from the rules sorted by
-    sheet order, then models are sorted by (position, rule order). A list is
-    bounded by the number of rules."""
-    hits = F.array_sort(F.collect_list(F.struct("rule_ord", "Model", "pos")))
-    grouped = matches.groupBy(key).agg(hits.alias("_hits"))
-    names = F.transform("_hits", lambda h: h["Model"])
-    firsts = F.filter("_hits", lambda h, i: F.array_position(names, h["Model"]) == i + 1)
-    ranked = F.array_sort(F.transform(firsts, lambda h: F.struct(h["pos"].alias("pos"), h["rule_ord"].alias("rule_ord"),
-                                                                 h["Model"].alias("Model"))))
-    return grouped.select(F.col(key), F.transform(ranked, lambda h: h["Model"]).alias("models"))
+    """Per text, its models in the order in which the text names them: the
+    first rule of each model, sorted by position, then rule order."""
+    first = first_rule_per_model(matches, key)
+    ranked = F.array_sort(F.collect_list(F.struct("pos", "rule_ord", "Model")))
+    return first.groupBy(key).agg(ranked.alias("_ranked")).select(key, F.transform("_ranked", lambda h: h["Model"]).alias("models"))
 
 
 def collect_models(matches: DataFrame, key: str = "creative_path") -> DataFrame:

@@ -35,7 +35,7 @@ def tag_by_name(raw_report: DataFrame, name_rules: DataFrame,
 
 
 def tag_report(raw_report: DataFrame, name_rules: DataFrame, text_rules: DataFrame, creatives: DataFrame,
-               order: Iterable[str] = cleaning.ORDER_COLUMNS, last_run: str = schema.LAST_RUN,
+               order: Iterable[str] = cleaning.ORDER_COLUMNS, *, last_run: str,
                overlap_days: int = schema.OVERLAP_DAYS) -> DataFrame:
     """Raw report rows -> tagged campaigns (clean, name tags, text tags,
     reconciled)."""
@@ -50,16 +50,19 @@ class ExportPaths:
     detail: str
     bridge: str
     review_sheet: str
+    missing_creatives: str
 
 
 def export_paths(out_dir: str) -> ExportPaths:
     return ExportPaths(f"{out_dir}/tagged", f"{out_dir}/hub_export", f"{out_dir}/detail_export",
-                       f"{out_dir}/bridge_export", f"{out_dir}/review_sheet")
+                       f"{out_dir}/bridge_export", f"{out_dir}/review_sheet", f"{out_dir}/missing_creatives")
 
 
-def export_campaigns(tagged: DataFrame, out_dir: str, inputs: Iterable[str] = ()) -> ExportPaths:
+def export_campaigns(tagged: DataFrame, out_dir: str, inputs: Iterable[str] = (),
+                     missing_creatives: DataFrame | None = None) -> ExportPaths:
     """Write the tagged table, the three exports and the review sheet under
-    ``out_dir``."""
+    ``out_dir``, and next to them the campaigns whose text could not be tagged
+    because they have no creative."""
     spark = tagged.sparkSession
     inputs = list(inputs)
     paths = export_paths(out_dir)
@@ -68,6 +71,8 @@ def export_campaigns(tagged: DataFrame, out_dir: str, inputs: Iterable[str] = ()
     tables.write_table(exports.hub_export(written), paths.hub, inputs)
     tables.write_table(exports.detail_export(written), paths.detail, inputs)
     tables.write_table(exports.bridge_export(written), paths.bridge, inputs)
+    if missing_creatives is not None:
+        tables.write_table(missing_creatives, paths.missing_creatives, inputs)
     for src in inputs:
         if files.overlaps(spark, paths.review_sheet, src):
             raise ValueError(f"refusing to overwrite {paths.review_sheet}: it overlaps the input {src}")
@@ -131,7 +136,7 @@ class PublishTargets:
 
 def publish_campaigns(spark: SparkSession, targets: PublishTargets, detail_batch: DataFrame,
                       models_batch: DataFrame, hub_batch: DataFrame, out_dir: str,
-                      snapshot_date: str = schema.SNAPSHOT_DATE, steps: Iterable[int] = (1, 2, 3, 4)) -> dict[str, str]:
+                      snapshot_date: str, steps: Iterable[int] = (1, 2, 3, 4)) -> dict[str, str]:
     """Publish steps 1 to 4, in order; ``steps`` selects which run. A step
     whose output already exists under ``out_dir`` is what later steps read,
     so a stopped run resumes from the failed step."""
@@ -145,13 +150,15 @@ def publish_campaigns(spark: SparkSession, targets: PublishTargets, detail_batch
         out["campaign_hub"] = publish_hub(spark, targets.hub, hub_batch, out_dir)
     if 4 in steps:
         merged_hub = f"{out_dir}/campaign_hub"
+        if files.exists(spark, merged_hub) and not files.is_complete(spark, merged_hub):
+            raise ValueError(f"{merged_hub} was not written to its end; run step 3 again")
         source = merged_hub if files.exists(spark, merged_hub) else targets.hub
         out["snapshots"] = snapshot_hub(spark, source, f"{out_dir}/snapshots", snapshot_date)
     return out
 
 
 def refresh_performance(spark: SparkSession, detail_path: str, performance_path: str, interactions: DataFrame,
-                        out_dir: str, as_of: str = schema.FUNNEL_AS_OF,
+                        out_dir: str, as_of: str,
                         months: int = schema.LOOKBACK_MONTHS) -> dict[str, str]:
     """Step 5: new performance table from the recomputed funnels, then the
     detail table with counters copied back from that new table.

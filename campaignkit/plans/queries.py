@@ -117,7 +117,7 @@ def unmatched_name_slices_job(spark: SparkSession, d: str) -> DataFrame:
 # --- creatives and text tagging -------------------------------------------------------------
 
 def _selected(spark: SparkSession, d: str) -> DataFrame:
-    return reconcile.select_recent_emails(reconcile.with_creative_path(_named(spark, d)))
+    return reconcile.select_recent_emails(reconcile.with_creative_path(_named(spark, d)), schema.LAST_RUN)
 
 
 def creative_path_job(spark: SparkSession, d: str) -> DataFrame:
@@ -178,7 +178,7 @@ def normalize_newlines_job(spark: SparkSession, d: str) -> DataFrame:
 
 def _attached(spark: SparkSession, d: str) -> DataFrame:
     return reconcile.attach_text_tags(_named(spark, d), read_table(spark, d, "creatives"),
-                                      read_table(spark, d, "text_rules"))
+                                      read_table(spark, d, "text_rules"), schema.LAST_RUN)
 
 
 def attach_text_tags_job(spark: SparkSession, d: str) -> DataFrame:
@@ -193,7 +193,7 @@ def reconcile_tags_job(spark: SparkSession, d: str) -> DataFrame:
 
 def tag_campaigns_job(spark: SparkSession, d: str) -> DataFrame:
     return reconcile.tag_campaigns(_named(spark, d), read_table(spark, d, "creatives"),
-                                   read_table(spark, d, "text_rules"))
+                                   read_table(spark, d, "text_rules"), schema.LAST_RUN)
 
 
 def untagged_campaigns_job(spark: SparkSession, d: str) -> DataFrame:
@@ -225,7 +225,8 @@ def _inputs(d: str, *names: str) -> list[str]:
 def _export(spark: SparkSession, d: str, label: str) -> pipeline.ExportPaths:
     out = new_run_dir(spark, label)
     return pipeline.export_campaigns(tag_campaigns_job(spark, d), out,
-                                     _inputs(d, "campaign_report", "name_rules", "creatives", "text_rules"))
+                                     _inputs(d, "campaign_report", "name_rules", "creatives", "text_rules"),
+                                     missing_creatives=missing_creatives_job(spark, d))
 
 
 def export_campaigns_job(spark: SparkSession, d: str) -> DataFrame:
@@ -260,32 +261,32 @@ def apply_review_job(spark: SparkSession, d: str) -> DataFrame:
 # --- interaction funnel ---------------------------------------------------------------------
 
 def select_funnel_events_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.select_funnel_events(read_table(spark, d, "interactions")).select(*schema.INTERACTION_COLUMNS)
+    return funnel.select_funnel_events(read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF).select(*schema.INTERACTION_COLUMNS)
 
 
 def distinct_interactions_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.distinct_interactions(read_table(spark, d, "interactions"))
+    return funnel.distinct_interactions(read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def select_lookback_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.select_lookback(read_table(spark, d, "campaign_detail"))
+    return funnel.select_lookback(read_table(spark, d, "campaign_detail"), schema.FUNNEL_AS_OF)
 
 
 def join_interactions_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.join_interactions(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"))
+    return funnel.join_interactions(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def count_unique_customers_job(spark: SparkSession, d: str) -> DataFrame:
     return funnel.count_unique_customers(read_table(spark, d, "campaign_detail"),
-                                         read_table(spark, d, "interactions"))
+                                         read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def campaign_funnel_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.campaign_funnel(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"))
+    return funnel.campaign_funnel(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def approx_campaign_reach_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.approx_campaign_reach(read_table(spark, d, "interactions"))
+    return funnel.approx_campaign_reach(read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def model_funnel_rollup_job(spark: SparkSession, d: str) -> DataFrame:
@@ -302,7 +303,7 @@ def market_channel_rollup_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_interactions_job(spark: SparkSession, d: str) -> DataFrame:
-    return funnel.late_interactions(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"))
+    return funnel.late_interactions(read_table(spark, d, "campaign_detail"), read_table(spark, d, "interactions"), schema.FUNNEL_AS_OF)
 
 
 def merge_performance_job(spark: SparkSession, d: str) -> DataFrame:
@@ -316,7 +317,8 @@ def write_back_performance_job(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_performance_job(spark: SparkSession, d: str) -> DataFrame:
     out = pipeline.refresh_performance(spark, table_path(d, "campaign_detail"), table_path(d, "campaign_performance"),
-                                       read_table(spark, d, "interactions"), new_run_dir(spark, "refresh_performance"))
+                                       read_table(spark, d, "interactions"), new_run_dir(spark, "refresh_performance"),
+                                       schema.FUNNEL_AS_OF)
     return spark.read.parquet(out["campaign_performance"])
 
 
@@ -387,7 +389,7 @@ def publish_campaigns_job(spark: SparkSession, d: str) -> DataFrame:
     out_dir = new_run_dir(spark, "publish_campaigns")
     staged = read_table(spark, d, "staged_campaigns")
     out = pipeline.publish_campaigns(spark, _targets(d), staged, read_table(spark, d, "staged_models"), staged,
-                                     out_dir)
+                                     out_dir, schema.SNAPSHOT_DATE)
     return tables.read_snapshot(spark, out["snapshots"], hub_table_schema(spark, d), schema.SNAPSHOT_DATE)
 
 
@@ -395,6 +397,7 @@ def daily_campaign_run_job(spark: SparkSession, d: str) -> DataFrame:
     exported = _export(spark, d, "daily_campaign_run")
     out_dir = new_run_dir(spark, "daily_campaign_run_publish")
     detail = spark.read.parquet(exported.detail)
-    out = pipeline.publish_campaigns(spark, _targets(d), detail, spark.read.parquet(exported.bridge), detail, out_dir)
+    out = pipeline.publish_campaigns(spark, _targets(d), detail, spark.read.parquet(exported.bridge), detail, out_dir,
+                                     schema.SNAPSHOT_DATE)
     return tables.read_snapshot(spark, out["snapshots"], hub_table_schema(spark, d), schema.SNAPSHOT_DATE)
 

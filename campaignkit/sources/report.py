@@ -1,32 +1,24 @@
 """Reading the campaign summary report.
 
-The report is exported as CSV files whose header follows a short preamble
-(five lines in the standard export, one of them possibly blank). Fields may be
-quoted and contain commas, doubled quotes and newlines, so each file is parsed
-as multi-line CSV; Spark reads such a file in one task, so the read scales with
-the number of files.
-
-Record order matters (the last line of a campaign wins), and Spark's CSV
-reader exposes no record index, so every record gets
-``monotonically_increasing_id()`` straight over the scan: within a file it
-rises by one per record. Each file's header is found by a cheap line scan
-(its first line holding every required name) and checked on the driver; only
-one line per file reaches it. The header record is then located in the CSV
-scan by equality, and a record's 1-based position among its file's data
-records is its id minus the header's id. Its cells are named by its own
-file's header. That needs small per-file tables (broadcast, one row per
-file), not a shuffle of the report.
+The report is exported as CSV files whose header follows a short preamble of
+arbitrary lines. Fields may be quoted and contain commas, doubled quotes and
+newlines, so a file cannot be split: each is parsed whole in one task, and the
+read scales with the number of files.
+
+Every file is read by its own header. Only the different headers reach the
+driver, to name the columns of the result.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from campaignkit import schema
 from campaignkit.sources import files
@@ -34,9 +26,7 @@ from campaignkit.sources import files
 # Written for an empty unquoted CSV field, so that it reads back as NULL while
 # a quoted empty field reads back as ''.
 NULL_SENTINEL = "\ue000"
-MAX_BROADCAST_FILES = 200_000
-# Distinct header layouts a read accepts; each adds one branch per column.
-MAX_LAYOUTS = 64
+BATCH_RECORDS = 10_000
 
 
 def csv_options(multi_line: bool = True) -> dict[str, str]:
@@ -53,134 +43,92 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
     }
 
 
-def _string_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-
-
-def list_files(spark: SparkSession, root: str, glob: str) -> list[str]:
-    """Files under ``root`` matching ``glob``, as readable paths, sorted."""
-    listed = (spark.read.format("text").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", glob).load(root))
-    return sorted(unquote(p) for p in listed.inputFiles())
-
-
-def _records(spark: SparkSession, root: str, glob: str, width: int) -> DataFrame:
-    """Every CSV record under ``root`` with its file and a per-file rising
-    record id, as ``width`` positional string columns."""
-    positional = [f"c{i}" for i in range(width)]
-    scan = (spark.read.schema(_string_schema(positional)).options(**csv_options())
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root))
-    return scan.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_rid"),
-                       *positional)
-
-
-def header_lines(spark: SparkSession, root: str, glob: str, required: Sequence[str]) -> DataFrame:
-    """Per report file, its first text line that holds every required name
-    as a whole cell (bounded by the line's ends or commas, quoted or not). A
-    plain line scan, so it is cheap whatever the report's width; header names
-    never span lines. Columns: _file, line."""
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-             .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_lid"),
-                     "value"))
-    holds_all = None
-    for name in required:
-        test = F.col("value").rlike(f'(^|,)"?\\Q{name}\\E"?(,|$)')
-        holds_all = test if holds_all is None else (holds_all & test)
-    return lines.filter(holds_all).groupBy("_file").agg(F.min_by("value", "_lid").alias("line"))
-
-
-def parse_header(line: str, required: Sequence[str]) -> list[str] | None:
-    """The cells of a header line (trailing empty cells dropped), or None
-    when the line does not hold every required name as a cell."""
-    cells = next(csv.reader([line], quotechar='"', doublequote=True))
-    while cells and cells[-1] == "":
-        cells.pop()
-    return cells if all(r in cells for r in required) else None
-
-
-def _cell_is(c: str, value: str):
-    # An empty header cell reads as NULL when unquoted and as '' when quoted.
-    return F.coalesce(F.col(c), F.lit("")) == "" if value == "" else F.col(c) == value
+def column_names(header: Sequence[str]) -> list[str]:
+    """Names of a header's columns, all different: as ``schema.raw_name``; a
+    name's later occurrences get '_1', '_2' and so on, a column without a name
+    is 'unnamed_' and its 0-based position."""
+    names: list[str] = []
+    for position, cell in enumerate(header):
+        name = schema.raw_name(cell) or f"unnamed_{position}"
+        later = 0
+        while (chosen := f"{name}_{later}" if later else name) in names:
+            later += 1
+        names.append(chosen)
+    return names
+
+
+def split_report(content: str, required: Sequence[str]) -> tuple[list[str], str] | None:
+    """The header of a report file and the text after it: its first line that
+    holds every required name. Lines before it are never parsed together, so
+    a quote there means nothing. None if no line is the header."""
+    start = 0
+    while start < len(content):
+        end = content.find("\n", start) + 1 or len(content)
+        line = content[start:end].rstrip("\r\n")
+        if all(name in line for name in required):
+            cells = next(csv.reader([line]))
+            if set(required) <= set(cells):
+                return cells, content[end:]
+        start = end
+    return None
+
+
+def _records(file: str, content: str, required: Sequence[str]) -> Iterator[tuple[int, dict[str, str | None]]]:
+    found = split_report(content, required)
+    if found is None:
+        raise ValueError(f"report file without the expected header: {file}")
+    header, body = found
+    names = column_names(header)
+    csv.field_size_limit(2 ** 31 - 1)
+    position = 0
+    for record in csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL):
+        if record:
+            position += 1
+            if len(record) > len(names):
+                raise ValueError(f"record {position} of {file} has {len(record)} fields, its header {len(names)}")
+            yield position, dict(zip(names, record))
 
 
 def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(schema.REPORT_HEADERS),
-                glob: str = "*.csv", max_layouts: int = MAX_LAYOUTS) -> DataFrame:
+                glob: str = "*.csv") -> DataFrame:
     """Report rows of every CSV file under ``root``, all values as strings.
 
-    Columns: report_file (path relative to ``root``), row_ord (1-based record
-    position among the file's data records), then one column per header name,
-    named as the header lower-cased with each run of other characters as '_'.
-    Every file is read by its own header, so files that list the columns in
-    another order, or with extra columns, line up by name; the columns follow
-    the header of the first file by path, then names only other files have
-    (NULL where a file lacks them). An empty unquoted field is NULL and a
-    quoted empty field is ''. A file without a header holding every required
-    name fails the job."""
-    paths = list_files(spark, root, glob)
-    if not paths:
-        raise ValueError(f"no report files matching {glob} under {root}")
-    found = header_lines(spark, root, glob, required)
-    if found.limit(len(paths) + 1).count() > len(paths):
-        raise ValueError(f"more header lines than files under {root}")
-    layouts: list[list[str]] = []
-    file_layout: list[tuple[str, int]] = []
-    for row in sorted(found.collect(), key=lambda r: r["_file"]):
-        cells = parse_header(row["line"], required)
-        if cells is None:
-            continue
-        if cells not in layouts:
-            if len(layouts) == max_layouts:
-                raise ValueError(f"more than {max_layouts} different report headers under {root}")
-            layouts.append(cells)
-        file_layout.append((row["_file"], layouts.index(cells)))
-    if not layouts:
-        raise ValueError(f"no report file under {root} has a header with columns {list(required)}")
+    Columns: report_file (path relative to ``root``), row_ord (1-based position
+    among the file's data records), the required columns in their order, then
+    all others by name (see ``column_names``); a column that a file lacks is
+    NULL there. An empty unquoted field is NULL and a quoted empty field is ''.
+    A file without a header that holds every required name, or with a record
+    wider than its header, fails the job."""
+    required = list(required)
+    root_uri = files.qualified(spark, root).rstrip("/") + "/"
+    whole = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")))
 
-    names: list[str] = []
-    where: dict[str, dict[int, int]] = {}
-    for layout_id, layout in enumerate(layouts):
-        for pos, cell in enumerate(layout):
-            name = schema.raw_name(cell) if cell != "" else f"c{pos}"
-            if name not in where:
-                names.append(name)
-                where[name] = {}
-            where[name].setdefault(layout_id, pos)
-
-    small = len(paths) <= MAX_BROADCAST_FILES
-    per_file = spark.createDataFrame(file_layout, "_file string, _layout int")
-    if small:
-        per_file = F.broadcast(per_file)
-    raw = _records(spark, root, glob, max(len(layout) for layout in layouts)).join(per_file, "_file", "left")
-    is_header = None
-    for layout_id, layout in enumerate(layouts):
-        test = F.col("_layout") == layout_id
-        for pos, cell in enumerate(layout):
-            test = test & _cell_is(f"c{pos}", cell)
-        is_header = test if is_header is None else (is_header | test)
-    headers = raw.filter(is_header).groupBy("_file").agg(F.min("_rid").alias("_header_rid"))
-    if small:
-        headers = F.broadcast(headers)
-    joined = raw.join(headers, "_file", "left")
-    missing = F.raise_error(F.concat(F.lit("report file without the expected header: "), F.col("_file")))
-    body = joined.filter(F.when(F.col("_header_rid").isNull(), missing).otherwise(F.col("_rid") > F.col("_header_rid")))
-
-    def value(name: str):
-        spots = where[name]
-        if len(layouts) == 1:
-            return F.col(f"c{spots[0]}")
-        expr = None
-        for layout_id, pos in spots.items():
-            cond = F.col("_layout") == layout_id
-            expr = F.when(cond, F.col(f"c{pos}")) if expr is None else expr.when(cond, F.col(f"c{pos}"))
-        return expr
+    def relative(path: str) -> str:
+        inside = unquote(path.split(":", 1)[-1]).lstrip("/")
+        return inside.removeprefix(unquote(root_uri.split(":", 1)[-1]).lstrip("/"))
 
-    root_uri = files.qualified(spark, root).rstrip("/") + "/"
-    root_path = spark.sparkContext._jvm.java.net.URI(root_uri).getPath()
-    decoded = F.call_function("url_decode", F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
-    start = F.instr(decoded, F.lit(root_path)) + F.lit(len(root_path))
-    relative = F.call_function("substr", decoded, start)
-    return body.select(
-        relative.alias("report_file"),
-        (F.col("_rid") - F.col("_header_rid")).alias("row_ord"),
-        *[value(n).alias(n) for n in names],
-    )
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [split_report(row["content"], required) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pydict({"names": pa.array([column_names(f[0]) for f in found if f], pa.list_(pa.string()))})
+
+    layouts = [row["names"] for row in whole.mapInArrow(headers, "names array<string>").distinct().collect()]
+    if not layouts:
+        raise ValueError(f"no report file matching {glob} under {root} has a header with columns {required}")
+    known = [schema.raw_name(name) for name in required]
+    names = known + sorted({name for layout in layouts for name in layout} - set(known))
+    columns = pa.schema([("report_file", pa.string()), ("row_ord", pa.int64()), *((name, pa.string()) for name in names)])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                held, file = [], relative(row["file"])
+                for position, values in _records(file, row["content"], required):
+                    held.append({"report_file": file, "row_ord": position} | values)
+                    if len(held) == BATCH_RECORDS:
+                        yield pa.RecordBatch.from_pylist(held, columns)
+                        held = []
+                yield pa.RecordBatch.from_pylist(held, columns)
+
+    return whole.mapInArrow(rows, ", ".join(["report_file string", "row_ord long", *(f"`{name}` string" for name in names)]))

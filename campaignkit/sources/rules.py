@@ -1,7 +1,7 @@
 """Loading and validating the rule sheets.
 
-A rule sheet is a CSV file with the header ``Pattern,Model``; its row order is
-the rule order. Blank cells are empty strings, never NULL: a blank model is a
+A rule sheet is a CSV file whose header names at least ``Pattern`` and
+``Model``, in any order; its row order is the rule order. Blank cells are empty strings, never NULL: a blank model is a
 real tag. Models are later joined with ',' into lists, so a comma inside a
 model is rejected, and every text pattern is compiled once on load, on the
 executors, so a bad rule fails before any tagging starts.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from campaignkit.functions import columns as C
@@ -20,8 +21,10 @@ from campaignkit.sources.report import csv_options
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Rules of one sheet file, in sheet order. Columns: rule_ord (0-based
     row order), Pattern, Model."""
-    scan = (spark.read.options(**csv_options()).option("header", "true")
-            .schema("Pattern string, Model string").csv(path))
+    scan = spark.read.options(**csv_options()).option("header", "true").csv(path)
+    missing = {"Pattern", "Model"} - set(scan.columns)
+    if missing:
+        raise ValueError(f"rule sheet {path} lacks the columns {sorted(missing)}")
     raw = scan.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_rid"),
                       "Pattern", "Model")
     first = F.broadcast(raw.groupBy("_file").agg(F.min("_rid").alias("_first")))
@@ -41,7 +44,7 @@ def validate_rules(rules: DataFrame, regex: bool) -> DataFrame:
         checks.append(F.max(F.when(compiled, 1).otherwise(0)).alias("compiled"))
     try:
         row = rules.agg(*checks).collect()[0]
-    except PySparkException as err:
+    except (PySparkException, Py4JJavaError) as err:
         raise ValueError(f"a text rule pattern is not a valid regular expression: {err}") from err
     if row["comma_models"]:
         bad = [r["Model"] for r in rules.filter(F.col("Model").contains(",")).select("Model").limit(5).collect()]

@@ -43,9 +43,7 @@ def write_snapshot(df: DataFrame, root: str, snapshot_date: str, inputs: Iterabl
     for src in inputs:
         if files.overlaps(spark, root, src):
             raise ValueError(f"refusing to write snapshots into {root}: it overlaps the input {src}")
-    (df.withColumn("snapshot_date", F.lit(snapshot_date))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(root))
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot_date={snapshot_date}")
     return root
 
 

@@ -1,28 +1,13 @@
-"""Shared fixtures: one local Spark session, the test table folders, and a
-DuckDB connection with the same tables registered as views."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ["campaign_report", "name_rules", "text_rules", "creatives", "interactions", "review_sheet",
-          "staged_campaigns", "staged_models", "campaign_detail", "campaign_hub", "campaign_models",
-          "campaign_performance"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -52,36 +37,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
-    if isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The Spark result and the SQL result hold the same rows (as multisets),
-    with the same column names in the same order."""
-    rel = con.sql(sql)
-    assert df.columns == list(rel.columns), (df.columns, rel.columns)
-    got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
-    want = Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")

@@ -8,7 +8,7 @@ import pytest
 
 from campaignkit.plans import expected_sql, queries
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 JOBS = sorted(n[: -len("_job")] for n in dir(queries) if n.endswith("_job"))
 CHECKED = [n for n in JOBS if n in expected_sql.EXPECTED_SQL]

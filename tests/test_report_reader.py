@@ -58,3 +58,24 @@ def test_preamble_line_naming_the_columns_is_not_the_header(spark, tmp_path):
     path.write_text('Columns: Campaign Id, Campaign\nnote\n"Campaign Id","Campaign"\r\n7,"a, b"\r\n', encoding="utf-8")
     df = report.read_report(spark, str(tmp_path), required=required)
     assert _rows(df) == [("r.csv", 1, "7", "a, b")]
+
+
+def test_no_column_is_lost(spark, tmp_path):
+    required = ["Campaign Id"]
+    _write(tmp_path, "r.csv", ["Category", "Campaign Id", "Category", "", "A B", "A/B", ""], [list("1234567")])
+    df = report.read_report(spark, str(tmp_path), required=required)
+    assert df.first().asDict() == {"report_file": "r.csv", "row_ord": 1, "campaign_id": "2", "a_b": "5", "a_b_1": "6", "category": "1",
+                                   "category_1": "3", "unnamed_3": "4", "unnamed_6": "7"}
+
+
+def test_quote_in_the_preamble_and_many_layouts(spark, tmp_path):
+    for i in range(70):
+        (tmp_path / f"r{i:02}.csv").write_text(f'note "\n"\n\nCampaign Id,Extra {i}\n{i},x\n', encoding="utf-8")
+    df = report.read_report(spark, str(tmp_path), required=["Campaign Id"])
+    assert len(df.columns) == 73 and {r.campaign_id for r in df.collect()} == {str(i) for i in range(70)}
+
+
+def test_record_wider_than_its_header_fails(spark, tmp_path):
+    _write(tmp_path, "r.csv", ["Campaign Id"], [["1"], ["2", "lost"]])
+    with pytest.raises(Exception, match="record 2 of r.csv has 2 fields"):
+        report.read_report(spark, str(tmp_path), required=["Campaign Id"]).collect()

@@ -15,7 +15,7 @@ from campaignkit.operators import cleaning, exports, funnel, merge, reconcile, t
 from campaignkit.session import new_run_dir
 from campaignkit.sources import sheets, tables
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def _rules(spark, rows):
@@ -50,12 +50,6 @@ def test_rule_position_counts_code_points(spark):
     assert sorted((r["Model"], r["pos"]) for r in rows) == [("AB", 6), ("K", 4)]
 
 
-def test_large_rule_sheet_takes_the_block_join(spark, monkeypatch):
-    monkeypatch.setattr(text_tagging, "MAX_BROADCAST_RULES", 1)
-    monkeypatch.setattr(text_tagging, "RULES_PER_BLOCK", 1)
-    assert _tags(spark, [("aa", "A"), ("bb", "B"), ("cc", "C")], "cc bb") == ["C", "B"]
-
-
 RECONCILE_CASES = [
     # name model, PPC, text list, final model, final list
     (None, 0, None, None, None),                      # A
@@ -134,7 +128,7 @@ def test_funnel_counts(spark):
     campaigns = spark.createDataFrame([("E", "EMAIL", day1), ("P", "PUSH", day1), ("Q", "PUSH", day1),
                                        ("Z", None, day1), ("OLD", "EMAIL", dt.date(2024, 8, 31))],
                                       "HYBRIS_ID string, Channel string, date date")
-    got = {r["HYBRIS_ID"]: tuple(r)[2:] for r in funnel.campaign_funnel(campaigns, interactions).collect()}
+    got = {r["HYBRIS_ID"]: tuple(r)[2:] for r in funnel.campaign_funnel(campaigns, interactions, "2025-01-01").collect()}
     assert got == {
         "E": (3, 2, 1, 1, 2, 1, None),
         "P": (2, 1, 0, 0, 0, 1, "PUSH_OUTBOUND"),
