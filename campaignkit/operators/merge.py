@@ -33,8 +33,7 @@ def known_keys(target: DataFrame, key: str = schema.KEY) -> DataFrame:
 
 
 def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Column], key: str = schema.KEY,
-           insert: bool = True, insert_renames: Mapping[str, str] | None = None,
-           unique_batch_keys: bool = False) -> DataFrame:
+           insert: bool = True, insert_renames: Mapping[str, str] | None = None) -> DataFrame:
     """Update matched target rows and optionally insert unknown batch rows.
 
     ``updates`` maps a target column to a batch column name, or to a Column
@@ -42,8 +41,7 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
     overwrites); every other target column stays. With ``insert``, batch rows
     whose key is in no target row are appended, bound by name after
     ``insert_renames`` (batch name -> target name); target columns the batch
-    lacks are NULL, and columns the target lacks are added to it. With ``unique_batch_keys``, two batch rows for any key
-    (matched or not) fail the job."""
+    lacks are NULL, and columns the target lacks are added to it."""
     from_batch = {t: s for t, s in updates.items() if isinstance(s, str)}
     reduced = batch.groupBy(key).agg(
         F.count(F.lit(1)).alias("_batch_rows"),
@@ -66,13 +64,6 @@ def upsert(target: DataFrame, batch: DataFrame, updates: Mapping[str, str | Colu
         return updated
     renames = dict(insert_renames or {})
     fresh = batch.join(known_keys(target, key), key, "left_anti")
-    if unique_batch_keys:
-        counts = fresh.groupBy(key).agg(F.count(F.lit(1)).alias("_batch_rows"))
-        fresh = fresh.join(counts, key).select(
-            F.when(F.col("_batch_rows") > 1,
-                   F.raise_error(F.concat(F.lit("several batch rows for campaign "), F.col(key))))
-            .otherwise(F.col(key)).alias(key),
-            *[c for c in batch.columns if c != key])
     fresh = fresh.select([F.col(c).alias(renames.get(c, c)) for c in fresh.columns])
     for c in fresh.columns:
         if c not in target.columns:  # a new column: rows from before have no value in it
@@ -128,9 +119,29 @@ PERFORMANCE_OUTPUTS = ["Targeted_Sent", "Delivery_Success", "Opened_Displayed",
 def merge_performance(performance: DataFrame, funnel: DataFrame) -> DataFrame:
     """Upsert of the seven funnel outputs by campaign key; funnel NULLs
     overwrite; two funnel rows for one key (a campaign listed under two
-    channels) fail the job."""
-    rows = funnel.select(schema.KEY, *PERFORMANCE_OUTPUTS)
-    return upsert(performance, rows, {c: c for c in PERFORMANCE_OUTPUTS}, unique_batch_keys=True)
+    channels) fail the job. Funnel rows without a key are left out.
+
+    Keys of the funnel are unique, so one full outer join updates, inserts and
+    finds repeated keys, and the funnel is computed once."""
+    batch = (funnel.filter(F.col(schema.KEY).isNotNull()).groupBy(schema.KEY)
+             .agg(F.count(F.lit(1)).alias("_batch_rows"), *[F.first(c).alias(f"_new_{c}") for c in PERFORMANCE_OUTPUTS]))
+    joined = performance.join(batch, schema.KEY, "full")
+    repeated = F.raise_error(F.concat(F.lit("several batch rows for campaign "), F.col(schema.KEY)))
+    for c in PERFORMANCE_OUTPUTS:
+        if c not in performance.columns:  # a new column: rows from before have no value in it
+            joined = joined.withColumn(c, F.lit(None).cast(funnel.schema[c].dataType))
+    columns = [*performance.columns, *(c for c in PERFORMANCE_OUTPUTS if c not in performance.columns)]
+    types = dict(joined.dtypes)
+
+    def merged(c: str) -> Column:
+        if c == schema.KEY:
+            return F.when(F.col("_batch_rows") > 1, repeated).otherwise(F.col(c)).alias(c)
+        if c in PERFORMANCE_OUTPUTS:
+            new = F.col(f"_new_{c}").cast(types[c])
+            return F.when(F.col("_batch_rows").isNotNull(), new).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    return joined.select([merged(c) for c in columns])
 
 
 def write_back_performance(detail: DataFrame, performance: DataFrame) -> DataFrame:

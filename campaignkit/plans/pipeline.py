@@ -163,9 +163,8 @@ def refresh_performance(spark: SparkSession, detail_path: str, performance_path:
     """Step 5: new performance table from the recomputed funnels, then the
     detail table with counters copied back from that new table.
 
-    The funnels are staged first: the upsert reads its batch twice (update
-    and insert arms), and the staged copy makes sure the interaction log is
-    aggregated once and that a retried merge starts from a written table."""
+    The funnels are staged first, so that a retried merge starts from a written
+    table instead of the interaction log."""
     detail = spark.read.parquet(detail_path)
     fresh = funnel.campaign_funnel(detail, interactions, as_of, months)
     staging = tables.stage_batch(fresh, f"{out_dir}/_staging/funnel-{uuid.uuid4().hex[:8]}")

@@ -175,6 +175,32 @@ def test_merge_fails_on_two_rows_for_a_matched_key(spark):
         merge.upsert(target, batch, {"Email_Title": "Email_Title"}).collect()
 
 
+def performance_rows(spark, rows, columns=merge.PERFORMANCE_OUTPUTS):
+    """(key, value): every counter of a campaign has the same value."""
+    return spark.createDataFrame([(key, *[value] * len(columns)) for key, value in rows],
+                                 "HYBRIS_ID string, " + ", ".join(f"{c} long" for c in columns))
+
+
+def test_merge_performance_updates_inserts_and_keeps(spark):
+    target = performance_rows(spark, [("1", 5), ("2", 5), ("3", 5), ("3", 6), (None, 7)])
+    funnel = performance_rows(spark, [("2", None), ("3", 8), ("4", 9), (None, 1), (None, 2)])
+    out = sorted(((r[0], r[1], r[-1]) for r in merge.merge_performance(target, funnel).collect()), key=str)
+    assert out == sorted([("1", 5, 5), ("2", None, None), ("3", 8, 8), ("3", 8, 8), ("4", 9, 9), (None, 7, 7)], key=str)
+
+
+def test_merge_performance_adds_a_counter_that_the_table_lacks(spark):
+    target = performance_rows(spark, [("1", 5), ("2", 5)], merge.PERFORMANCE_OUTPUTS[:-1])
+    merged = merge.merge_performance(target, performance_rows(spark, [("2", 8)]))
+    assert merged.columns == [*target.columns, merge.PERFORMANCE_OUTPUTS[-1]]
+    assert sorted((r[0], r[-1]) for r in merged.collect()) == [("1", None), ("2", 8)]
+
+
+@pytest.mark.parametrize("known", ["1", "2"])
+def test_merge_performance_fails_on_two_funnel_rows_for_a_key(spark, known):
+    with pytest.raises(Exception, match="several batch rows"):
+        merge.merge_performance(performance_rows(spark, [(known, 5)]), performance_rows(spark, [("1", 8), ("1", 8)])).collect()
+
+
 def test_merge_bridge_only_adds_unseen_campaigns(spark):
     target = spark.createDataFrame([("1", "A")], "HYBRIS_ID string, Model string")
     batch = spark.createDataFrame([("1", "B"), ("2", "A"), ("2", "B"), ("2", "B")], "HYBRIS_ID string, Model string")
