@@ -196,12 +196,17 @@ ATTACH_TEXT_TAGS_SQL = (f"SELECT HYBRIS_ID, Model, PPC, creative_path, Main_Mode
                         f"FROM ({_ATTACHED})")
 
 _REMAINING = "CASE WHEN len(list_filter(text_models, lambda x: x <> Model)) > 0 THEN list_filter(text_models, lambda x: x <> Model) END"
-_RECONCILED = (
-    f"SELECT *, "
-    f"CASE WHEN Model IS NULL THEN text_models[1] WHEN PPC = 1 THEN ({_REMAINING})[1] ELSE Model END AS final_model, "
-    f"CASE WHEN Model IS NULL THEN text_models WHEN PPC = 1 THEN {_REMAINING} "
-    f"WHEN text_models IS NULL THEN [Model] WHEN contains(array_to_string(text_models, ','), Model) THEN text_models "
-    f"ELSE list_prepend(Model, text_models) END AS final_models FROM ({_ATTACHED})")
+
+def _reconciled(attached: str) -> str:
+    return (
+        f"SELECT *, "
+        f"CASE WHEN Model IS NULL THEN text_models[1] WHEN PPC = 1 THEN ({_REMAINING})[1] ELSE Model END AS final_model, "
+        f"CASE WHEN Model IS NULL THEN text_models WHEN PPC = 1 THEN {_REMAINING} "
+        f"WHEN text_models IS NULL THEN [Model] WHEN contains(array_to_string(text_models, ','), Model) THEN text_models "
+        f"ELSE list_prepend(Model, text_models) END AS final_models FROM ({attached})")
+
+
+_RECONCILED = _reconciled(_ATTACHED)
 
 RECONCILE_TAGS_SQL = (f"SELECT HYBRIS_ID, final_model AS Model, Main_Model, array_to_string(final_models, ',') AS All_Models "
                       f"FROM ({_RECONCILED})")
@@ -422,6 +427,51 @@ READ_REVIEW_SQL = "SELECT * FROM review_sheet"
 
 TAG_CREATIVES_STREAM_SQL = TAG_TEXTS_SQL
 
+_LATER_BATCH = (DETAIL_EXPORT_SQL.replace("campaign_report", "later_report").replace("creatives", "all_creatives")
+                .replace("DATE '2024-12-10'", "DATE '2024-12-26'"))
+# lower() of DuckDB has no two-character results, so the dotted capital I is spelled out.
+CATCH_UP_RUNS_SQL = (
+    f"WITH daily_batch AS MATERIALIZED ({DETAIL_EXPORT_SQL}), "
+    f"first_hub AS MATERIALIZED ({_merge_hub('SELECT * FROM daily_batch')}), "
+    f"all_creatives AS MATERIALIZED (SELECT creative_path, replace(text, 'İ', 'i' || chr(775)) AS text FROM "
+    f"(SELECT * FROM later_creatives UNION ALL SELECT * FROM creatives c WHERE NOT EXISTS "
+    f"(SELECT 1 FROM later_creatives l WHERE l.creative_path = c.creative_path))), "
+    f"later_batch AS MATERIALIZED ({_LATER_BATCH}) "
+    f"SELECT *, '{schema.SNAPSHOT_DATE}' AS snapshot_date FROM first_hub UNION ALL "
+    f"SELECT *, '{schema.NEXT_SNAPSHOT_DATE}' FROM ({_merge_hub('SELECT * FROM later_batch').replace('campaign_hub', 'first_hub')})")
+
+_DIFFERS = ("CASE WHEN d.n > 0 AND h.n > 0 THEN EXISTS ((SELECT {c} FROM campaign_detail x WHERE x.HYBRIS_ID = k.HYBRIS_ID EXCEPT "
+            "SELECT {c} FROM campaign_hub y WHERE y.HYBRIS_ID = k.HYBRIS_ID) UNION ALL (SELECT {c} FROM campaign_hub y "
+            "WHERE y.HYBRIS_ID = k.HYBRIS_ID EXCEPT SELECT {c} FROM campaign_detail x WHERE x.HYBRIS_ID = k.HYBRIS_ID)) END")
+_PUBLISHED = {"d": "campaign_detail", "h": "campaign_hub", "m": "campaign_models", "p": "campaign_performance"}
+CHECK_PUBLISHED_TABLES_SQL = (
+    "SELECT * FROM (SELECT k.HYBRIS_ID, coalesce(d.n, 0) AS detail_rows, coalesce(h.n, 0) AS hub_rows, coalesce(m.n, 0) AS model_rows, "
+    f"coalesce(p.n, 0) AS performance_rows, {_DIFFERS.format(c='date')} AS date_differs, {_DIFFERS.format(c='Model')} AS model_differs "
+    "FROM (" + " UNION ".join(f"SELECT HYBRIS_ID FROM {t}" for t in _PUBLISHED.values()) + ") k "
+    + " ".join(f"LEFT JOIN (SELECT HYBRIS_ID, count(*) AS n FROM {t} GROUP BY 1) {a} ON {a}.HYBRIS_ID = k.HYBRIS_ID"
+               for a, t in _PUBLISHED.items())
+    + ") WHERE detail_rows <> 1 OR hub_rows <> 1 OR date_differs OR model_differs")
+
+_RETAGGED = (f"WITH pub AS (SELECT HYBRIS_ID, Model AS published_model, coalesce(Campaign, '') AS Campaign, Product, {_PPC} AS PPC, "
+             f"CASE WHEN Channel = 'EMAIL' THEN {_PATH} END AS creative_path FROM campaign_detail), "
+             f"nm AS MATERIALIZED (SELECT pub.*, nr.Model FROM pub LEFT JOIN ({RESOLVE_NAME_RULES_SQL}) nr ON {_NAME_SLICE} = nr.pattern), "
+             f"tx AS MATERIALIZED (SELECT cv.* FROM creatives cv SEMI JOIN nm ON cv.creative_path = nm.creative_path), "
+             f"tg AS MATERIALIZED ({_tag_lists(_matches('SELECT * FROM tx'))}) "
+             f"SELECT nm.*, tg.models AS text_models FROM nm LEFT JOIN tg ON tg.creative_path = nm.creative_path")
+RETAG_PUBLISHED_SQL = (f"SELECT HYBRIS_ID, published_model, final_model AS Model, array_to_string(final_models, ',') AS All_Models, "
+                       f"final_model IS DISTINCT FROM published_model AS changed FROM ({_reconciled(_RETAGGED)})")
+
+CUSTOMER_INTERESTS_SQL = (
+    "SELECT gcdm_customer_id, Model, count(*) AS clicks, count(DISTINCT campaign_id) AS campaigns, max(ia_date) AS last_click "
+    f"FROM (SELECT DISTINCT * FROM interactions WHERE ia_type IN {_in_list(schema.CLICK_TYPES)} AND gcdm_customer_id IS NOT NULL) "
+    "JOIN (SELECT DISTINCT HYBRIS_ID, Model FROM campaign_models) ON campaign_id = HYBRIS_ID GROUP BY 1, 2")
+
+MODEL_AUDIENCE_SQL = (
+    "SELECT Model, count(DISTINCT HYBRIS_ID) AS campaigns, "
+    + ", ".join(f"count(DISTINCT gcdm_customer_id) FILTER (ia_type IN {_in_list(schema.FUNNEL_STAGES[s])}) AS {s}"
+                for s in ("Targeted_Sent", "Delivery_Success", "Opened_Displayed", "Clicked"))
+    + " FROM campaign_models LEFT JOIN interactions ON campaign_id = HYBRIS_ID GROUP BY Model")
+
 # Job name -> statement of its result.
 EXPECTED_SQL = {
     "sanitize_columns": SANITIZE_COLUMNS_SQL,
@@ -493,6 +543,11 @@ EXPECTED_SQL = {
     "engagement_rates": ENGAGEMENT_RATES_SQL,
     "market_channel_rollup": MARKET_CHANNEL_ROLLUP_SQL,
     "late_interactions": LATE_INTERACTIONS_SQL,
+    "catch_up_runs": CATCH_UP_RUNS_SQL,
+    "check_published_tables": CHECK_PUBLISHED_TABLES_SQL,
+    "retag_published": RETAG_PUBLISHED_SQL,
+    "customer_interests": CUSTOMER_INTERESTS_SQL,
+    "model_audience": MODEL_AUDIENCE_SQL,
     "read_report": READ_REPORT_SQL,
     "read_rules": READ_RULES_SQL,
     "read_creatives": READ_CREATIVES_SQL,

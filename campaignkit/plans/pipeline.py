@@ -136,10 +136,12 @@ class PublishTargets:
 
 def publish_campaigns(spark: SparkSession, targets: PublishTargets, detail_batch: DataFrame,
                       models_batch: DataFrame, hub_batch: DataFrame, out_dir: str,
-                      snapshot_date: str, steps: Iterable[int] = (1, 2, 3, 4)) -> dict[str, str]:
+                      snapshot_date: str, steps: Iterable[int] = (1, 2, 3, 4),
+                      snapshot_root: str | None = None) -> dict[str, str]:
     """Publish steps 1 to 4, in order; ``steps`` selects which run. A step
     whose output already exists under ``out_dir`` is what later steps read,
-    so a stopped run resumes from the failed step."""
+    so a stopped run resumes from the failed step. Snapshots go to
+    ``snapshot_root``, by default a folder of this run."""
     steps = set(steps)
     out: dict[str, str] = {}
     if 1 in steps:
@@ -153,10 +155,36 @@ def publish_campaigns(spark: SparkSession, targets: PublishTargets, detail_batch
         if files.exists(spark, merged_hub) and not files.is_complete(spark, merged_hub):
             raise ValueError(f"{merged_hub} was not written to its end; run step 3 again")
         source = merged_hub if files.exists(spark, merged_hub) else targets.hub
-        out["snapshots"] = snapshot_hub(spark, source, f"{out_dir}/snapshots", snapshot_date)
+        out["snapshots"] = snapshot_hub(spark, source, snapshot_root or f"{out_dir}/snapshots", snapshot_date)
     return out
 
 
+def run_report(raw_report: DataFrame, name_rules: DataFrame, text_rules: DataFrame, creatives: DataFrame,
+               targets: PublishTargets, out_dir: str, snapshot_root: str, *, last_run: str, snapshot_date: str,
+               order: Iterable[str] = cleaning.ORDER_COLUMNS) -> PublishTargets:
+    """Tag, export and publish one report; returns the tables it leaves, which
+    are the next run's targets.
+
+    Called again with the same ``out_dir`` after a stop, it goes on with the
+    step that did not finish; after a whole run it changes nothing. The
+    snapshot is always taken, because ``snapshot_root`` may hold an older copy
+    of that date."""
+    spark = raw_report.sparkSession
+    exported = export_paths(out_dir)
+    if not files.is_complete(spark, exported.review_sheet):  # the last one written
+        named = tag_by_name(raw_report, name_rules, order)
+        selected = reconcile.select_recent_emails(reconcile.with_creative_path(named), last_run)
+        export_campaigns(reconcile.tag_campaigns(named, creatives, text_rules, last_run), out_dir,
+                         missing_creatives=reconcile.missing_creatives(selected, creatives))
+    published = PublishTargets(f"{out_dir}/campaign_detail", f"{out_dir}/campaign_models", f"{out_dir}/campaign_hub")
+    written = {1: published.detail, 2: published.models, 3: published.hub}
+    steps = [step for step, path in written.items() if not files.is_complete(spark, path)] + [4]
+    detail = spark.read.parquet(exported.detail)
+    publish_campaigns(spark, targets, detail, spark.read.parquet(exported.bridge), detail, out_dir, snapshot_date, steps,
+                      snapshot_root)
+    return published
+
+
 def refresh_performance(spark: SparkSession, detail_path: str, performance_path: str, interactions: DataFrame,
                         out_dir: str, as_of: str,
                         months: int = schema.LOOKBACK_MONTHS) -> dict[str, str]:

@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 
 from campaignkit import schema
 from campaignkit.functions import columns as C
-from campaignkit.operators import (cleaning, exports, funnel, merge, name_tagging, reconcile, text_tagging)
+from campaignkit.operators import (audience, cleaning, exports, funnel, merge, name_tagging, published, reconcile, text_tagging)
 from campaignkit.plans import pipeline
 from campaignkit.session import new_run_dir, read_table, table_path
 from campaignkit.sources import sheets, tables
+from campaignkit.sources.creatives import with_later_creatives
 
 LINE = ["report_file", "line_no"]
 
@@ -401,3 +402,36 @@ def daily_campaign_run_job(spark: SparkSession, d: str) -> DataFrame:
                                      schema.SNAPSHOT_DATE)
     return tables.read_snapshot(spark, out["snapshots"], hub_table_schema(spark, d), schema.SNAPSHOT_DATE)
 
+
+def catch_up_runs_job(spark: SparkSession, d: str) -> DataFrame:
+    """Two report runs, each on the tables that the run before left; both dated
+    copies of the hub table."""
+    out = new_run_dir(spark, "catch_up_runs")
+    rules = read_table(spark, d, "name_rules"), read_table(spark, d, "text_rules")
+    creatives = read_table(spark, d, "creatives")
+    first = pipeline.run_report(read_table(spark, d, "campaign_report"), *rules, creatives, _targets(d), f"{out}/first",
+                                f"{out}/snapshots", last_run=schema.LAST_RUN, snapshot_date=schema.SNAPSHOT_DATE)
+    pipeline.run_report(read_table(spark, d, "later_report"), *rules,
+                        with_later_creatives(creatives, read_table(spark, d, "later_creatives")), first, f"{out}/second",
+                        f"{out}/snapshots", last_run=schema.NEXT_LAST_RUN, snapshot_date=schema.NEXT_SNAPSHOT_DATE)
+    return tables.read_snapshot(spark, f"{out}/snapshots", hub_table_schema(spark, d))
+
+
+# --- checks of the published tables and audiences -------------------------------------------
+
+def check_published_tables_job(spark: SparkSession, d: str) -> DataFrame:
+    return published.check_published_tables(*(read_table(spark, d, t) for t in (
+        "campaign_detail", "campaign_hub", "campaign_models", "campaign_performance")))
+
+
+def retag_published_job(spark: SparkSession, d: str) -> DataFrame:
+    return published.retag_published(*(read_table(spark, d, t) for t in (
+        "campaign_detail", "name_rules", "text_rules", "creatives")))
+
+
+def customer_interests_job(spark: SparkSession, d: str) -> DataFrame:
+    return audience.customer_interests(read_table(spark, d, "interactions"), read_table(spark, d, "campaign_models"))
+
+
+def model_audience_job(spark: SparkSession, d: str) -> DataFrame:
+    return audience.model_audience(read_table(spark, d, "campaign_models"), read_table(spark, d, "interactions"))

@@ -232,3 +232,7 @@ OVERLAP_DAYS = 5
 FUNNEL_AS_OF = "2025-01-01"
 LOOKBACK_MONTHS = 4
 SNAPSHOT_DATE = "20241231"
+
+# The run after it, for the 2025-01-08 report.
+NEXT_LAST_RUN = "2024-12-31"
+NEXT_SNAPSHOT_DATE = "20250108"

@@ -26,3 +26,9 @@ def read_creatives(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     start = F.instr(decoded, F.lit(root_path)) + F.lit(len(root_path))
     return scan.select(F.call_function("substr", decoded, start).alias("creative_path"),
                        F.col("value").alias("text"))
+
+
+def with_later_creatives(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The texts of both tables; for a path in both, the later text."""
+    kept = earlier.join(later.select("creative_path"), "creative_path", "left_anti")
+    return kept.select("creative_path", "text").unionByName(later.select("creative_path", "text"))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["campaign_report", "name_rules", "text_rules", "creatives", "interactions", "review_sheet",
+TABLES = ["campaign_report", "later_report", "later_creatives", "name_rules", "text_rules", "creatives", "interactions", "review_sheet",
           "staged_campaigns", "staged_models", "campaign_detail", "campaign_hub", "campaign_models",
           "campaign_performance"]
 
