@@ -6,9 +6,11 @@ import pytest
 
 from campaignkit import schema
 from campaignkit.operators import merge
-from campaignkit.plans import pipeline
+from campaignkit.plans import expected_sql, pipeline
 from campaignkit.session import read_table, table_path
 
+from table_checks import assert_same_rows, duck_for
+
 
 def rows(spark, path):
     return sorted(map(repr, spark.read.parquet(path).collect()))
@@ -38,4 +40,4 @@ def test_stopped_run_goes_on_and_repeating_changes_nothing(spark, sf0001, tmp_pa
     for a, b in ((whole.detail, resumed.detail), (whole.models, resumed.models), (whole.hub, resumed.hub),
                  (f"{tmp_path}/whole/snapshots", f"{tmp_path}/resumed/snapshots")):
         assert rows(spark, a) == rows(spark, b)
-    assert rows(spark, f"{tmp_path}/resumed/missing_creatives")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/resumed/missing_creatives"), duck_for(sf0001), expected_sql.MISSING_CREATIVES_SQL)
