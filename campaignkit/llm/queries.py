@@ -13,15 +13,16 @@ from campaignkit.llm import byte_pair, language_model, near_duplicates, quality,
 from campaignkit.session import read_table
 
 # Shares of the training budget by domain, and by language within the open
-# web. Sources without a stated share divide the rest by size.
+# web. Sources without a stated share divide the rest by size: for web texts in
+# another language, or in none that is known, that is a twentieth.
 SOURCE_LEVELS = ["domain", "lang", "source"]
 SOURCE_WEIGHTS = {
     ("web",): 0.4,
     ("curated",): 0.6,
-    ("web", "en"): 0.5,
-    ("web", "de"): 0.2,
-    ("web", "fr"): 0.15,
-    ("web", "es"): 0.15,
+    ("web", "en"): 0.475,
+    ("web", "de"): 0.19,
+    ("web", "fr"): 0.1425,
+    ("web", "es"): 0.1425,
 }
 WEB_SOURCES = ["src0"]
 MAX_EPOCHS = 2

@@ -72,7 +72,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[st
     """``leaves`` (the level columns and ``tokens``) with ``budget``, the tokens
     to take from each. ``weights`` maps paths from the root, such as ("web",)
     or ("web", "en"), to shares of the parent. Without ``budget``, as many
-    tokens are given out as there are. Leaves of weight 0 get nothing."""
+    tokens are given out as there are. Leaves of weight 0 get nothing, nor do
+    unlisted ones whose listed siblings' weights sum to one."""
     spark, depth = leaves.sparkSession, len(levels)
     stated = [(list(map(str, path)), float(weight)) for path, weight in weights.items()]
     table = (spark.createDataFrame(stated, "levels array<string>, weight double")

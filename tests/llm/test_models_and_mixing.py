@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from campaignkit.llm import chat_format, language_model, quality, source_mixing, vector_graph, vector_topk
+from campaignkit.llm import chat_format, language_model, quality, queries, source_mixing, vector_graph, vector_topk
 
 
 def test_forward_recursion_equals_sum_over_paths():
@@ -91,6 +91,19 @@ def test_mixture_meets_its_weights_with_whole_documents(spark):
     assert source_mixing.mix_sources(docs.limit(0), ["source"], {}).collect() == []
 
 
+def test_web_texts_in_unlisted_languages_are_kept(spark):
+    langs = ["en", "de", "fr", "es", "it", None]
+    docs = spark.createDataFrame([(i, "w " * 10, "src0" if i < 600 else "src1", langs[i % 6]) for i in range(1200)],
+                                 "doc_id long, text string, source string, lang string")
+    taken = source_mixing.mix_sources(queries.with_domain(docs), queries.SOURCE_LEVELS, queries.SOURCE_WEIGHTS, max_epochs=queries.MAX_EPOCHS)
+    tokens = Counter()
+    for r in taken.where("domain = 'web'").collect():
+        tokens[r.lang] += 10 * r.epochs
+    web = 0.4 * 12_000
+    assert tokens["it"] == tokens[None] and abs(tokens["it"] + tokens[None] - 0.05 * sum(tokens.values())) <= 0.02 * web
+    assert tokens["en"] > tokens["de"] > tokens["fr"] == tokens["es"] and abs(sum(tokens.values()) - web) <= 60
+
+
 def test_conversations_are_read_back_unchanged(spark):
     # Made-up turns with control strings, escapes, merged roles and odd values.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<\s> </s\> </s\\> <s"), ("assistant", "> second</t>"), (None, None),
