@@ -4,7 +4,7 @@ The graph links each vector to near ones. It starts from vectors that fall on
 the same side of random planes and is improved in rounds: neighbours of one
 vector are likely neighbours of each other, so each round brings the
 neighbours of every vector together, compares them, and keeps the nearest links
-found. Queries walk the graph greedily: from a few entry points, always on from
+found, until hardly any link is new. Queries walk the graph greedily: from a few entry points, always on from
 the nearest vectors seen that have not been left yet, until none is left among
 the best.
 
@@ -14,6 +14,7 @@ other's neighbour lists.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,7 +27,7 @@ from campaignkit.llm.staging import stage
 from campaignkit.llm.vector_blocks import as_matrix, rows_in_blocks, usable_vectors
 
 DEGREE = 24           # links kept per vector, and again as many of those that point at it
-ROUNDS = 2            # of bringing neighbours together
+SETTLED = 0.001       # share of new links in a round after which the graph is done
 START_ROWS = 2048     # vectors compared with each other for the first graph
 START_ORDERS = 8      # sets of random planes for the first graph
 START_OFFERS = 12     # nearest others that each vector takes from each of these
@@ -52,8 +53,8 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, count: int) -> dict[str, np.n
     return {"a": ids[row], "b": ids[near.ravel()], "distance": exact}
 
 
-def _meet_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in rows_in_blocks(batches, START_ROWS):
+def _meet_in_order(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for block in rows_in_blocks(batches, rows):
         yield pa.RecordBatch.from_pydict(_nearest(block["id"].to_numpy(), as_matrix(block["vector"]), START_OFFERS))
 
 
@@ -84,9 +85,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").unionByName(back.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS, seed: int = 0) -> DataFrame:
+def build_graph(nodes: DataFrame, start_rows: int = START_ROWS, settled: float = SETTLED, seed: int = 0) -> DataFrame:
     """(a, neighbours): ids of near vectors for each row of ``nodes`` (id,
-    vector), whose vectors all differ. A single vector has no row."""
+    vector), whose vectors all differ. A single vector has no row. Neighbours
+    are brought together until at most the share ``settled`` of all links is
+    new; links only ever get shorter, so that point comes."""
     first = nodes.select(F.size("vector")).first()
     size = first[0] if first else 1
     random = np.random.default_rng(seed)
@@ -99,16 +102,18 @@ def build_graph(nodes: DataFrame, rounds: int = ROUNDS, seed: int = 0) -> DataFr
         return code("vector")
 
     orders = [nodes.withColumn("side", sides(random.standard_normal((size, PLANES)))).repartitionByRange("side", "id")
-              .sortWithinPartitions("side", "id").select("id", "vector").mapInArrow(_meet_in_order, LINK) for _ in range(START_ORDERS)]
+              .sortWithinPartitions("side", "id").select("id", "vector").mapInArrow(lambda b: _meet_in_order(b, start_rows), LINK) for _ in range(START_ORDERS)]
     links = stage(_closest(reduce(DataFrame.unionByName, orders), DEGREE), "graph")
-    for _ in range(rounds):
+    count, new = links.count(), math.inf
+    while new > settled * count:
         around = _both_ways(links).unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
         # Only links shorter than a vector's longest are news to it.
         reach = links.groupBy("a").agg(F.when(F.count("*") < DEGREE, float("inf")).otherwise(F.max("distance")).alias("reach"))
         members = nodes.join(reach, nodes["id"] == reach["a"]).select(F.col("id").alias("b"), "vector", "reach")
         meetings = (around.join(members, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "reach")).alias("members"))
                     .select("members"))
-        links = stage(_closest(links.unionByName(meetings.mapInArrow(_meet_at_nodes, LINK)), DEGREE), "graph")
+        before, links = links, stage(_closest(links.unionByName(meetings.mapInArrow(_meet_at_nodes, LINK)), DEGREE), "graph")
+        count, new = links.count(), links.join(before, ["a", "b"], "left_anti").count()
     return stage(_both_ways(links).groupBy("a").agg(F.collect_list("b").alias("neighbours")), "graph")
 
 

@@ -154,3 +154,15 @@ def test_graph_search_finds_the_nearest(spark):
     assert found >= 0.9 * 140
     few = vector_graph.nearest_neighbours(table.where("vec_id < 4"), F.col("vec_id") == 0, k=10).collect()
     assert len(few) == 3 and vector_graph.nearest_neighbours(table.limit(0), F.lit(True), k=10).collect() == []
+
+
+def test_graph_settles_from_small_start_blocks(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((4000, 12)).astype(np.float32).astype(float)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
+    near = {r.a: set(r.neighbours) for r in vector_graph.build_graph(nodes, start_rows=16).collect()}
+    norms = (vectors ** 2).sum(axis=1)
+    distance = norms[:, None] + norms - 2 * vectors @ vectors.T
+    np.fill_diagonal(distance, np.inf)
+    nearest = np.argpartition(distance, 10, axis=1)[:, :10]
+    assert np.mean([len(near[i] & set(row)) / 10 for i, row in enumerate(nearest.tolist())]) > 0.97
