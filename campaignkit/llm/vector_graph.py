@@ -4,7 +4,8 @@ The graph links each vector to near ones. It starts from vectors that fall on
 the same side of random planes and is improved in rounds: neighbours of one
 vector are likely neighbours of each other, so each round brings the
 neighbours of every vector together, compares them, and keeps the nearest links
-found, until hardly any link is new. Queries walk the graph greedily: from a few entry points, always on from
+found, until hardly any link is new. Queries walk the graph greedily: from
+their own place in it and a few entry points elsewhere, always on from
 the nearest vectors seen that have not been left yet, until none is left among
 the best.
 
@@ -33,7 +34,7 @@ START_ORDERS = 8      # sets of random planes for the first graph
 START_OFFERS = 12     # nearest others that each vector takes from each of these
 PLANES = 24
 OFFERS = 6            # nearest others that each vector takes from one meeting
-ENTRIES = 512         # vectors at which a search can begin
+ENTRIES = 512         # vectors at which any search can begin, besides the query's own
 BEAM = 192            # best vectors remembered per query
 STEPS = 48            # of these left for their neighbours at once
 
@@ -126,8 +127,9 @@ def _distance() -> Column:
 
 def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, seed: int = 0) -> DataFrame:
     """(query_id, node, distance): up to ``BEAM`` near nodes for each row of
-    ``queries`` (query_id, query_vector), by Euclidean distance. A search begins
-    at the nearest of ``ENTRIES`` nodes drawn at random."""
+    ``queries`` (query_id, query_vector, own_node), by Euclidean distance. A
+    search begins at the query's own node, because tight clusters can be islands
+    in the graph, and at the nearest of ``ENTRIES`` nodes drawn at random."""
     entries = nodes.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(ENTRIES).toPandas()
     entry_ids, entry_vectors = entries["id"].to_numpy(), np.array(entries["vector"].tolist(), float)
 
@@ -142,10 +144,11 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, seed: i
                 .select("query_id", "node", _distance().alias("distance"), F.lit(False).alias("left")))
 
     best = Window.partitionBy("query_id").orderBy("distance", "node")
-    begun = measured(queries.select("query_id", F.explode(nearest_entries("query_vector")).alias("node"))) if len(entries) else None
-    if begun is None:
+    if not len(entries):
         return queries.select("query_id", F.col("query_id").alias("node"), F.lit(0.0).alias("distance")).limit(0)
-    beam = stage(begun, "search")
+    begun = (queries.select("query_id", F.explode(nearest_entries("query_vector")).alias("node"))
+             .unionByName(queries.select("query_id", F.col("own_node").alias("node"))))
+    beam = stage(measured(begun.distinct()), "search")
     while True:
         turn = F.row_number().over(Window.partitionBy("query_id", "left").orderBy("distance", "node"))
         beam = beam.withColumn("leaves", ~F.col("left") & (turn <= STEPS))
@@ -180,8 +183,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int, id_column: st
     members = first_ids(first_ids(salted, "vector", "salt"), "vector")
     members = stage(members.withColumn("node", F.min("id").over(Window.partitionBy("vector"))).select("node", "id", "vector"), "vectors")
     nodes = stage(members.where("id = node").select("id", "vector").dropDuplicates(["id"]), "nodes")
-    queries = stage(vectors.join(asked, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("query_vector"))
-                    .withColumnRenamed("id", "query_id"), "queries")
+    asking = vectors.join(asked, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = stage(asking.join(members.groupBy("vector").agg(F.min("node").alias("own_node")), "vector")
+                    .select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"), "own_node"), "queries")
     found = search_graph(build_graph(nodes), nodes, queries)
     ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.join(members.select("node", F.col("id").alias("vec_id")), "node").where("vec_id <> query_id")

@@ -166,3 +166,12 @@ def test_graph_settles_from_small_start_blocks(spark):
     np.fill_diagonal(distance, np.inf)
     nearest = np.argpartition(distance, 10, axis=1)[:, :10]
     assert np.mean([len(near[i] & set(row)) / 10 for i, row in enumerate(nearest.tolist())]) > 0.97
+
+
+def test_search_reaches_clusters_without_an_entry_point(spark):
+    # Pairs of vectors, each linked only within itself: more pairs than entry points.
+    nodes = spark.range(2400).select("id", F.array(F.floor(F.col("id") / 2) * 100 + F.col("id") % 2, F.lit(1)).cast("array<float>").alias("vector"))
+    graph = nodes.select(F.col("id").alias("a"), F.array(F.col("id").bitwiseXOR(F.lit(1))).alias("neighbours"))
+    queries = nodes.where("id % 80 = 0").select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"), F.col("id").alias("own_node"))
+    found = vector_graph.search_graph(graph, nodes, queries).where("node = query_id + 1 and distance = 1")
+    assert found.count() == 30
