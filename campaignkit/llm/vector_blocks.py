@@ -13,18 +13,16 @@ BLOCK_ROWS = 4096
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of the rows with an id and a vector of finite numbers. If
-    lengths differ, vectors shorter than the longest take no part."""
+    """(id, vector) of the rows with an id and a vector of finite numbers, of
+    whatever length."""
     finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = (table.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())
-               .where(F.coalesce(finite, F.lit(False)) & (F.size(vector_column) > 0))
-               .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")))
-    size = vectors.agg(F.max(F.size("vector"))).first()[0]
-    return vectors.where(F.size("vector") == (size or 0))
+    return (table.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())
+            .where(F.coalesce(finite, F.lit(False)) & (F.size(vector_column) > 0))
+            .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")))
 
 
 def as_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
-    """One row per vector of a list column without nulls."""
+    """One row per vector of a list column without nulls, all of one length."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(vectors), -1)
 

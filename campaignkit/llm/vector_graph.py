@@ -162,17 +162,9 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, seed: i
         beam = stage(beam, "search")
 
 
-def nearest_neighbours(table: DataFrame, is_query: Column, k: int, id_column: str = "vec_id",
-                       vector_column: str = "embedding") -> DataFrame:
-    """query_id, rank (from 1), vec_id, score: for each row of ``table`` that
-    ``is_query`` holds for, the ``k`` nearest other rows found, or all if there
-    are fewer. The score is the Euclidean distance in double precision; ties go
-    to the smaller id. Rows without an id or with a vector that is null, all
-    zeros, or holds null or non-finite components take no part."""
-    chosen = table.select(F.col(id_column), F.col(vector_column), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    asked = chosen.where("is_query").select(F.col(id_column).cast("long").alias("id")).distinct()
-    vectors = stage(usable_vectors(chosen, id_column, vector_column).where(F.exists("vector", lambda x: x != 0)), "vectors")
-
+def _neighbours_of_one_length(vectors: DataFrame, asking: DataFrame, k: int) -> DataFrame:
+    """The result of ``nearest_neighbours`` for the rows of ``asking`` among
+    ``vectors`` (both id, vector), all of one length."""
     # Of equal vectors only the first k + 1 ids can be among the nearest. They
     # are found in two steps, so that no task gets all copies of one vector.
     def first_ids(members: DataFrame, *keys: str) -> DataFrame:
@@ -183,7 +175,6 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int, id_column: st
     members = first_ids(first_ids(salted, "vector", "salt"), "vector")
     members = stage(members.withColumn("node", F.min("id").over(Window.partitionBy("vector"))).select("node", "id", "vector"), "vectors")
     nodes = stage(members.where("id = node").select("id", "vector").dropDuplicates(["id"]), "nodes")
-    asking = vectors.join(asked, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = stage(asking.join(members.groupBy("vector").agg(F.min("node").alias("own_node")), "vector")
                     .select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"), "own_node"), "queries")
     found = search_graph(build_graph(nodes), nodes, queries)
@@ -191,3 +182,21 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int, id_column: st
     return (found.join(members.select("node", F.col("id").alias("vec_id")), "node").where("vec_id <> query_id")
             .select("query_id", "vec_id", F.col("distance").alias("score")).withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+
+def nearest_neighbours(table: DataFrame, is_query: Column, k: int, id_column: str = "vec_id",
+                       vector_column: str = "embedding") -> DataFrame:
+    """query_id, rank (from 1), vec_id, score: for each row of ``table`` that
+    ``is_query`` holds for, the ``k`` nearest other rows found, or all if there
+    are fewer. The score is the Euclidean distance in double precision; ties go
+    to the smaller id. Vectors are compared with those of their own length, over
+    one graph per length. Rows without an id or with a vector that is null, all
+    zeros, or holds null or non-finite components take no part."""
+    chosen = table.select(F.col(id_column), F.col(vector_column), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    asked = chosen.where("is_query").select(F.col(id_column).cast("long").alias("id")).distinct()
+    vectors = stage(usable_vectors(chosen, id_column, vector_column).where(F.exists("vector", lambda x: x != 0)), "vectors")
+    asking = stage(vectors.join(asked, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector")), "queries")
+    length = F.size("vector")
+    shared = vectors.groupBy(length.alias("length")).count().where("count > 1")
+    lengths = [r.length for r in shared.join(asking.select(length.alias("length")), "length", "left_semi").orderBy("length").collect()]
+    return reduce(DataFrame.unionByName, [_neighbours_of_one_length(vectors.where(length == n), asking.where(length == n), k) for n in lengths or [0]])

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +25,18 @@ BINS = 256
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for block in rows_in_blocks(batches, rows):
-        columns = {n: [block[n].to_numpy().astype(np.int64).tobytes()] for n in names}
-        vectors = [as_matrix(block["vector"], np.int64).tobytes()]
-        yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary()) for k, v in (columns | {"vectors": vectors}).items()})
+    for mixed in rows_in_blocks(batches, rows):
+        lengths = pc.list_value_length(mixed["vector"])
+        for length in lengths.unique():
+            block = mixed.filter(pc.equal(lengths, length))
+            columns = {n: [block[n].to_numpy().astype(np.int64).tobytes()] for n in names}
+            vectors = [as_matrix(block["vector"], np.int64).tobytes()]
+            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary()) for k, v in (columns | {"vectors": vectors}).items()})
 
 
 def packed(table: DataFrame, rows: int) -> DataFrame:
-    """(id, vector, ...) with up to ``rows`` rows packed into one; the other
-    columns are longs."""
+    """(id, vector, ...) with up to ``rows`` rows, whose vectors have one length,
+    packed into one; the other columns are longs."""
     names = [c for c in table.columns if c != "vector"]
     return table.mapInArrow(lambda b: _pack(b, rows, names), ", ".join(f"{n} binary" for n in [*names, "vectors"]))
 
@@ -45,12 +49,15 @@ def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """Per pair of blocks: the query columns, candidate ids and scores. A
-    candidate with the query's own id is marked by the lowest score."""
+    """Per pair of blocks with vectors of one length: the query columns,
+    candidate ids and scores. A candidate with the query's own id is marked by
+    the lowest score."""
     for row in batch.to_pylist():
         query = {k: np.frombuffer(row[k], np.int64) for k in ("id", "low", "width", "missing")}
         ids = np.frombuffer(row["candidate_id"], np.int64)
         vectors = [np.frombuffer(row[k], np.int64).reshape(n, -1) for k, n in (("vectors", len(query["id"])), ("candidates", len(ids)))]
+        if vectors[0].shape[1] != vectors[1].shape[1]:
+            continue
         scores = _scores(*vectors)
         scores[query["id"][:, None] == ids] = np.iinfo(np.int64).min
         yield query, ids, scores
@@ -85,9 +92,10 @@ def exact_top_k(table: DataFrame, is_query: Column, k: int, scale: int = 256, id
     """query_id, rank (from 1), vec_id, score: for each row of ``table`` that
     ``is_query`` holds for, the ``k`` other rows of highest score, or all if
     there are fewer. The score is the inner product of floor(scale * component);
-    ties go to the smaller id. Rows without an id or with a vector that is
-    null, or holds null or non-finite components, take no part. Of rows that
-    share an id, one is a query and none is its candidate."""
+    ties go to the smaller id. Vectors are compared with those of their own
+    length. Rows without an id or with a vector that is null, or holds null or
+    non-finite components, take no part. Of rows that share an id, one is a
+    query and none is its candidate."""
     chosen = table.select(F.col(id_column), F.col(vector_column), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     asked = chosen.where("is_query").select(F.col(id_column).cast("long").alias("id")).distinct()
     vectors = stage(usable_vectors(chosen, id_column, vector_column)

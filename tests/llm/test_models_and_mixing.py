@@ -160,7 +160,7 @@ def test_graph_settles_from_small_start_blocks(spark):
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((4000, 12)).astype(np.float32).astype(float)
     nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
-    near = {r.a: set(r.neighbours) for r in vector_graph.build_graph(nodes, start_rows=16).collect()}
+    near = {r.a: set(r.neighbours) for r in vector_graph.build_graph(nodes, start_rows=4).collect()}
     norms = (vectors ** 2).sum(axis=1)
     distance = norms[:, None] + norms - 2 * vectors @ vectors.T
     np.fill_diagonal(distance, np.inf)
@@ -175,3 +175,10 @@ def test_search_reaches_clusters_without_an_entry_point(spark):
     queries = nodes.where("id % 80 = 0").select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"), F.col("id").alias("own_node"))
     found = vector_graph.search_graph(graph, nodes, queries).where("node = query_id + 1 and distance = 1")
     assert found.count() == 30
+
+
+@pytest.mark.parametrize("search", [vector_topk.exact_top_k, vector_graph.nearest_neighbours])
+def test_vectors_are_compared_within_their_own_length(spark, search):
+    rows = [(i, [1.0, i / 8]) for i in range(6)] + [(6, [1.0, 1.0, 1.0]), (7, [1.0, 1.0, 2.0]), (8, [9.0] * 5)]
+    found = search(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(0, 6, 8), k=9).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, i) for i in range(1, 6)} | {(6, 7)} and len(found) == 6
