@@ -4,7 +4,8 @@ A text is a walk through a few latent states, each with its own word
 frequencies; trained on mixed text, they come to stand for languages and
 styles. Training is Baum-Welch: every partition adds up how often its texts
 are expected to use each transition and each word in each state, the sums over
-all partitions give the next model. Scoring is the scaled forward recursion,
+all partitions give the next model, until the texts hardly become more likely.
+Scoring is the scaled forward recursion,
 which is exact.
 
 Frequent words are symbols of their own. All other words, of which there are
@@ -33,10 +34,7 @@ STATES = 6
 SYMBOLS = 8192         # most frequent words, symbols of their own
 ENDINGS = 4096         # symbols that the other words share
 KNOWN_WORDS = 100_000  # most frequent words whose counts are sent to the executors
-START_TEXTS = 600      # texts on which the first model is fitted
-START_TOKENS = 2000    # length of these texts, at most
-START_ROUNDS = 15
-ROUNDS = 2             # over the whole training corpus
+SETTLED = 0.0001       # relative gain in log likelihood at which training ends
 BLOCK_TOKENS = 1 << 20
 WORDS_HELD = 400_000
 
@@ -188,7 +186,12 @@ def log_likelihoods(texts: list[np.ndarray], model: HiddenMarkov) -> np.ndarray:
 
 def expected_counts(texts: list[np.ndarray], model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch counts of start states, transitions and (symbol, state)."""
-    states = len(model.start)
+    return _counts_and_likelihood(texts, model)[:3]
+
+
+def _counts_and_likelihood(texts: list[np.ndarray], model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """``expected_counts`` and the log10 probability of all texts."""
+    states, likelihood = len(model.start), 0.0
     start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
     for block in _blocks(texts):
         symbols, starts = _columns([texts[i] for i in block])
@@ -199,6 +202,7 @@ def expected_counts(texts: list[np.ndarray], model: HiddenMarkov) -> tuple[np.nd
             now = likely[i:j] * (model.start if t == 0 else forward[starts[t - 1]:starts[t - 1] + j - i] @ model.move)
             scale[i:j] = now.sum(axis=1)
             forward[i:j] = now / scale[i:j, None]
+        likelihood += float(np.log10(scale).sum())
         after = np.ones((0, states))
         for t in range(len(spans) - 1, -1, -1):
             i, j = spans[t]
@@ -212,47 +216,50 @@ def expected_counts(texts: list[np.ndarray], model: HiddenMarkov) -> tuple[np.nd
         start += move_now.sum(axis=0)
         for s in range(states):
             emit[:, s] += np.bincount(symbols, forward[:, s], minlength=len(emit))
-    return start, move * model.move, emit
+    return start, move * model.move, emit, likelihood
 
 
 def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, "<u2") for x in column.to_pylist()]
 
 
-def train_states(symbols: DataFrame, share: np.ndarray, states: int = STATES, rounds: int = ROUNDS, seed: int = 0) -> HiddenMarkov:
-    """Model of the ``symbols`` column. A bounded set of texts gives the first
-    model; each round then goes over all texts."""
+def train_states(symbols: DataFrame, share: np.ndarray, states: int = STATES, settled: float = SETTLED, seed: int = 0) -> HiddenMarkov:
+    """Model of the ``symbols`` column. From a random model on, each round goes
+    over all texts, until one raises their log likelihood by no more than the
+    share ``settled``."""
     random = np.random.default_rng(seed)
-    first = symbols.where(F.octet_length("symbols") <= 2 * START_TOKENS).orderBy(F.xxhash64("symbols"), "symbols").limit(START_TEXTS).toPandas()
-    texts = [np.frombuffer(x, "<u2") for x in first["symbols"]]
     stay = 0.9 * np.eye(states) + 0.1 / states
     model = HiddenMarkov.from_counts(np.ones(states), stay * 1e4, share[:, None] * len(share) * random.gamma(1.0, size=(len(share), states)), share)
-    for _ in range(START_ROUNDS):
-        model = HiddenMarkov.from_counts(*expected_counts(texts, model), share)
 
-    def add_up(model: HiddenMarkov) -> HiddenMarkov:
+    def add_up(model: HiddenMarkov) -> tuple[HiddenMarkov, float]:
+        """The next model, and the log likelihood of all texts under ``model``."""
         def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start, move, emit = (np.zeros_like(x) for x in (model.start, model.move, model.emit))
+            start, move, emit, likelihood = *(np.zeros_like(x) for x in (model.start, model.move, model.emit)), np.zeros(states)
             for batch in batches:
-                for total, part in zip((start, move, emit), expected_counts(_sequences(batch.column(0)), model)):
+                *parts, gained = _counts_and_likelihood(_sequences(batch.column(0)), model)
+                for total, part in zip((start, move, emit), parts):
                     total += part
-            table = np.vstack([start, move, emit])
+                likelihood[0] += gained
+            table = np.vstack([likelihood, start, move, emit])
             used = np.flatnonzero(table.any(axis=1))
             yield pa.RecordBatch.from_pydict({"row": used} | {f"s{i}": table[used, i] for i in range(states)})
 
         columns = [f"s{i}" for i in range(states)]
         sums = (symbols.mapInArrow(counts, "row long, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas())
-        table = np.zeros((1 + states + len(share), states))
+        table = np.zeros((2 + states + len(share), states))
         table[sums["row"]] = sums[columns]
-        return HiddenMarkov.from_counts(table[0], table[1:1 + states], table[1 + states:], share)
+        return HiddenMarkov.from_counts(table[1], table[2:2 + states], table[2 + states:], share), float(table[0, 0])
 
-    for _ in range(rounds):
-        model = add_up(model)
-    return model
+    before = -math.inf
+    while True:
+        model, likelihood = add_up(model)
+        if likelihood - before <= settled * abs(likelihood):
+            return model
+        before = likelihood
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Scores every text by a model of those that are not ``held_out``. One row
     per row of ``docs``: its id, held_out, n_tokens, n_known (tokens that occur
     in training), train_tokens, base_score (log10 probability under smoothed
@@ -275,7 +282,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     texts = stage(docs.select("id", "held_out", encoded("text").alias("e")).select("id", "held_out", "e.*")
                   .withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-    model = train_states(texts.where("not held_out").select("symbols"), words.symbol_share, rounds=rounds)
+    model = train_states(texts.where("not held_out").select("symbols"), words.symbol_share)
 
     @F.arrow_udf("double")
     def likelihood(symbols: pa.Array) -> pa.Array:

@@ -48,6 +48,14 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).collect() == []
 
 
+def test_states_are_learned_from_long_texts(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices([f"{'abc'[i % 3]}{n}" for n in range(50)], k=2500)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = language_model.score_texts(docs, F.col("doc_id") % 5 == 0).where("held_out").collect()
+    assert len(held_out) == 8 and min(r.score - r.base_score for r in held_out) > 0.3 * 2500
+
+
 def test_quality_is_learned_without_bad_examples(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choices([f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], k=rng.randint(20, 90))) + "." for _ in range(300)]
