@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignkit.llm import byte_pair, language_model, near_duplicates, quality, secret_scan, source_mixing, token_lengths, vector_graph, vector_topk
+from campaignkit.llm import (byte_pair, language_model, lexical_search, near_duplicates, phrases, quality, secret_scan, source_mixing, token_lengths,
+                             url_filter, vector_graph, vector_topk)
 from campaignkit.session import read_table
 
 # Shares of the training budget by domain, and by language within the open
@@ -27,6 +28,15 @@ SOURCE_WEIGHTS = {
 WEB_SOURCES = ["src0"]
 MAX_EPOCHS = 2
 
+# Which parts of the web to crawl; the longest rule that fits an address decides.
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
 
 def id_remainder(column: str, divisor: int) -> Column:
     """Remainder of the CRC-32 of an id written as text: a fixed random fold."""
@@ -108,3 +118,22 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = byte_pair.encode_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(byte_pair.decode_column("token_ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """documents, benchmark: the 50 documents that match each benchmark item
+    best, to look for leaked test questions."""
+    return lexical_search.search_texts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """pages: whether to crawl each address. The model learns from addresses
+    that the rules decide, and judges the others."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    model = url_filter.train_urls(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.filter_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """documents: the 2000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
