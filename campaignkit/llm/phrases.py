@@ -19,7 +19,6 @@ import pickle
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +33,8 @@ LEAST_COUNT = 100
 CONTAINED = 100            # share, in percent, of a phrase's occurrences inside one longer phrase at which it is dropped
 UNKNOWN_LANGUAGE = "und"
 
-PHRASES_HELD = 400_000     # per task, before they are turned into automata
+SHARD_WORDS = 1 << 22      # that a task holds before it turns their phrases into automata
 BLOCK_LENGTH = 1 << 20     # characters that are cut into words at once
-WORDS_HELD = 400_000
 FILTER_BITS = 26
 SAMPLED_TEXTS = 2000       # for the borders between ranges
 SAMPLED_PAIRS = 50
@@ -57,26 +55,25 @@ def words_of(text: str | None) -> list[bytes]:
 
 # --- automata ---------------------------------------------------------------------------------
 
-def build_automaton(phrases: Iterable[tuple[tuple, int]]) -> dict:
-    """Automaton of (phrase, count) in sorted order, all of one length: a state
-    is a dict from words to states, the last one from words to counts. A state is
-    finished once the phrases have moved past it, and then replaced by an equal
-    one if there is any."""
+def build_automaton(ends: Iterable[tuple[tuple, dict]]) -> dict:
+    """Automaton of phrases of one length, given as (all words but the last,
+    {last word: count}) in sorted order. A state is a dict from words to states,
+    the last one from words to counts. A state is finished once the phrases have
+    moved past it, and then replaced by an equal one if there is any."""
     path, prefix, finished = [{}], (), {}
 
     def finish(depth: int) -> None:
         while len(path) - 1 > depth:
             state = path.pop()
-            key = tuple((word, to if isinstance(to, int) else id(to)) for word, to in state.items())
+            key = tuple((word, id(to)) for word, to in state.items()) if len(path) < len(prefix) else tuple(state.items())
             path[-1][prefix[len(path) - 1]] = finished.setdefault((len(path), key), state)
 
-    for phrase, count in phrases:
-        if phrase[:-1] != prefix:
-            shared = next((i for i, (a, b) in enumerate(zip(phrase, prefix)) if a != b), len(prefix))
-            finish(shared)
-            prefix = phrase[:-1]
-            path += ({} for _ in prefix[shared:])
-        path[-1][phrase[-1]] = count
+    for words, counts in ends:
+        shared = next((i for i, (a, b) in enumerate(zip(words, prefix)) if a != b), len(prefix))
+        finish(shared)
+        prefix = words
+        path += ({} for _ in words[shared + 1:])
+        path.append(counts)
     finish(0)
     return path[0]
 
@@ -90,13 +87,13 @@ def add_automaton(total: dict, other: dict) -> None:
             add_automaton(total.setdefault(word, {}), to)
 
 
-def phrases_of(automaton: dict, prefix: tuple = ()) -> Iterator[tuple[tuple, int]]:
-    """All (phrase, count) of an automaton."""
-    for word, to in automaton.items():
-        if isinstance(to, int):
-            yield (*prefix, word), to
-        else:
-            yield from phrases_of(to, (*prefix, word))
+def ends_of(automaton: dict, prefix: tuple = ()) -> Iterator[tuple[tuple, dict]]:
+    """The phrases of an automaton, as ``build_automaton`` takes them."""
+    if isinstance(next(iter(automaton.values()), None), int):
+        yield prefix, automaton
+    else:
+        for word, to in automaton.items():
+            yield from ends_of(to, (*prefix, word))
 
 
 def count_of(automaton: dict, phrase: Iterable) -> int:
@@ -108,75 +105,109 @@ def count_of(automaton: dict, phrase: Iterable) -> int:
 
 # --- counting ---------------------------------------------------------------------------------
 
-class _Hashes(dict):
-    """64-bit hash of each word; 0 for ``BREAK``."""
+class _Numbers(dict):
+    """Words numbered as they come; ``BREAK`` is 0."""
+
+    def __init__(self):
+        super().__init__({BREAK: 0})
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_HELD:
-            self.clear()
-        self[word] = value = 0 if word == BREAK else xxh64_intdigest(word) | 1
-        return value
-
-
-def _bits_of(language: str, hashes: np.ndarray, length: int) -> np.ndarray:
-    """Place in the bit table of the phrase that begins at each word."""
-    places = len(hashes) - length + 1
-    value = np.full(places, xxh64_intdigest(language), np.uint64)
-    for i in range(length):
-        value = (value ^ hashes[i:i + places]) * np.uint64(0x9E3779B97F4A7C15)
+        self[word] = number = len(self)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+    def hashes(self) -> np.ndarray:
+        """Hash of each word by its number; only that of ``BREAK`` is 0."""
+        found = np.fromiter(map(xxh64_intdigest, self), np.uint64, len(self)) | np.uint64(1)
+        found[0] = 0
+        return found
+
+
+def _places(language: str, words: list[np.ndarray]) -> np.ndarray:
+    """Places in the bit table of phrases given by the hashes of their first
+    words, second words and so on."""
+    value = np.full(len(words[0]), xxh64_intdigest(language), np.uint64)
+    for hashes in words:
+        value = (value ^ hashes) * np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(29)
     return value >> np.uint64(64 - FILTER_BITS)
 
 
-def _worth_counting(language: str, words: list[bytes], length: int, frequent: np.ndarray, hashes: _Hashes) -> np.ndarray:
-    """For each place, whether both phrases one word shorter than ``length``
-    that lie there can be frequent."""
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    bits = _bits_of(language, h, length - 1)
+def _worth_counting(language: str, hashes: np.ndarray, length: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Whether a phrase of ``length`` words begins at each word of a text in
+    which both phrases one word shorter can be frequent."""
+    places = max(len(hashes) - length + 1, 0)
+    if frequent is None:
+        return hashes != 0
+    shorter = [hashes[i:i + places + 1] for i in range(length - 1)]
+    bits = _places(language, shorter)
     known = (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    for i in range(length - 1):
-        known &= h[i:i + len(known)] != 0
-    return known[:-1] & known[1:]
+    for word in shorter:
+        known &= word != 0
+    return known[:places] & known[1:]
 
 
-def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Texts of one language joined into blocks; a line end keeps their phrases apart."""
+def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Words of many texts of one language at once, with a ``BREAK`` after each."""
     for batch in batches:
         held, size = defaultdict(list), Counter()
         for language, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             held[language].append(text.as_py() or "")
             size[language] += len(held[language][-1])
             if size[language] > BLOCK_LENGTH:
-                yield language, "\n".join(held.pop(language))
+                yield language, [*words_of("\n".join(held.pop(language))), BREAK]
                 del size[language]
         for language, texts in held.items():
-            yield language, "\n".join(texts)
+            yield language, [*words_of("\n".join(texts)), BREAK]
+
+
+def _sorted_phrases(language: str, words: np.ndarray, starts: np.ndarray, length: int, names: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different phrases that begin at ``starts`` in order of their words:
+    their word numbers, their counts, and where the words before the last change."""
+    used = np.unique(words[(starts[:, None] + np.arange(length)).ravel()]) if length > 1 else np.unique(words[starts])
+    rank = np.zeros(len(names), np.int64)
+    rank[sorted(used.tolist(), key=names.__getitem__)] = np.arange(len(used))
+    code = rank[words[starts]]
+    for i in range(1, length):
+        code = np.unique(code, return_inverse=True)[1] << 32 | rank[words[starts + i]]
+    code, first, counts = np.unique(code, return_index=True, return_counts=True)
+    return words[starts[first][:, None] + np.arange(length)], counts, np.flatnonzero(np.diff(code >> 32)) + 1
 
 
 def _count(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray | None, borders: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """A task's automata, one per range of phrases."""
-    counts, hashes = defaultdict(Counter), _Hashes()
+    """A task's automata, one per range of phrases, language and shard."""
+    numbers, held = _Numbers(), defaultdict(list)
 
     def flushed() -> Iterator[pa.RecordBatch]:
-        phrases = sorted(((language, *words), n) for language, found in counts.items() for words, n in found.items())
-        counts.clear()
-        ends = [bisect_left(phrases, border, key=lambda p: p[0]) for border in borders]
-        for number, (i, j) in enumerate(zip([0, *ends], [*ends, len(phrases)])):
-            if i < j:
-                yield pa.RecordBatch.from_pydict({"range": pa.array([number], pa.int64()), "length": pa.array([length], pa.int32()),
-                                                  "automaton": pa.array([pickle.dumps(build_automaton(phrases[i:j]))], pa.binary()), "totals": pa.array([None], TOTALS)})
-
-    for language, text in _texts_by_language(batches):
-        words = words_of(text)
-        if len(words) < length:
-            continue
-        phrases = zip(*(words[i:] for i in range(length)))
-        if frequent is not None:
-            phrases = compress(phrases, _worth_counting(language, words, length, frequent, hashes).tobytes())
-        counts[language].update(phrases)
-        counts[language].pop((BREAK,), None)
-        if sum(map(len, counts.values())) > PHRASES_HELD:
+        names, hashes = list(numbers), numbers.hashes()
+        for language, parts in held.items():
+            words = np.concatenate(parts)
+            starts = np.flatnonzero(_worth_counting(language, hashes[words], length, frequent))
+            found, counts, changes = _sorted_phrases(language, words, starts, length, names)
+            phrase = lambda i: (language, *(names[w] for w in found[i]))
+
+            def ends(i: int, j: int) -> Iterator[tuple[tuple, dict]]:
+                cuts = changes[np.searchsorted(changes, i, "right"):np.searchsorted(changes, j)].tolist()
+                for a, b in zip([i, *cuts], [*cuts, j]):
+                    yield phrase(a)[:-1], dict(zip(map(names.__getitem__, found[a:b, -1].tolist()), counts[a:b].tolist()))
+
+            borders_at = [bisect_left(range(len(found)), border, key=phrase) for border in borders]
+            for number, (i, j) in enumerate(zip([0, *borders_at], [*borders_at, len(found)])):
+                if i < j:
+                    yield pa.RecordBatch.from_pydict({"range": pa.array([number], pa.int64()), "length": pa.array([length], pa.int32()),
+                                                      "automaton": pa.array([pickle.dumps(build_automaton(ends(i, j)))], pa.binary()), "totals": pa.array([None], TOTALS)})
+        numbers.__init__()
+        held.clear()
+
+    tokens = 0
+    for language, words in _texts_by_language(batches):
+        held[language].append(numbers.of(words))
+        tokens += len(words)
+        if tokens > SHARD_WORDS:
             yield from flushed()
+            tokens = 0
     yield from flushed()
 
 
@@ -185,12 +216,13 @@ def _add_up(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
     counts of all its phrases together per language. Rows come by range."""
     def summed(number: int, length: int, total: dict) -> pa.RecordBatch:
         kept, totals = [], Counter()
-        for phrase, n in phrases_of(total):
-            totals[phrase[0]] += n
-            if n >= least:
-                kept.append((phrase, n))
+        for prefix, counts in ends_of(total):
+            totals[prefix[0]] += sum(counts.values())
+            if counts := {word: n for word, n in sorted(counts.items()) if n >= least}:
+                kept.append((prefix, counts))
+        kept.sort(key=lambda end: end[0])
         return pa.RecordBatch.from_pydict({"range": pa.array([number], pa.int64()), "length": pa.array([length], pa.int32()),
-                                           "automaton": pa.array([pickle.dumps(build_automaton(sorted(kept)))], pa.binary()),
+                                           "automaton": pa.array([pickle.dumps(build_automaton(kept))], pa.binary()),
                                            "totals": pa.array([list(totals.items())], TOTALS)})
 
     at, total = None, {}
@@ -206,13 +238,35 @@ def _add_up(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
         yield summed(*at, total)
 
 
+def _rest_of_texts(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Only the stretches of text in which phrases of ``length`` words can be
+    frequent; longer ones cannot be elsewhere."""
+    for language, words in _texts_by_language(batches):
+        numbers = _Numbers()
+        number = numbers.of(words)
+        mask = _worth_counting(language, numbers.hashes()[number], length, frequent)
+        kept = np.zeros(len(words) + 1, bool)
+        for i in range(length):
+            kept[i:i + len(mask)] |= mask
+        after = np.flatnonzero(kept[:-1] & ~kept[1:]) + 1
+        number = np.append(number, 0)
+        number[after] = 0
+        kept[after] = True
+        names = list(numbers)
+        rest = b" ".join(b"\n" if n == 0 else names[n] for n in number[kept].tolist())
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([language], pa.string()), "text": pa.array([rest.decode()], pa.string())})
+
+
 def _filter_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
     for batch in batches:
         for automaton in batch.column("automaton"):
-            places = [int(_bits_of(phrase[0], np.array([hashes[w] for w in phrase[1:]], np.uint64), len(phrase) - 1)[0])
-                      for phrase, _ in phrases_of(pickle.loads(automaton.as_py()))]
-            yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64())})
+            numbers, phrases = _Numbers(), defaultdict(list)
+            for (language, *words), counts in ends_of(pickle.loads(automaton.as_py())):
+                phrases[language] += (numbers.of([*words, end]) for end in counts)
+            hashes = numbers.hashes()
+            for language, found in phrases.items():
+                places = _places(language, list(hashes[np.array(found)].T))
+                yield pa.RecordBatch.from_pydict({"place": places.astype(np.int64)})
 
 
 def _frequent_bits(automata: DataFrame) -> np.ndarray:
@@ -231,8 +285,7 @@ def _borders(texts: DataFrame, ranges: int) -> list[tuple]:
     """Word pairs that divide all phrases into ranges of similar size, from a
     few texts; they decide where a phrase is counted, not how often."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, text in _texts_by_language(batches):
-            words = words_of(text)
+        for language, words in _texts_by_language(batches):
             at = np.unique(np.linspace(0, max(len(words) - 2, 0), SAMPLED_PAIRS).astype(int))
             found = [(words[i], words[i + 1]) for i in at if i + 1 < len(words)]
             yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found), pa.string()), "first": pa.array([a for a, _ in found], pa.binary()),
@@ -249,6 +302,9 @@ def count_phrases(texts: DataFrame, borders: list[tuple], longest: int = LONGEST
     number of all words per language in the ``totals`` of length 1."""
     found, frequent = None, None
     for length in range(1, longest + 1):
+        if length == 3:  # by now little of the text is left
+            pairs = texts.sparkSession.sparkContext.broadcast(frequent)
+            texts = stage(texts.mapInArrow(lambda b: _rest_of_texts(b, 3, pairs.value), "lang string, text string"), "phrase-texts")
         table = None if frequent is None else texts.sparkSession.sparkContext.broadcast(frequent)
         shards = texts.mapInArrow(lambda b: _count(b, length, table and table.value, borders), AUTOMATA)
         summed = stage(shards.repartition("range").sortWithinPartitions("range").mapInArrow(lambda b: _add_up(b, least), AUTOMATA), "phrases")
@@ -270,7 +326,7 @@ def _parts(batches: Iterator[pa.RecordBatch], borders: list[tuple]) -> Iterator[
     for batch in batches:
         for automaton in batch.column("automaton"):
             rows = []
-            for (language, *words), a in phrases_of(pickle.loads(automaton.as_py())):
+            for (language, *words), a in (((*prefix, end), a) for prefix, ends in ends_of(pickle.loads(automaton.as_py())) for end, a in ends.items()):
                 phrase = b" ".join(words).decode()
                 for cut in range(1, len(words)):
                     for side, part in (("first", words[:cut]), ("rest", words[cut:])):
@@ -310,7 +366,7 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = LONGEST, least
     percent lie within one longer phrase. Null and empty texts have no words, a
     null language is 'und', and repeated rows count again."""
     texts = docs.select(F.coalesce(language_column, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
-    borders = _borders(texts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    borders = _borders(texts, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     automata = count_phrases(texts, borders, longest, least)
     totals = automata.where("length = 1").select(F.explode("totals").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
 

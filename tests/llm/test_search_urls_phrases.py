@@ -80,7 +80,7 @@ def best_phrases(rows, top, least, contained):
 
 
 def test_collocations_equal_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "PHRASES_HELD", 300)  # several automata per task and range
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 900)  # several automata per task and range
     monkeypatch.setattr(phrases, "BLOCK_LENGTH", 2000)
     rng = random.Random(2)
     texts = made_up_texts(3, 500) + ["new york city hall", "New York City. Hall"] * 12 + ["one\x01two three"] * 9
@@ -93,13 +93,14 @@ def test_collocations_equal_plain_counting(spark, monkeypatch):
 
 
 def test_automata_share_equal_ends_and_add_up():
-    counted = [(("en", a, b), n) for a in "abc" for b, n in (("x", 2), ("y", 3))]
-    automaton = phrases.build_automaton(counted)
-    assert automaton["en"]["a"] is automaton["en"]["c"] and list(phrases.phrases_of(automaton)) == counted
+    counted = [(("en", a), {"x": 2, "y": 3}) for a in "abc"] + [(("en", "d"), {"x": 2})]
+    automaton = phrases.build_automaton(iter(counted))
+    assert automaton["en"]["a"] is automaton["en"]["c"] and list(phrases.ends_of(automaton)) == counted
     total = {}
     for _ in range(2):
         phrases.add_automaton(total, automaton)
-    assert list(phrases.phrases_of(total)) == [(p, 2 * n) for p, n in counted] and phrases.count_of(automaton, ("en", "b", "y")) == 3
+    assert list(phrases.ends_of(total)) == [(p, {w: 2 * n for w, n in c.items()}) for p, c in counted]
+    assert phrases.count_of(automaton, ("en", "b", "y")) == 3 and phrases.build_automaton([]) == {}
 
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
