@@ -38,10 +38,11 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Encoded words remembered per Python worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+# Encoded words and pairs of tokens remembered per Python worker. Beyond that a
+# new memory begins, which takes over from the last one what is met again.
+REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 64
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 200_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -62,22 +63,35 @@ class _UnevenSpaces(Exception):
     """A text whose spaces do not stand alone between words."""
 
 
-class _Words(dict):
+class _Memory(dict):
+    """Results by key, of which the last ``limit`` to twice as many are kept."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit, self.last = limit, {}
+
+    def keep(self, key: object, value: object) -> object:
+        if len(self) >= self.limit:
+            self.last = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class _Words(_Memory):
     """Token ids of words that follow a single space, as bytes."""
 
     def __init__(self, codec: "BytePairCodec"):
-        super().__init__()
+        super().__init__(REMEMBERED_WORDS)
         self.codec = codec
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _UnevenSpaces
-        ids = self._encode(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        ids = self.last.get(word)
+        if ids is None:
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise _UnevenSpaces
+            ids = self._encode(word)
+        return self.keep(word, ids) if len(word) <= LONGEST_REMEMBERED else ids
 
     def _encode(self, word: str) -> bytes:
         if word.isalpha():
@@ -87,18 +101,16 @@ class _Words(dict):
         return self.codec.encode_pieces(" " + word)
 
 
-class _Pairs(dict):
+class _Pairs(_Memory):
     """Which pairs of tokens can stand next to each other, found when needed."""
 
     def __init__(self, fits: Callable[[int, int], bool]):
-        super().__init__()
+        super().__init__(REMEMBERED_PAIRS)
         self.fits = fits
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= REMEMBERED_PAIRS:
-            self.clear()
-        self[pair] = fits = self.fits(*pair)
-        return fits
+        fits = self.last.get(pair)
+        return self.keep(pair, self.fits(*pair) if fits is None else fits)
 
 
 class BytePairCodec:
@@ -267,6 +279,17 @@ def decode_column(ids: Column | str, vocabulary: Broadcast) -> Column:
     return decode(ids)
 
 
+def round_trip_column(text: Column | str, vocabulary: Broadcast) -> Column:
+    """Token ids of a text column and the text decoded from them, as a struct
+    of ``token_ids`` and ``decoded``: each text is encoded once."""
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary.value)
+        ids = [codec.encode(t) for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["token_ids", "decoded"])
+    return round_trip(text)
+
+
 def count_column(text: Column | str, vocabulary: Broadcast) -> Column:
     """Number of tokens of a text column."""
     @F.arrow_udf("long")

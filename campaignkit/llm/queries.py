@@ -114,10 +114,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """documents: every text encoded and decoded again, as digests."""
-    vocabulary = byte_pair.load_vocabulary(spark)
-    encoded = byte_pair.encode_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(byte_pair.decode_column("token_ids", vocabulary), 256).alias("decoded_sha256"))
+    trip = byte_pair.round_trip_column("text", byte_pair.load_vocabulary(spark))
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
