@@ -62,6 +62,10 @@ def text_features(text: str | None) -> np.ndarray:
     return np.array([*shares, repeats, capitals, *rare, *lengths, float(n == 0)])
 
 
+def _features_of(texts: pa.Array) -> np.ndarray:
+    return np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, N_FEATURES)
+
+
 def features_column(text: Column | str) -> Column:
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -84,44 +88,53 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 600,
-                            rate: float = 0.03, decay: float = 1e-3) -> QualityModel:
-    """Minimises the non-negative unbiased risk with the logistic loss. Without
-    ``prior``, a first fit at an even prior ranks the texts for its estimate."""
-    if not len(positive) or not len(unlabelled):  # nothing to tell good from bad by: keep every text
-        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 40.0, 1.0)
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.03,
+                            decay: float = 1e-3) -> QualityModel:
+    """Minimises the non-negative unbiased risk with the logistic loss, when
+    the share ``prior`` of the unlabelled texts is good."""
     every = np.concatenate([positive, unlabelled])
     mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-6
     p, u = (np.clip((x - mean) / scale, -6, 6) for x in (positive, unlabelled))
-
-    def fit(share: float) -> tuple[np.ndarray, float]:
-        w, first, second = (np.zeros(p.shape[1] + 1) for _ in range(3))
-        for step in range(1, steps + 1):
-            good_p, good_u = (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -40, 40))) for x in (p, u))
-            bad_risk = -np.log1p(-good_u + 1e-12).mean() + share * np.log1p(-good_p + 1e-12).mean()
-            mean_of = lambda x, g: np.append(g @ x, g.sum()) / len(x)
-            bad = mean_of(u, good_u) - share * mean_of(p, good_p)
-            gradient = share * mean_of(p, good_p - 1) + bad if bad_risk >= 0 else -bad
-            gradient[:-1] += decay * w[:-1]
-            first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
-            w = w - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-        return w[:-1], w[-1]
-
-    if prior is None:
-        w, bias = fit(0.5)
-        ranked_p, ranked_u = np.sort(p @ w + bias), u @ w + bias
-        borders = np.quantile(ranked_p, np.linspace(0.02, 0.5, 25))
-        prior = min(float((ranked_u >= b).mean() / (ranked_p >= b).mean()) for b in borders)
-        prior = min(max(prior, 0.05), 0.99)
-    w, bias = fit(prior)
-    return QualityModel(mean, scale, w, float(bias), prior)
+    w, first, second = (np.zeros(p.shape[1] + 1) for _ in range(3))
+    for step in range(1, steps + 1):
+        good_p, good_u = (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -40, 40))) for x in (p, u))
+        bad_risk = -np.log1p(-good_u + 1e-12).mean() + prior * np.log1p(-good_p + 1e-12).mean()
+        mean_of = lambda x, g: np.append(g @ x, g.sum()) / len(x)
+        bad = mean_of(u, good_u) - prior * mean_of(p, good_p)
+        gradient = prior * mean_of(p, good_p - 1) + bad if bad_risk >= 0 else -bad
+        gradient[:-1] += decay * w[:-1]
+        first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
+        w = w - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+    return QualityModel(mean, scale, w[:-1], float(w[-1]), prior)
+
+
+def estimate_prior(texts: DataFrame, ranking: QualityModel, positive: np.ndarray) -> float:
+    """Share of good texts in the one column of ``texts``, all of which are
+    counted: the least ratio between the shares of all and of trusted texts that
+    ``ranking`` puts above one of several borders."""
+    trusted = np.sort(ranking.scores(positive))
+    borders = np.unique(np.quantile(trusted, np.linspace(0.02, 0.5, 25)))
+
+    @F.arrow_udf("int")
+    def passed(column: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, ranking.scores(_features_of(column)), "right").astype(np.int32))
+
+    counts = np.zeros(len(borders) + 1)
+    for row in texts.select(passed(texts.columns[0]).alias("passed")).groupBy("passed").count().collect():
+        counts[row.passed] = row["count"]
+    above = counts[::-1].cumsum()[::-1][1:] / counts.sum()
+    ratio = min(a / (trusted >= b).mean() for a, b in zip(above, borders))
+    return float(np.clip(ratio, 1 / (counts.sum() + 1), 0.99))
 
 
 def train_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0,
                   id_column: str = "doc_id", text_column: str = "text") -> QualityModel:
     """Model from ``docs``: those whose id is in ``trusted_ids`` are known to be
-    good, the rest of them is unlabelled. Of either side a random sample of
-    ``sample_rows`` ids is used; only its features reach the driver."""
+    good, the rest of them is unlabelled. Weights are fitted on a random sample
+    of ``sample_rows`` ids of either side, of which only the features reach the
+    driver; the share of good texts comes from all of ``docs``. A first fit at an
+    even share ranks the texts for its estimate. Without good texts to learn
+    from, every text is good."""
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     trusted = trusted_ids.select(F.col(id_column).alias("id")).distinct()
 
@@ -131,7 +144,11 @@ def train_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SA
         rows = texts.select("id", features_column("text").alias("features")).toPandas().sort_values("id", kind="stable")
         return np.array(rows["features"].tolist()).reshape(-1, N_FEATURES)
 
-    return fit_positive_unlabelled(sample(ids.join(trusted, "id", "left_semi")), sample(ids))
+    positive, unlabelled = sample(ids.join(trusted, "id", "left_semi")), sample(ids)
+    if not len(positive):
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), 40.0, 1.0)
+    ranking = fit_positive_unlabelled(positive, unlabelled, 0.5)
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(docs.select(text_column), ranking, positive))
 
 
 def quality_column(text: Column | str, model: QualityModel) -> Column:
@@ -139,6 +156,5 @@ def quality_column(text: Column | str, model: QualityModel) -> Column:
     texts are scored like any other."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        features = np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, N_FEATURES)
-        return pa.array(model.scores(features), pa.float64())
+        return pa.array(model.scores(_features_of(texts)), pa.float64())
     return score(text)

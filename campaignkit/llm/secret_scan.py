@@ -38,6 +38,7 @@ PATTERNS = {
     "access": re.compile(rb"AKIA[A-Z0-9]+"),
     "token": re.compile(rb"(?:gh[pousr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])"),
 }
+UNLIKE_A_WORD = re.compile(rb"[0-9=+/]|[a-z][A-Z]")
 HEX_DIGIT = bytes(int(chr(b) in "0123456789abcdef") for b in range(256))
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
@@ -101,18 +102,30 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
+def _masked_from(text: str, kind: str, start: int, end: int) -> int:
+    """Where to begin masking a secret; its end if it is not to be masked. Of an
+    assignment only the value goes, and after a colon only one that isn't a plain
+    word: "the secret: everything" is no secret."""
+    if kind != "assign":
+        return start
+    match = PATTERNS[kind].match(text[start:end].encode())
+    between, value = match[0][len(match[1]):match.start(2)], match[2]
+    written_as_code = b"=" in between or between[-1:] in (b"'", b'"')
+    return start + match.start(2) if written_as_code or UNLIKE_A_WORD.search(value) else end
+
+
 def mask_secrets(text: str | None) -> str | None:
-    """The text with each secret, or group of overlapping ones, replaced by
-    ``MASK``."""
-    spans = find_secrets(text)
-    if not spans:
-        return text
+    """The text with the value of each secret, or group of overlapping ones,
+    replaced by ``MASK``."""
+    spans = sorted((_masked_from(text, *span), span[2]) for span in find_secrets(text))
     out, at = [], 0
-    for _, start, end in spans:
+    for start, end in spans:
+        if start == end:
+            continue
         if start >= at:
             out += [text[at:start], MASK]
         at = max(at, end)
-    return "".join(out) + text[at:]
+    return "".join(out) + text[at:] if out else text
 
 
 def secrets_column(text: Column | str) -> Column:

@@ -70,6 +70,17 @@ def test_quality_is_learned_without_bad_examples(spark):
     assert docs.where(quality.quality_column("text", nothing_known) < 0.5).isEmpty()
 
 
+def test_a_small_share_of_good_texts_is_estimated(spark):
+    rng = random.Random(5)
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    good = lambda: " ".join(rng.choices(words, k=rng.randint(20, 90))) + "."
+    bad = lambda: " ".join([rng.choice("abc") * 4 + "!!"] * rng.randint(20, 90)).upper()
+    texts = [good() for _ in range(100)] + [bad() for _ in range(9900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("features", F.lit("clash"))
+    model = quality.train_quality(docs, docs.where("doc_id < 60"), sample_rows=3000)
+    assert 0.005 < model.prior < 0.015
+
+
 def test_shortages_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 1000), ("c", None, 0)],
                                    "domain string, lang string, tokens long")
