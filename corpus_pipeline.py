@@ -1,7 +1,10 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes (spark, docs, sf_dir), works on what the stage before it kept
-and returns a DataFrame; all but the last return the columns of documents.
+and returns a DataFrame; all but the last return the columns of documents. No
+stage needs ids to be there or to differ. Null and empty texts pass through the
+stages like any other text, as near duplicates of each other; an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -14,6 +17,9 @@ from campaignkit.llm.staging import stage
 from campaignkit.session import read_table
 
 
+ROW = "row_in_pipeline"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = queries.train_on_labels(docs, read_table(spark, sf_dir, "labels"))
@@ -21,11 +27,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near
-    duplicates, and documents without an id."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, also of repeated rows
+    and of rows without an id. Rows are told apart by a number of their own."""
+    rows = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    others = near_duplicates.group_near_duplicates(rows, id_column=ROW).where(F.col(ROW) != F.col("component_id"))
+    return rows.join(others.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +41,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents so that domains and languages meet their weights; a
-    document taken for two epochs is there twice."""
-    mixed = source_mixing.mix_sources(queries.with_domain(docs), queries.SOURCE_LEVELS, queries.SOURCE_WEIGHTS, max_epochs=queries.MAX_EPOCHS)
+    """Takes documents so that domains and languages meet their weights,
+    measured in bytes, as not every script has spaces between words; a document
+    taken for two epochs is there twice."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    mixed = source_mixing.mix_sources(queries.with_domain(docs), queries.SOURCE_LEVELS, queries.SOURCE_WEIGHTS, max_epochs=queries.MAX_EPOCHS, tokens=size)
     return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select(docs.columns)
 
 
