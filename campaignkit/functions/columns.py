@@ -51,12 +51,24 @@ def strip_id(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[0-9]+\z"), F.regexp_replace(s, r"^0+(?=[0-9])", "")).otherwise(s)
 
 
+def counter_value(c: Column | str) -> Column:
+    """The number a report counter stands for, thousands commas removed; NULL
+    for anything but a base-10 integer."""
+    digits = F.regexp_replace(_col(c), ",", "")
+    return F.when(digits.rlike(r"^\s*[+-]?[0-9]+\s*\z"), digits.try_cast("bigint"))
+
+
+def executed_date_value(c: Column | str) -> Column:
+    """The date of a ``yyyyMMdd`` text; NULL for any other text."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.call_function("try_to_date", c, F.lit("yyyyMMdd")))
+
+
 def parse_counter(c: Column | str, name: str | None = None) -> Column:
     """Report counter as a bigint: thousands commas removed, NULL read as 0.
     Anything else that is not a base-10 integer fails the job."""
     c = _col(c)
-    digits = F.regexp_replace(c, ",", "")
-    value = F.when(digits.rlike(r"^\s*[+-]?[0-9]+\s*\z"), digits.try_cast("bigint"))
+    value = counter_value(c)
     label = name or "counter"
     return (
         F.when(c.isNull(), F.lit(0).cast("bigint"))
@@ -74,7 +86,7 @@ def parse_executed_date(c: Column | str) -> Column:
     """Parse a ``yyyyMMdd`` text into a date; NULL stays NULL and any other
     text fails the job."""
     c = _col(c)
-    parsed = F.when(c.rlike(r"^[0-9]{8}\z"), F.call_function("try_to_date", c, F.lit("yyyyMMdd")))
+    parsed = executed_date_value(c)
     return F.when(c.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("malformed executed date: '"), c, F.lit("'")))
     )

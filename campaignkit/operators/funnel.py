@@ -129,14 +129,15 @@ def count_unique_customers(campaigns: DataFrame, interactions: DataFrame, as_of:
     )
 
 
-def derive_funnel(counts: DataFrame) -> DataFrame:
+def derive_funnel(counts: DataFrame, *kept: str) -> DataFrame:
     """Funnel outputs from the stage counts: failures are bounces for e-mail
     and targeted minus delivered otherwise; push campaigns say whether their
-    targeted count is outbound only or outbound plus delivered."""
+    targeted count is outbound only or outbound plus delivered. The columns
+    ``kept`` follow the channel."""
     failed = C.derive_delivery_failed("Channel", "bounced", "Targeted_Sent", "Delivery_Success")
     basis = C.label_push_basis("Channel", "Targeted_Sent", "push_outbound")
     return counts.select(
-        schema.KEY, "Channel", "Targeted_Sent", "Delivery_Success", "Opened_Displayed", "Clicked",
+        schema.KEY, "Channel", *kept, "Targeted_Sent", "Delivery_Success", "Opened_Displayed", "Clicked",
         "Clicked_Non_Unique", failed.alias("Delivery_Failed"),
         basis.alias("push_targeted_sent_event"),
     )

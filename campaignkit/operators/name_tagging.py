@@ -8,9 +8,10 @@ the one lowest in the sheet wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignkit import schema
 from campaignkit.functions import columns as C
 from campaignkit.operators.sizing import DEFAULT_BROADCAST_ROWS, at_most
 
@@ -50,3 +51,35 @@ def unmatched_name_slices(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
     sliced = with_name_slice(campaigns)
     missing = sliced.join(resolved, sliced["name_slice"] == resolved["pattern"], "left_anti")
     return missing.groupBy("name_slice").agg(F.count(F.lit(1)).alias("campaigns"))
+
+
+def _shortened(text: Column | str) -> Column:
+    """A text and all texts that leave out one of its characters. Two texts
+    that differ by one inserted, deleted or replaced character share one."""
+    c = F.col(text) if isinstance(text, str) else text
+    without = F.transform(F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))), lambda i: F.concat(F.substring(c, F.lit(1), i - 1), F.call_function("substring", c, i + 1)))
+    return F.array_distinct(F.concat(F.array(c), without))
+
+
+def near_patterns(slices: DataFrame, rules: DataFrame) -> DataFrame:
+    """How many patterns of each model are one character away from each
+    ``name_slice``. Columns: name_slice, Model, near_patterns."""
+    patterns = resolve_name_rules(rules).select("pattern", "Model", F.explode(_shortened("pattern")).alias("_short"))
+    met = slices.select("name_slice", F.explode(_shortened("name_slice")).alias("_short")).join(patterns, "_short").select("name_slice", "pattern", "Model").distinct()
+    return met.where(F.levenshtein("name_slice", "pattern") == 1).groupBy("name_slice", "Model").agg(F.count(F.lit(1)).alias("near_patterns"))
+
+
+def suggest_name_rules(campaigns: DataFrame, rules: DataFrame, text_models: DataFrame) -> DataFrame:
+    """Models for the name slices that no rule matches, from two signs: the main
+    model in the texts of their campaigns (``text_models``: creative_path,
+    Main_Model) and patterns spelt almost like the slice. Columns: name_slice,
+    Model, campaigns, text_campaigns, near_patterns, choice (1 is the best)."""
+    unmatched = unmatched_name_slices(campaigns, rules)
+    paths = with_name_slice(campaigns).select("name_slice", C.creative_path("Market_Area", schema.KEY).alias("creative_path"))
+    by_text = (paths.join(text_models.select("creative_path", F.col("Main_Model").alias("Model")), "creative_path")
+               .groupBy("name_slice", "Model").agg(F.count(F.lit(1)).alias("text_campaigns")))
+    signs = (by_text.unionByName(near_patterns(unmatched, rules), allowMissingColumns=True).groupBy("name_slice", "Model")
+             .agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("text_campaigns", "near_patterns"))))
+    best = Window.partitionBy("name_slice").orderBy(F.desc("text_campaigns"), F.desc("near_patterns"), "Model")
+    return unmatched.join(signs, "name_slice").select("name_slice", "Model", "campaigns", "text_campaigns", "near_patterns",
+                                                      F.row_number().over(best).cast("bigint").alias("choice"))

@@ -6,27 +6,33 @@ matching rule's literal prefix (the pattern up to its first '['), falling back
 to the start of the rule's first match when that prefix does not occur; the
 models of a text are then ordered by position, ties by sheet order.
 
-Physical plan: the texts are the streamed side and the (size-checked) rule
-sheet is broadcast, so the text x rule regex test runs as a broadcast
-nested-loop join. The texts are rebalanced over the cluster first (the regex
-work dwarfs the cost of moving them), lower-cased once below the join and
+Small sheets become one expression that tries each rule on the text, so every
+pattern is compiled once and no text leaves its row. Large sheets are turned
+into an index: each rule has a few letters that any text it matches must hold,
+and only the rules whose letters occur in a text are tried on it (see
+``match_text_rules``). Either way the texts are rebalanced over the cluster
+first (the matching dwarfs the cost of moving them), lower-cased once and
 dropped right after the positions are computed, so the aggregates that follow
-shuffle only match rows. A rule sheet too large to
-broadcast is matched block by block (see ``match_text_rules``).
+shuffle only match rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaignkit.functions import columns as C
+from campaignkit.sources.tables import staged
 
+# Rules tried one by one on every text; larger sheets are indexed.
+MAX_LITERAL_RULES = 200
 # Rules broadcast to every task at once; larger sheets take several turns.
 MAX_BROADCAST_RULES = 20_000
+# Characters of a rule that a text is looked up by.
+GRAM = 3
 
 
 def prepare_text_rules(rules: DataFrame) -> DataFrame:
@@ -54,23 +60,65 @@ def _lowered_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
     return spread.select(F.col(key), F.lower(F.col(text)).alias("_ltext"))
 
 
+def required_text(lower_pattern: Column) -> Column:
+    """The longest stretch of plain characters that every match of a pattern
+    holds; '' where that isn't certain (alternatives, groups, unusual escapes or
+    characters beyond ASCII)."""
+    gap = "\n"
+    unclear = lower_pattern.rlike(r"[|()]|\\[^\W_dswb]|\\\\|[^\x20-\x7E]")
+    plain = F.regexp_replace(lower_pattern, r"\\.", gap)
+    plain = F.regexp_replace(plain, r"\[\^?[^\]]+\]", gap)
+    plain = F.regexp_replace(plain, r"(?s).(\?|\*|\{[^}]*\})", gap)
+    plain = F.regexp_replace(plain, r"[.+^$]", gap)
+    pieces = F.array_sort(F.split(plain, gap), lambda x, y: F.length(y) - F.length(x))
+    return F.when(unclear | plain.rlike(r"[\[\]{}?*]"), "").otherwise(F.get(pieces, 0))
+
+
+def _text_grams(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1)))
+
+
+def _positioned(matched: DataFrame, key: str) -> DataFrame:
+    return matched.select(F.col(key), "rule_ord", "Model", C.rule_position("_ltext", "_lpattern").alias("pos"))
+
+
+def _match_each(lowered: DataFrame, rules: list[Row], key: str) -> DataFrame:
+    hits = [F.when(F.call_function("regexp_like", F.col("_ltext"), F.lit(r["_regex"])),
+                   F.struct(F.lit(r["rule_ord"]).cast("bigint").alias("rule_ord"), F.lit(r["Model"]).cast("string").alias("Model"),
+                            C.rule_position("_ltext", F.lit(r["_lpattern"])).alias("pos"))) for r in rules]
+    found = F.array_compact(F.array(*hits)).cast("array<struct<rule_ord:bigint,Model:string,pos:bigint>>")
+    return lowered.select(F.col(key), F.explode(found).alias("hit")).select(key, "hit.*")
+
+
+def _match_indexed(lowered: DataFrame, prepared: DataFrame, key: str, max_block: int) -> DataFrame:
+    """Texts meet a rule only through the rarest letters that the rule needs;
+    rules without such letters are tried on every text."""
+    required = staged(prepared.withColumn("_required", required_text(F.col("_lpattern"))), "text-rules")
+    grams = required.select("rule_ord", "_lpattern", F.explode(_text_grams(F.col("_required"))).alias("_gram"))
+    rarest = (grams.join(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_rules")), "_gram")
+              .groupBy("rule_ord", "_lpattern").agg(F.min(F.struct("_rules", "_gram")).getField("_gram").alias("_gram")))
+    indexed = staged(required.join(rarest, ["rule_ord", "_lpattern"], "left"), "text-rules")
+    blocks = -(-indexed.count() // max_block) or 1
+    occurs = F.call_function("regexp_like", F.col("_ltext"), F.col("_regex"))
+    by_gram = lowered.select(key, "_ltext", F.explode(_text_grams(F.col("_ltext"))).alias("_gram"))
+    found = []
+    for block in range(blocks):
+        part = indexed.where(F.pmod(F.xxhash64("rule_ord"), F.lit(blocks)) == block)
+        found.append(_positioned(by_gram.join(F.broadcast(part), "_gram").where(F.col("_ltext").contains(F.col("_required")) & occurs), key))
+        found.append(_positioned(lowered.join(F.broadcast(part.where("_gram is null").drop("_gram")), occurs), key))
+    return reduce(DataFrame.unionByName, found)
+
+
 def match_text_rules(texts: DataFrame, rules: DataFrame, key: str = "creative_path", text: str = "text",
-                     max_block: int = MAX_BROADCAST_RULES) -> DataFrame:
+                     max_literals: int = MAX_LITERAL_RULES, max_block: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Every (text, rule) pair whose regex occurs in the text, ignoring case,
-    with the rule's position. Rules are broadcast in blocks of about
-    ``max_block``. Columns: key, rule_ord, Model, pos."""
+    with the rule's position. Sheets of more than ``max_literals`` rules are
+    indexed and broadcast in blocks of about ``max_block``. Columns: key,
+    rule_ord, Model, pos."""
     lowered = _lowered_texts(texts, key, text)
     prepared = prepare_text_rules(rules)
-    blocks = -(-prepared.count() // max_block) or 1
-    matched = reduce(DataFrame.unionByName, (
-        lowered.join(F.broadcast(prepared.where(F.pmod(F.xxhash64("rule_ord"), F.lit(blocks)) == block)),
-                     F.call_function("regexp_like", F.col("_ltext"), F.col("_regex"))) for block in range(blocks)))
-    return matched.select(
-        F.col(key),
-        F.col("rule_ord"),
-        F.col("Model"),
-        C.rule_position("_ltext", "_lpattern").alias("pos"),
-    )
+    few = prepared.limit(max_literals + 1).collect()
+    return _match_each(lowered, few, key) if len(few) <= max_literals else _match_indexed(lowered, prepared, key, max_block)
 
 
 def first_rule_per_model(matches: DataFrame, key: str = "creative_path") -> DataFrame:

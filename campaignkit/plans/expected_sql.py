@@ -472,6 +472,78 @@ MODEL_AUDIENCE_SQL = (
                 for s in ("Targeted_Sent", "Delivery_Success", "Opened_Displayed", "Clicked"))
     + " FROM campaign_models LEFT JOIN interactions ON campaign_id = HYBRIS_ID GROUP BY Model")
 
+_DELIVERED = (f"SELECT DISTINCT campaign_id, gcdm_customer_id, ia_date FROM interactions "
+              f"WHERE ia_type IN {_in_list(schema.FUNNEL_STAGES['Delivery_Success'])} AND gcdm_customer_id IS NOT NULL")
+
+AUDIENCE_OVERLAP_SQL = (
+    f"WITH reached AS MATERIALIZED (SELECT DISTINCT Model, gcdm_customer_id FROM campaign_models JOIN ({_DELIVERED}) ON campaign_id = HYBRIS_ID), "
+    "sizes AS (SELECT Model, count(*) AS n FROM reached GROUP BY 1) "
+    "SELECT a.Model AS model_a, b.Model AS model_b, any_value(x.n) AS audience_a, any_value(y.n) AS audience_b, count(*) AS shared, "
+    "count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS overlap FROM reached a JOIN reached b ON a.gcdm_customer_id = b.gcdm_customer_id AND a.Model < b.Model "
+    "JOIN sizes x ON x.Model = a.Model JOIN sizes y ON y.Model = b.Model GROUP BY 1, 2")
+
+
+def _steps(stage: str) -> str:
+    return f"SELECT DISTINCT campaign_id AS c, gcdm_customer_id AS u, ia_date AS day FROM interactions WHERE ia_type IN {_in_list(schema.FUNNEL_STAGES[stage])}"
+
+
+CUSTOMER_JOURNEYS_SQL = (
+    f"WITH d AS (SELECT campaign_id AS c, gcdm_customer_id AS u, ia_date AS day FROM ({_DELIVERED})), o AS ({_steps('Opened_Displayed')}), k AS ({_steps('Clicked')}), "
+    "opened AS (SELECT DISTINCT c, u FROM d JOIN o USING (c, u) WHERE o.day - d.day BETWEEN 0 AND 7), "
+    "soon AS (SELECT DISTINCT c, u FROM d JOIN k USING (c, u) WHERE k.day - d.day BETWEEN 0 AND 7), "
+    "whole AS (SELECT c, u, min(k.day - d.day) AS days FROM d JOIN o USING (c, u) JOIN k USING (c, u) "
+    "WHERE o.day >= d.day AND k.day >= o.day AND k.day - d.day <= 7 GROUP BY 1, 2) "
+    "SELECT d.c AS campaign_id, count(*) AS delivered, count(opened.u) AS opened, count(whole.u) AS clicked, "
+    "count(CASE WHEN whole.u IS NULL THEN soon.u END) AS clicked_unopened, avg(days) AS days_to_click FROM (SELECT DISTINCT c, u FROM d) d "
+    "LEFT JOIN opened USING (c, u) LEFT JOIN soon USING (c, u) LEFT JOIN whole USING (c, u) GROUP BY 1")
+
+CONTACT_PRESSURE_SQL = (
+    f"WITH d AS MATERIALIZED ({_DELIVERED}) SELECT a.gcdm_customer_id, a.campaign_id, a.ia_date, count(DISTINCT b.campaign_id) AS recent_campaigns "
+    "FROM d a LEFT JOIN d b ON b.gcdm_customer_id = a.gcdm_customer_id AND b.campaign_id <> a.campaign_id AND a.ia_date - b.ia_date BETWEEN 1 AND 7 GROUP BY 1, 2, 3")
+
+_OWNED = (f"SELECT DISTINCT gcdm_customer_id, Model FROM ({_DELIVERED}) JOIN (SELECT HYBRIS_ID, nr.Model FROM "
+          f"(SELECT HYBRIS_ID, coalesce(Campaign, '') AS Campaign, Product, Marketing_event, Marketing_type FROM campaign_detail) "
+          f"JOIN ({RESOLVE_NAME_RULES_SQL}) nr ON {_NAME_SLICE} = nr.pattern WHERE {_PPC} = 1) ON HYBRIS_ID = campaign_id")
+NEXT_AUDIENCE_SQL = (
+    "SELECT gcdm_customer_id, Model, clicks, last_click, "
+    "row_number() OVER (PARTITION BY Model ORDER BY last_click DESC, clicks DESC, gcdm_customer_id) AS priority "
+    f"FROM ({CUSTOMER_INTERESTS_SQL}) i WHERE NOT EXISTS (SELECT 1 FROM ({_OWNED}) w WHERE w.gcdm_customer_id = i.gcdm_customer_id AND w.Model = i.Model) "
+    "AND NOT EXISTS (SELECT 1 FROM interactions x WHERE x.gcdm_customer_id = i.gcdm_customer_id AND x.ia_type IN ('EMAIL_UNSUBSCRIBE', 'EMAIL_SPAM'))")
+
+
+def _gain(alias: str, types: list[str]) -> str:
+    listed = _in_list(types)
+    return (f"count(DISTINCT CASE WHEN new_type IN {listed} THEN gcdm_customer_id END) - "
+            f"count(DISTINCT CASE WHEN new_id = campaign_id AND ia_type IN {listed} THEN gcdm_customer_id END) AS {alias}")
+
+
+MEND_INTERACTIONS_SQL = (
+    "SELECT new_id AS HYBRIS_ID, count(*) FILTER (WHERE new_id <> campaign_id OR new_type <> ia_type) AS mended_rows, "
+    + ", ".join(_gain(a, schema.FUNNEL_STAGES[s]) for a, s in [("more_targeted", "Targeted_Sent"), ("more_delivered", "Delivery_Success"),
+                                                                 ("more_opened", "Opened_Displayed"), ("more_clicked", "Clicked")])
+    + " FROM (SELECT *, CASE WHEN campaign_id NOT IN (SELECT HYBRIS_ID FROM campaign_detail) AND '0000' || campaign_id IN (SELECT HYBRIS_ID FROM campaign_detail) "
+      "THEN '0000' || campaign_id ELSE campaign_id END AS new_id, "
+      f"CASE WHEN upper(ia_type) IN {_in_list(schema.FUNNEL_TYPES)} THEN upper(ia_type) ELSE ia_type END AS new_type FROM interactions) "
+      "WHERE new_id IN (SELECT HYBRIS_ID FROM campaign_detail) GROUP BY 1 HAVING mended_rows > 0")
+
+# The funnel of every day, from all joined rows up to that day.
+FUNNEL_BY_DAY_SQL = (
+    f"WITH joined AS MATERIALIZED ({JOIN_INTERACTIONS_SQL}), upto AS (SELECT d.HYBRIS_ID, d.Channel, d.day, j.gcdm_customer_id, j.ia_type "
+    "FROM (SELECT DISTINCT HYBRIS_ID, Channel, ia_date AS day FROM joined) d JOIN joined j "
+    "ON j.HYBRIS_ID = d.HYBRIS_ID AND j.Channel IS NOT DISTINCT FROM d.Channel AND j.ia_date <= d.day) "
+    + CAMPAIGN_FUNNEL_SQL.replace(f"({JOIN_INTERACTIONS_SQL})", "upto").replace("HYBRIS_ID, Channel", "HYBRIS_ID, Channel, day AS ia_date", 1)
+    .replace("(SELECT HYBRIS_ID, Channel, ", "(SELECT HYBRIS_ID, Channel, day, ").replace("GROUP BY HYBRIS_ID, Channel", "GROUP BY HYBRIS_ID, Channel, day"))
+
+_HUB_ROW = ", ".join(schema.HUB_TABLE_COLUMNS)
+HUB_HISTORY_SQL = (
+    f"WITH runs AS MATERIALIZED ({CATCH_UP_RUNS_SQL}), "
+    f"states AS (SELECT 0 AS state, {_HUB_ROW} FROM campaign_hub UNION ALL SELECT 1 + (snapshot_date = '{schema.NEXT_SNAPSHOT_DATE}')::INT, {_HUB_ROW} FROM runs), "
+    f"counted AS (SELECT {_HUB_ROW}, [count(*) FILTER (WHERE state = 0), count(*) FILTER (WHERE state = 1), count(*) FILTER (WHERE state = 2)] AS n FROM states GROUP BY ALL), "
+    "stretches AS (SELECT *, unnest([0, 1, 2]) AS s FROM counted) "
+    f"SELECT {_HUB_ROW}, n[s + 1] AS copies, [NULL, '{schema.SNAPSHOT_DATE}', '{schema.NEXT_SNAPSHOT_DATE}'][s + 1] AS valid_from, "
+    f"CASE WHEN s = 0 AND n[2] <> n[1] THEN '{schema.SNAPSHOT_DATE}' WHEN s < 2 AND n[3] <> n[s + 1] THEN '{schema.NEXT_SNAPSHOT_DATE}' END AS valid_to "
+    "FROM stretches WHERE n[s + 1] > 0 AND (s = 0 OR n[s] <> n[s + 1])")
+
 # Job name -> statement of its result.
 EXPECTED_SQL = {
     "sanitize_columns": SANITIZE_COLUMNS_SQL,
@@ -554,4 +626,11 @@ EXPECTED_SQL = {
     "read_review": READ_REVIEW_SQL,
     "funnel_from_stream": FUNNEL_FROM_STREAM_SQL,
     "tag_creatives_stream": TAG_CREATIVES_STREAM_SQL,
+    "audience_overlap": AUDIENCE_OVERLAP_SQL,
+    "customer_journeys": CUSTOMER_JOURNEYS_SQL,
+    "contact_pressure": CONTACT_PRESSURE_SQL,
+    "next_audience": NEXT_AUDIENCE_SQL,
+    "mend_interactions": MEND_INTERACTIONS_SQL,
+    "funnel_by_day": FUNNEL_BY_DAY_SQL,
+    "hub_history": HUB_HISTORY_SQL,
 }

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignkit import schema
-from campaignkit.operators import cleaning, exports, funnel, merge, name_tagging, reconcile
+from campaignkit.operators import cleaning, exports, funnel, mending, merge, name_tagging, reconcile
 from campaignkit.sources import files, sheets, tables
 
 
@@ -43,6 +43,20 @@ def tag_report(raw_report: DataFrame, name_rules: DataFrame, text_rules: DataFra
     return reconcile.tag_campaigns(named, creatives, text_rules, last_run, overlap_days)
 
 
+def intake_report(raw_report: DataFrame, out_dir: str, order: Iterable[str] = cleaning.ORDER_COLUMNS) -> DataFrame:
+    """Looks at every report row before a run (see ``mending.account_for_rows``),
+    so that a malformed value does not stop it. Writes under ``out_dir`` the
+    outcome of each row (``outcomes``), the malformed rows as they came
+    (``quarantine``) and the cleaned campaigns of the used ones (``campaigns``);
+    returns the outcomes."""
+    spark, order = raw_report.sparkSession, tuple(order)
+    tables.write_table(mending.account_for_rows(raw_report, order), f"{out_dir}/outcomes")
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes")
+    tables.write_table(outcomes.where("outcome = 'malformed'").select(raw_report.columns), f"{out_dir}/quarantine")
+    tables.write_table(cleaning.clean_report(outcomes.where("outcome = 'used'").select(raw_report.columns), order), f"{out_dir}/campaigns")
+    return outcomes
+
+
 @dataclass(frozen=True)
 class ExportPaths:
     tagged: str

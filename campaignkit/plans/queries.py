@@ -13,16 +13,19 @@ its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignkit import schema
 from campaignkit.functions import columns as C
-from campaignkit.operators import (audience, cleaning, exports, funnel, merge, name_tagging, published, reconcile, text_tagging)
+from campaignkit.operators import (audience, cleaning, daily_funnel, exports, funnel, journeys, mending, merge, name_tagging, published, reach, reconcile,
+                                   text_tagging)
 from campaignkit.plans import pipeline
 from campaignkit.session import new_run_dir, read_table, table_path
-from campaignkit.sources import sheets, tables
+from campaignkit.sources import history, sheets, tables
 from campaignkit.sources.creatives import with_later_creatives
 
 LINE = ["report_file", "line_no"]
@@ -417,6 +420,17 @@ def catch_up_runs_job(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_snapshot(spark, f"{out}/snapshots", hub_table_schema(spark, d))
 
 
+def hub_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """The hub table before and after the two runs of ``catch_up_runs_job``, as
+    one history that each run adds its state to."""
+    states = catch_up_runs_job(spark, d)
+    past = tables.staged(history.begin_history(read_table(spark, d, "campaign_hub").select(*schema.HUB_TABLE_COLUMNS)), "hub_history")
+    for date in (schema.SNAPSHOT_DATE, schema.NEXT_SNAPSHOT_DATE):
+        state = states.where(F.col("snapshot_date") == date).select(*schema.HUB_TABLE_COLUMNS)
+        past = tables.staged(history.record_state(past, state, date), "hub_history")
+    return past
+
+
 # --- checks of the published tables and audiences -------------------------------------------
 
 def check_published_tables_job(spark: SparkSession, d: str) -> DataFrame:
@@ -435,3 +449,51 @@ def customer_interests_job(spark: SparkSession, d: str) -> DataFrame:
 
 def model_audience_job(spark: SparkSession, d: str) -> DataFrame:
     return audience.model_audience(read_table(spark, d, "campaign_models"), read_table(spark, d, "interactions"))
+
+
+def next_audience_job(spark: SparkSession, d: str) -> DataFrame:
+    return audience.next_audience(*(read_table(spark, d, t) for t in ("interactions", "campaign_models", "campaign_detail", "name_rules")))
+
+
+def audience_overlap_job(spark: SparkSession, d: str) -> DataFrame:
+    return reach.audience_overlap(read_table(spark, d, "campaign_models"), read_table(spark, d, "interactions"))
+
+
+def models_promoted_together_job(spark: SparkSession, d: str) -> DataFrame:
+    return reach.models_promoted_together(read_table(spark, d, "campaign_models"))
+
+
+def reach_plan_job(spark: SparkSession, d: str) -> DataFrame:
+    return reach.reach_plan(read_table(spark, d, "interactions"))
+
+
+def customer_journeys_job(spark: SparkSession, d: str) -> DataFrame:
+    return journeys.customer_journeys(read_table(spark, d, "interactions"))
+
+
+def contact_pressure_job(spark: SparkSession, d: str) -> DataFrame:
+    return journeys.contact_pressure(read_table(spark, d, "interactions"))
+
+
+# --- log rows -------------------------------------------------------------------------------
+
+def mend_interactions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Writes the mended log to a new folder; returns what each campaign gains."""
+    log, campaigns = read_table(spark, d, "interactions"), read_table(spark, d, "campaign_detail")
+    tables.write_table(mending.mend_interactions(log, campaigns), f"{new_run_dir(spark, 'mend_interactions')}/interactions", inputs=[table_path(d, "interactions")])
+    return mending.mending_gains(log, campaigns)
+
+
+LOG_DAYS_AT_ONCE = 100
+
+
+def funnel_by_day_job(spark: SparkSession, d: str) -> DataFrame:
+    """The log added to a new store some days at a time, then the funnel of
+    every day from that store."""
+    log, store = read_table(spark, d, "interactions"), f"{new_run_dir(spark, 'funnel_by_day')}/facts"
+    first, last = log.agg(F.min("ia_date"), F.max("ia_date")).first()
+    while first is not None and first <= last:
+        until = first + dt.timedelta(days=LOG_DAYS_AT_ONCE)
+        daily_funnel.add_log_days(log.where((F.col("ia_date") >= F.lit(first)) & (F.col("ia_date") < F.lit(until))), store)
+        first = until
+    return daily_funnel.funnel_by_day(spark, store, read_table(spark, d, "campaign_detail"), schema.FUNNEL_AS_OF)

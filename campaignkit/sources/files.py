@@ -24,14 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """A new UTF-8 file at ``path``."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, False)
-    out.write(text.encode("utf-8"))
-    out.close()
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was written at ``path`` to its end."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

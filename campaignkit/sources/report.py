@@ -1,11 +1,12 @@
 """Reading the campaign summary report.
 
-The report is exported as CSV files whose header follows a short preamble of
-arbitrary lines. Fields may be quoted and contain commas, doubled quotes and
-newlines, so a file cannot be split: each is parsed whole in one task, and the
-read scales with the number of files.
+The report is exported as CSV files whose header follows a preamble of a fixed
+number of arbitrary lines. Fields may be quoted and contain commas, doubled
+quotes and newlines, so a file cannot be split: each is parsed whole in one
+task, and the read scales with the number of files. A file must fit into one
+row, which holds at most 2 GB.
 
-Every file is read by its own header. Only the different headers reach the
+Every file is read by its own header. Only the different header lines reach the
 driver, to name the columns of the result.
 """
 
@@ -27,6 +28,7 @@ from campaignkit.sources import files
 # a quoted empty field reads back as ''.
 NULL_SENTINEL = "\ue000"
 BATCH_RECORDS = 10_000
+PREAMBLE_LINES = 5
 
 
 def csv_options(multi_line: bool = True) -> dict[str, str]:
@@ -57,27 +59,17 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def split_report(content: str, required: Sequence[str]) -> tuple[list[str], str] | None:
-    """The header of a report file and the text after it: its first line that
-    holds every required name. Lines before it are never parsed together, so
-    a quote there means nothing. None if no line is the header."""
-    start = 0
-    while start < len(content):
-        end = content.find("\n", start) + 1 or len(content)
-        line = content[start:end].rstrip("\r\n")
-        if all(name in line for name in required):
-            cells = next(csv.reader([line]))
-            if set(required) <= set(cells):
-                return cells, content[end:]
-        start = end
-    return None
-
-
-def _records(file: str, content: str, required: Sequence[str]) -> Iterator[tuple[int, dict[str, str | None]]]:
-    found = split_report(content, required)
-    if found is None:
+def split_report(content: str, preamble_lines: int = PREAMBLE_LINES) -> tuple[list[str], str]:
+    """The header of a report file, which is the line after the preamble
+    whatever that says, and the text after it."""
+    *_, header, body = [*content.split("\n", preamble_lines + 1), "", ""][:preamble_lines + 2]
+    return next(csv.reader([header.rstrip("\r")]), []), body
+
+
+def _records(file: str, content: str, required: Sequence[str], preamble_lines: int) -> Iterator[tuple[int, dict[str, str | None]]]:
+    header, body = split_report(content, preamble_lines)
+    if not set(required) <= set(header):
         raise ValueError(f"report file without the expected header: {file}")
-    header, body = found
     names = column_names(header)
     csv.field_size_limit(2 ** 31 - 1)
     position = 0
@@ -90,15 +82,16 @@ def _records(file: str, content: str, required: Sequence[str]) -> Iterator[tuple
 
 
 def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(schema.REPORT_HEADERS),
-                glob: str = "*.csv") -> DataFrame:
+                glob: str = "*.csv", preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """Report rows of every CSV file under ``root``, all values as strings.
 
     Columns: report_file (path relative to ``root``), row_ord (1-based position
     among the file's data records), the required columns in their order, then
     all others by name (see ``column_names``); a column that a file lacks is
     NULL there. An empty unquoted field is NULL and a quoted empty field is ''.
-    A file without a header that holds every required name, or with a record
-    wider than its header, fails the job."""
+    The header is the line after ``preamble_lines`` lines; a file whose header
+    lacks a required name, or with a record wider than its header, fails the
+    job."""
     required = list(required)
     root_uri = files.qualified(spark, root).rstrip("/") + "/"
     whole = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root, wholetext=True)
@@ -108,12 +101,9 @@ def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(
         inside = unquote(path.split(":", 1)[-1]).lstrip("/")
         return inside.removeprefix(unquote(root_uri.split(":", 1)[-1]).lstrip("/"))
 
-    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [split_report(row["content"], required) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pydict({"names": pa.array([column_names(f[0]) for f in found if f], pa.list_(pa.string()))})
-
-    layouts = [row["names"] for row in whole.mapInArrow(headers, "names array<string>").distinct().collect()]
+    line = F.regexp_extract("content", rf"^(?:[^\n]*\n){{{preamble_lines}}}([^\n]*)", 1)
+    headers = [split_report(row.line, 0)[0] for row in whole.select(line.alias("line")).distinct().collect()]
+    layouts = [column_names(header) for header in headers if set(required) <= set(header)]
     if not layouts:
         raise ValueError(f"no report file matching {glob} under {root} has a header with columns {required}")
     known = [schema.raw_name(name) for name in required]
@@ -124,7 +114,7 @@ def read_report(spark: SparkSession, root: str, required: Sequence[str] = tuple(
         for batch in batches:
             for row in batch.to_pylist():
                 held, file = [], relative(row["file"])
-                for position, values in _records(file, row["content"], required):
+                for position, values in _records(file, row["content"], required, preamble_lines):
                     held.append({"report_file": file, "row_ord": position} | values)
                     if len(held) == BATCH_RECORDS:
                         yield pa.RecordBatch.from_pylist(held, columns)

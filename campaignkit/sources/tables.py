@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campaignkit.session import new_run_dir
 from campaignkit.sources import files
 
 
@@ -28,6 +29,14 @@ def write_table(df: DataFrame, location: str, inputs: Iterable[str] = (), order_
     return location
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared scratch space and read back:
+    later steps start from files, whatever executors are lost."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage_batch(df: DataFrame, location: str) -> str:
     """Append an export batch to a staging folder, never replacing what is
     already staged."""

@@ -14,13 +14,13 @@ JOBS = sorted(n[: -len("_job")] for n in dir(queries) if n.endswith("_job"))
 CHECKED = [n for n in JOBS if n in expected_sql.EXPECTED_SQL]
 
 
-# Jobs whose result is an estimate; they are checked against exact counts
-# within their error bound instead.
-ESTIMATES = {"approx_campaign_reach"}
+# An estimate, checked against exact counts within its error bound, and jobs
+# that pick or search step by step, checked against plain Python.
+WITHOUT_SQL = {"approx_campaign_reach", "reach_plan", "models_promoted_together"}
 
 
 def test_every_exact_job_has_a_statement():
-    assert set(JOBS) - set(expected_sql.EXPECTED_SQL) == ESTIMATES
+    assert set(JOBS) - set(expected_sql.EXPECTED_SQL) == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", CHECKED)

@@ -55,11 +55,16 @@ def test_file_without_header_fails(spark, tmp_path):
 def test_preamble_line_naming_the_columns_is_not_the_header(spark, tmp_path):
     required = ["Campaign Id", "Campaign"]
     path = tmp_path / "r.csv"
-    path.write_text('Columns: Campaign Id, Campaign\nnote\n"Campaign Id","Campaign"\r\n7,"a, b"\r\n', encoding="utf-8")
-    df = report.read_report(spark, str(tmp_path), required=required)
+    path.write_text('Columns: Campaign Id, Campaign\nCampaign Id,Campaign\n"Campaign Id","Campaign"\r\n7,"a, b"\r\n', encoding="utf-8")
+    df = report.read_report(spark, str(tmp_path), required=required, preamble_lines=2)
     assert _rows(df) == [("r.csv", 1, "7", "a, b")]
 
 
+def test_header_line_and_rest_of_a_file():
+    assert report.split_report('"\nA,"b, c"\r\n1,2\n', 1) == (["A", "b, c"], "1,2\n")
+    assert report.split_report("A,B", 0) == (["A", "B"], "") and report.split_report("A,B", 5) == ([], "") and report.split_report("", 0) == ([], "")
+
+
 def test_no_column_is_lost(spark, tmp_path):
     required = ["Campaign Id"]
     _write(tmp_path, "r.csv", ["Category", "Campaign Id", "Category", "", "A B", "A/B", ""], [list("1234567")])
@@ -71,7 +76,7 @@ def test_no_column_is_lost(spark, tmp_path):
 def test_quote_in_the_preamble_and_many_layouts(spark, tmp_path):
     for i in range(70):
         (tmp_path / f"r{i:02}.csv").write_text(f'note "\n"\n\nCampaign Id,Extra {i}\n{i},x\n', encoding="utf-8")
-    df = report.read_report(spark, str(tmp_path), required=["Campaign Id"])
+    df = report.read_report(spark, str(tmp_path), required=["Campaign Id"], preamble_lines=3)
     assert len(df.columns) == 73 and {r.campaign_id for r in df.collect()} == {str(i) for i in range(70)}
 
 
