@@ -40,9 +40,9 @@ PIECES = regex.compile(
 
 # Encoded words and pairs of tokens remembered per Python worker. Beyond that a
 # new memory begins, which takes over from the last one what is met again.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 60_000
 LONGEST_REMEMBERED = 64
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 60_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -266,7 +266,7 @@ def encode_column(text: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary.value)
-        return pa.array([codec.encode(t) for t in texts.to_pylist()], pa.binary())
+        return pa.array((codec.encode(t.as_py()) for t in texts), pa.binary())
     return encode(text)
 
 
@@ -285,7 +285,7 @@ def round_trip_column(text: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("struct<token_ids:binary,decoded:string>")
     def round_trip(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary.value)
-        ids = [codec.encode(t) for t in texts.to_pylist()]
+        ids = [codec.encode(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["token_ids", "decoded"])
     return round_trip(text)
 
@@ -295,7 +295,7 @@ def count_column(text: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary.value)
-        return pa.array([len(codec.encode(t)) // 4 for t in texts.to_pylist()], pa.int64())
+        return pa.array([len(codec.encode(t.as_py())) // 4 for t in texts], pa.int64())
     return count(text)
 
 

@@ -59,7 +59,7 @@ def fingerprint_column(text: Column | str, shingle_words: int = SHINGLE_WORDS) -
     """SimHash of a text column as a (signed) long."""
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([simhash(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64))
+        return pa.array(np.array([simhash(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
     return fingerprint(text)
 
 

@@ -63,7 +63,7 @@ def text_features(text: str | None) -> np.ndarray:
 
 
 def _features_of(texts: pa.Array) -> np.ndarray:
-    return np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, N_FEATURES)
+    return np.array([text_features(t.as_py()) for t in texts]).reshape(-1, N_FEATURES)
 
 
 def features_column(text: Column | str) -> Column:

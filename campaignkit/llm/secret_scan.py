@@ -141,7 +141,7 @@ def masked_column(text: Column | str) -> Column:
     """A text column without its secrets; null stays null."""
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([mask_secrets(t) for t in texts.to_pylist()], pa.string())
+        return pa.array((mask_secrets(t.as_py()) for t in texts), pa.string())
     return masked(text)
 
 
