@@ -15,7 +15,6 @@ other's neighbour lists.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,8 +27,8 @@ from campaignkit.llm.staging import stage
 from campaignkit.llm.vector_blocks import as_matrix, rows_in_blocks, usable_vectors
 
 DEGREE = 24           # links kept per vector, and again as many of those that point at it
-SETTLED = 0.001       # share of new links in a round after which the graph is done
-START_ROWS = 2048     # vectors compared with each other for the first graph
+SETTLED = 0.01        # share of new links in a round after which the graph is done
+START_ROWS = 256      # vectors compared with each other for the first graph
 START_ORDERS = 8      # sets of random planes for the first graph
 START_OFFERS = 12     # nearest others that each vector takes from each of these
 PLANES = 24
@@ -38,25 +37,37 @@ ENTRIES = 512         # vectors at which any search can begin, besides the query
 BEAM = 192            # best vectors remembered per query
 STEPS = 48            # of these left for their neighbours at once
 
-LINK = "a long, b long, distance double"
+LINK = "a long, b long, distance double, new boolean"
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, count: int) -> dict[str, np.ndarray]:
-    """Each vector's ``count`` nearest others of a group, by squared distance."""
+def _nearest(ids: np.ndarray, vectors: np.ndarray, count: int, new: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Each vector's ``count`` nearest others of a group, by squared distance;
+    with ``new``, only pairs of which at least one is new."""
     norms = np.einsum("ij,ij->i", vectors, vectors)
     distance = norms[:, None] + norms - 2 * vectors @ vectors.T
     np.fill_diagonal(distance, np.inf)
+    if new is not None:
+        distance[np.ix_(~new, ~new)] = np.inf
     count = min(count, len(ids) - 1)
     near = np.argpartition(distance, count - 1, axis=1)[:, :count] if count else np.empty((len(ids), 0), int)
-    row = np.repeat(np.arange(len(ids)), count)
+    row, near = np.repeat(np.arange(len(ids)), count), near.ravel()
+    met = np.isfinite(distance[row, near])
+    row, near = row[met], near[met]
     # From the differences, so that a pair has the same distance wherever it meets.
-    exact = ((vectors[row] - vectors[near.ravel()]) ** 2).sum(axis=1)
-    return {"a": ids[row], "b": ids[near.ravel()], "distance": exact}
+    exact = ((vectors[row] - vectors[near]) ** 2).sum(axis=1)
+    return {"a": ids[row], "b": ids[near], "distance": exact, "new": np.ones(len(row), bool), "row": row}
+
+
+def _links(found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({k: np.concatenate([f[k] for f in found]) for k in ("a", "b", "distance", "new")})
 
 
 def _meet_in_order(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for block in rows_in_blocks(batches, rows):
-        yield pa.RecordBatch.from_pydict(_nearest(block["id"].to_numpy(), as_matrix(block["vector"]), START_OFFERS))
+        order = block["order"].to_numpy()
+        ends = [0, *np.flatnonzero(np.diff(order)) + 1, len(order)]  # no vector meets itself
+        ids, vectors = block["id"].to_numpy(), as_matrix(block["vector"])
+        yield _links([_nearest(ids[i:j], vectors[i:j], START_OFFERS) for i, j in zip(ends, ends[1:])])
 
 
 def _meet_at_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,57 +75,65 @@ def _meet_at_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         groups, found = batch.column("members"), []
         ends, members = groups.offsets.to_numpy(), groups.values
         ids, vectors = members.field("b").to_numpy(), as_matrix(members.field("vector"))
-        reach = members.field("reach").to_numpy()
+        reach, new = members.field("reach").to_numpy(), members.field("new").to_numpy(zero_copy_only=False)
         for i, j in zip(ends, ends[1:]):
-            offers = _nearest(ids[i:j], vectors[i:j], OFFERS)
-            better = offers["distance"] < np.repeat(reach[i:j], len(offers["a"]) // max(j - i, 1))
+            offers = _nearest(ids[i:j], vectors[i:j], OFFERS, new[i:j])
+            better = offers["distance"] < reach[i:j][offers["row"]]
             found.append({k: v[better] for k, v in offers.items()})
         if found:
-            yield pa.RecordBatch.from_pydict({k: np.concatenate([f[k] for f in found]) for k in found[0]})
+            yield _links(found)
 
 
 def _closest(links: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest ends of each start; repeated links count once."""
-    best = F.slice(F.array_sort(F.collect_set(F.struct("distance", "b"))), 1, count)
-    return links.groupBy("a").agg(best.alias("near")).select("a", F.explode("near").alias("n")).select("a", "n.b", "n.distance")
+    """The ``count`` nearest ends of each start. Repeated links count once, and
+    as new only if each of them is."""
+    ends = F.array_sort(F.collect_set(F.struct("distance", "b", "new")))  # known before new
+    once = F.transform(F.array(ends), lambda e: F.slice(F.filter(e, lambda x, i: (i == 0) | (F.get(e, i - 1)["b"] != x["b"])), 1, count))
+    return links.groupBy("a").agg(F.get(once, 0).alias("near")).select("a", F.explode("near").alias("n")).select("a", "n.b", "n.distance", "n.new")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """Links and, per vector, the nearest of those that point at it."""
     order = Window.partitionBy("b").orderBy("distance", "a")
     back = links.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DEGREE)
-    return links.select("a", "b").unionByName(back.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    return (links.select("a", "b", "new").unionByName(back.select(F.col("b").alias("a"), F.col("a").alias("b"), "new"))
+            .groupBy("a", "b").agg(F.max("new").alias("new")))
 
 
 def build_graph(nodes: DataFrame, start_rows: int = START_ROWS, settled: float = SETTLED, seed: int = 0) -> DataFrame:
     """(a, neighbours): ids of near vectors for each row of ``nodes`` (id,
     vector), whose vectors all differ. A single vector has no row. Neighbours
     are brought together until at most the share ``settled`` of all links is
-    new; links only ever get shorter, so that point comes."""
+    new; links only ever get shorter, so that point comes. Neighbours that were
+    together before are not compared again, so a round takes less the more of
+    the graph has settled."""
     first = nodes.select(F.size("vector")).first()
     size = first[0] if first else 1
-    random = np.random.default_rng(seed)
-
-    def sides(planes: np.ndarray) -> Column:
-        """On which sides of the planes a vector lies, the first plane first."""
-        @F.arrow_udf("long")
-        def code(vectors: pa.Array) -> pa.Array:
-            return pa.array((as_matrix(vectors) @ planes > 0) @ (1 << np.arange(PLANES)[::-1]))
-        return code("vector")
-
-    orders = [nodes.withColumn("side", sides(random.standard_normal((size, PLANES)))).repartitionByRange("side", "id")
-              .sortWithinPartitions("side", "id").select("id", "vector").mapInArrow(lambda b: _meet_in_order(b, start_rows), LINK) for _ in range(START_ORDERS)]
-    links = stage(_closest(reduce(DataFrame.unionByName, orders), DEGREE), "graph")
-    count, new = links.count(), math.inf
-    while new > settled * count:
-        around = _both_ways(links).unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    planes = np.random.default_rng(seed).standard_normal((START_ORDERS, size, PLANES))
+
+    @F.arrow_udf("array<long>")
+    def sides(vectors: pa.Array) -> pa.Array:
+        """On which sides of the planes of each order a vector lies, the first plane first."""
+        codes = (np.einsum("ij,ojp->iop", as_matrix(vectors), planes) > 0) @ (1 << np.arange(PLANES)[::-1])
+        return pa.array(list(codes), pa.list_(pa.int64()))
+
+    ordered = (nodes.withColumn("sides", sides("vector")).select("id", "vector", F.posexplode("sides").alias("order", "side"))
+               .repartitionByRange("order", "side", "id").sortWithinPartitions("order", "side", "id").select("id", "vector", "order"))
+    links = stage(_closest(ordered.mapInArrow(lambda b: _meet_in_order(b, start_rows), LINK), DEGREE), "graph")
+    while True:
+        count, new = links.agg(F.count("*"), F.count_if("new")).first()
+        if new <= settled * count:
+            break
+        around = _both_ways(links)
+        moved = around.where("new").select("a").distinct()
+        around = around.join(moved, "a", "left_semi").unionByName(moved.select("a", F.col("a").alias("b"), F.lit(False).alias("new")))
         # Only links shorter than a vector's longest are news to it.
         reach = links.groupBy("a").agg(F.when(F.count("*") < DEGREE, float("inf")).otherwise(F.max("distance")).alias("reach"))
         members = nodes.join(reach, nodes["id"] == reach["a"]).select(F.col("id").alias("b"), "vector", "reach")
-        meetings = (around.join(members, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "reach")).alias("members"))
+        meetings = (around.join(members, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "reach", "new")).alias("members"))
                     .select("members"))
-        before, links = links, stage(_closest(links.unionByName(meetings.mapInArrow(_meet_at_nodes, LINK)), DEGREE), "graph")
-        count, new = links.count(), links.join(before, ["a", "b"], "left_anti").count()
+        known = links.withColumn("new", F.lit(False))
+        links = stage(_closest(known.unionByName(meetings.mapInArrow(_meet_at_nodes, LINK)), DEGREE), "graph")
     return stage(_both_ways(links).groupBy("a").agg(F.collect_list("b").alias("neighbours")), "graph")
 
 
