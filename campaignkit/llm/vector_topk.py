@@ -21,7 +21,8 @@ from campaignkit.llm.staging import stage
 from campaignkit.llm.vector_blocks import BLOCK_ROWS, as_matrix, rows_in_blocks, usable_vectors
 
 QUERY_ROWS = 1024
-BINS = 256
+BIN_BITS = 8           # each round cuts a range of scores into 2 ** BIN_BITS
+LARGEST = 2 ** 63 - 1  # components and scores beyond it count as this large
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -42,48 +43,53 @@ def packed(table: DataFrame, rows: int) -> DataFrame:
 
 
 def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    largest = float(np.abs(queries).max()) * float(np.abs(candidates).max()) * queries.shape[1]
-    if largest < 2 ** 53:  # exact in floating point, which is faster
+    most = [np.abs(v).max(axis=1).astype(float) for v in (queries, candidates)]
+    bound = most[0][:, None] * most[1] * queries.shape[1]
+    if bound.max() < 2 ** 53:  # exact in floating point, which is faster
         return (queries.astype(float) @ candidates.astype(float).T).astype(np.int64)
-    return queries @ candidates.T
+    scores = queries @ candidates.T  # right wherever the true score fits
+    if bound.max() >= 2 ** 62:
+        about, error = queries.astype(float) @ candidates.astype(float).T, bound * queries.shape[1] * 2.0 ** -50
+        scores[about - error > LARGEST], scores[about + error < -LARGEST] = LARGEST, -LARGEST
+        for i, j in np.argwhere(np.abs(np.abs(about) - LARGEST) <= error):
+            exact = sum(a * b for a, b in zip(queries[i].tolist(), candidates[j].tolist()))
+            scores[i, j] = min(max(exact, -LARGEST), LARGEST)
+    return scores
 
 
-def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
     """Per pair of blocks with vectors of one length: the query columns,
-    candidate ids and scores. A candidate with the query's own id is marked by
-    the lowest score."""
+    candidate ids, scores, and which candidates have another id than the query."""
     for row in batch.to_pylist():
-        query = {k: np.frombuffer(row[k], np.int64) for k in ("id", "low", "width", "missing")}
+        query = {k: np.frombuffer(row[k], np.int64) for k in ("id", "low", "missing")}
         ids = np.frombuffer(row["candidate_id"], np.int64)
         vectors = [np.frombuffer(row[k], np.int64).reshape(n, -1) for k, n in (("vectors", len(query["id"])), ("candidates", len(ids)))]
-        if vectors[0].shape[1] != vectors[1].shape[1]:
-            continue
-        scores = _scores(*vectors)
-        scores[query["id"][:, None] == ids] = np.iinfo(np.int64).min
-        yield query, ids, scores
+        if vectors[0].shape[1] == vectors[1].shape[1]:
+            order = np.argsort(ids, kind="stable")
+            yield query, ids[order], _scores(vectors[0], vectors[1][order]), query["id"][:, None] != ids[order]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates per query and range of its current interval."""
+def _count(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
+    """Candidates per query and bin of 2 ** ``shift`` scores (``bin`` is its
+    lowest), over the bins that the query's range is cut into."""
     for batch in batches:
-        for query, _, scores in _pairs(batch):
-            low, width = query["low"][:, None], query["width"][:, None]
-            row, column = np.nonzero((scores >= low) & (scores < low + width))
-            step = query["width"] // BINS
-            keys, counts = np.unique(row * BINS + (scores[row, column] - query["low"][row]) // step[row], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"id": query["id"][keys // BINS], "bin": keys % BINS, "n": counts.astype(np.int64)})
+        for query, _, scores, others in _pairs(batch):
+            bins = (scores >> shift) - (query["low"] >> shift)[:, None]
+            row, column = np.nonzero((bins >= 0) & (bins < 1 << BIN_BITS) & others)
+            keys, counts = np.unique((row << BIN_BITS) + bins[row, column], return_counts=True)
+            row, column = keys >> BIN_BITS, keys % (1 << BIN_BITS)
+            lowest = ((query["low"][row] >> shift) + column) << shift
+            yield pa.RecordBatch.from_pydict({"id": query["id"][row], "bin": lowest, "n": counts.astype(np.int64)})
 
 
 def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates above each query's kth score (``low``), and of those equal to
     it the ``missing`` smallest ids of the block."""
     for batch in batches:
-        for query, ids, scores in _pairs(batch):
-            order = np.argsort(ids, kind="stable")
-            ids, scores = ids[order], scores[:, order]
-            equal = scores == query["low"][:, None]
+        for query, ids, scores, others in _pairs(batch):
+            equal = (scores == query["low"][:, None]) & others
             equal &= np.cumsum(equal, axis=1) <= query["missing"][:, None]
-            row, column = np.nonzero((scores > query["low"][:, None]) | equal)
+            row, column = np.nonzero((scores > query["low"][:, None]) & others | equal)
             yield pa.RecordBatch.from_pydict({"query_id": query["id"][row], "vec_id": ids[column], "score": scores[row, column]})
 
 
@@ -92,40 +98,38 @@ def exact_top_k(table: DataFrame, is_query: Column, k: int, scale: int = 256, id
     """query_id, rank (from 1), vec_id, score: for each row of ``table`` that
     ``is_query`` holds for, the ``k`` other rows of highest score, or all if
     there are fewer. The score is the inner product of floor(scale * component);
-    ties go to the smaller id. Vectors are compared with those of their own
+    ties go to the smaller id. Components and scores that 64 bits cannot hold
+    count as the nearest number up to 2 ** 63 - 1 in size. Vectors are compared with those of their own
     length. Rows without an id or with a vector that is null, or holds null or
     non-finite components, take no part. Of rows that share an id, one is a
     query and none is its candidate."""
     chosen = table.select(F.col(id_column), F.col(vector_column), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     asked = chosen.where("is_query").select(F.col(id_column).cast("long").alias("id")).distinct()
     vectors = stage(usable_vectors(chosen, id_column, vector_column)
-                    .select("id", F.transform("vector", lambda x: F.floor(x.cast("double") * scale)).alias("vector")), "vectors")
+                    .select("id", F.transform("vector", lambda x: F.greatest(F.floor(x.cast("double") * scale), F.lit(-LARGEST))).alias("vector")), "vectors")
     candidates = stage(packed(vectors, BLOCK_ROWS).select(F.col("id").alias("candidate_id"), F.col("vectors").alias("candidates")),
                        "candidate-blocks")
     queries = stage(vectors.join(asked, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector")), "query-vectors")
 
     # No score is larger than the largest component's square in every place.
     bound = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.max(F.size("vector"))).first()
-    limit = (bound[0] or 0) ** 2 * (bound[1] or 0)
-    width = BINS
-    while width < 2 * limit + 1:  # a power of BINS, so that every range divides evenly
-        width *= BINS
-    state = queries.select("id", F.lit(-limit).alias("low"), F.lit(width).alias("width"), F.lit(k).cast("long").alias("missing"))
+    limit = min((bound[0] or 0) ** 2 * (bound[1] or 0), LARGEST)
+    bits = -(-(limit.bit_length() + 1) // BIN_BITS) * BIN_BITS
+    state = queries.select("id", F.lit(-2 ** (bits - 1)).cast("long").alias("low"), F.lit(k).cast("long").alias("missing"))
 
     def against_all(state: DataFrame) -> DataFrame:
         # A stated set of queries against all rows, block by block.
-        return packed(queries.join(state, "id").select("id", "low", "width", "missing", "vector"), QUERY_ROWS).crossJoin(candidates)
+        return packed(queries.join(state, "id").select("id", "low", "missing", "vector"), QUERY_ROWS).crossJoin(candidates)
 
     better = Window.partitionBy("id").orderBy(F.desc("bin"))
-    while width > 1:
-        counts = (against_all(state).mapInArrow(_count, "id long, bin long, n long").groupBy("id", "bin").agg(F.sum("n").alias("n"))
+    for shift in range(bits - BIN_BITS, -1, -BIN_BITS):
+        counts = (against_all(state).mapInArrow(lambda b, shift=shift: _count(b, shift), "id long, bin long, n long")
+                  .groupBy("id", "bin").agg(F.sum("n").alias("n"))
                   .withColumn("upto", F.sum("n").over(better)).withColumn("lowest", F.min("bin").over(Window.partitionBy("id"))))
         # The range that holds the kth score; with fewer than k candidates, the lowest.
-        step = width // BINS
         found = (counts.join(state, "id").where("upto - n < missing and (upto >= missing or bin = lowest)")
-                 .select("id", (F.col("low") + F.col("bin") * step).alias("low"), F.lit(step).cast("long").alias("width"),
-                         (F.col("missing") - F.col("upto") + F.col("n")).alias("missing")))
-        state, width = stage(found, "kth-scores"), step
+                 .select("id", F.col("bin").alias("low"), (F.col("missing") - F.col("upto") + F.col("n")).alias("missing")))
+        state = stage(found, "kth-scores")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (against_all(state).mapInArrow(_take, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

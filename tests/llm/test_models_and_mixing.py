@@ -159,6 +159,21 @@ def test_exact_search_equals_brute_force(spark):
     assert len(few) == 2 and vector_topk.exact_top_k(table.limit(0), F.lit(True), k=5).collect() == []
 
 
+def test_exact_search_takes_components_of_any_size(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((300, 8)).astype(np.float32).astype(float)
+    vectors[5, 2], vectors[6, 2], vectors[7, 1], vectors[8] = 100_000, -3e9, 1e12, 0
+    vectors[9, 0], vectors[10, 0], vectors[11, 3] = 3e38, -3e38, 2.0 ** 54
+    table = spark.createDataFrame([(i, v.tolist(), "clash") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score string")
+    rows = vector_topk.exact_top_k(table, F.col("vec_id") < 12, k=5).collect()
+    largest = 2 ** 63 - 1
+    held = lambda x: max(-largest, min(largest, x))
+    whole = [[held(math.floor(256 * x)) for x in v] for v in vectors.tolist()]
+    for query in range(12):
+        scores = sorted((-held(sum(a * b for a, b in zip(whole[query], v))), i) for i, v in enumerate(whole) if i != query)
+        assert sorted((r.rank, r.vec_id, r.score) for r in rows if r.query_id == query) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+
+
 def test_graph_search_finds_the_nearest(spark):
     table, vectors = vector_table(spark)
     vectors[-1] = np.nan  # zero vectors take no part
