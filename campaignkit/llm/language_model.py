@@ -17,10 +17,11 @@ never leave the cluster: they are joined to the words that need them.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -33,17 +34,43 @@ from campaignkit.llm.staging import stage
 STATES = 6
 SYMBOLS = 8192         # most frequent words, symbols of their own
 ENDINGS = 4096         # symbols that the other words share
-KNOWN_WORDS = 100_000  # most frequent words whose counts are sent to the executors
+KNOWN_WORDS = 100_000  # at most so many words have their counts sent to the executors
 SETTLED = 0.0001       # relative gain in log likelihood at which training ends
-BLOCK_TOKENS = 1 << 20
+PIECE_TOKENS = 1024    # longer texts are learned from in pieces
+BLOCK_TOKENS = 1 << 18
+BLOCK_BYTES = 1 << 20
 WORDS_HELD = 400_000
 
 END = b""              # token that ends every text
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z as a-z, and the end token."""
-    return [*(text or "").encode().lower().split(), END]
+SPACE = re.compile(rb"[ \t-\r]")
+
+
+def word_blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The tokens of all texts in order, some at a time, and the position of each
+    one's text: the words between ASCII white space, A-Z as a-z, then the end
+    token. Long texts are spread over many blocks."""
+    rows, lengths, words, size = [], [], [], 0
+
+    def block() -> tuple[np.ndarray, list[bytes]]:
+        return np.repeat(np.array(rows, np.int64), lengths), words
+
+    for row, text in enumerate(texts):
+        raw, begin = (text or "").encode(), 0
+        while begin <= len(raw):
+            gap = SPACE.search(raw, begin + BLOCK_BYTES)
+            end = gap.start() if gap else len(raw)
+            found = raw[begin:end].lower().split()
+            if not gap:
+                found.append(END)
+            words += found
+            rows.append(row)
+            lengths.append(len(found))
+            size, begin = size + end - begin, end + 1
+            if size >= BLOCK_BYTES:
+                yield block()
+                rows, lengths, words, size = [], [], [], 0
+    if words:
+        yield block()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +80,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(words_of(text.as_py()))
+        for _, words in word_blocks(batch.column(0).to_pylist()):
+            counts.update(words)
             if len(counts) > WORDS_HELD:
                 yield flushed()
                 counts = Counter()
@@ -70,6 +97,19 @@ def _ending(word: bytes) -> int:
     return SYMBOLS + crc32(word[-2:]) % ENDINGS
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """Up to ``KNOWN_WORDS`` words: all those of at least some frequency. It is
+    found from the number of words in each of a few hundred ranges."""
+    level = F.floor(F.log2("n") * 8)
+    room, lowest = KNOWN_WORDS, None
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        room -= row.words
+        if room < 0:
+            break
+        lowest = row.level
+    return counts.where(level >= lowest if lowest is not None else F.lit(False))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Counts of the training corpus, as far as they are the same size for any
@@ -86,7 +126,7 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        top = _most_frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
         words, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
         if END in words:  # a symbol of its own, whatever its rank
             i = words.index(END)
@@ -102,25 +142,39 @@ class Vocabulary:
         tokens[shared["symbol"]] += shared["n"]
         return cls({w: i for i, w in enumerate(words)}, n, int(total), int(distinct), class_size, tokens / tokens.sum())
 
-    def encode(self, text: str | None) -> dict:
-        """Symbols of a text and what is known of its words' counts; words not
+    def encode(self, texts: list[str | None]) -> pa.StructArray:
+        """Symbols of each text and what is known of its words' counts; words not
         among the known ones are listed for the join."""
-        words = words_of(text)
-        rank = np.fromiter(map(self.rank.get, words, repeat(-1)), np.int32, len(words))
-        shared = np.flatnonzero((rank < 0) | (rank >= SYMBOLS))
-        symbols = rank.copy()
-        symbols[shared] = [_ending(words[i]) for i in shared]
-        seen = rank >= 0
-        logs = np.log10(self.counts[rank[seen]] + 1.0) if seen.any() else np.zeros(0)
-        return {"symbols": symbols.astype("<u2").tobytes(), "n_tokens": len(words), "n_seen": int(seen.sum()),
-                "log_seen": float(logs.sum()), "log_shared": float(logs[rank[seen] >= SYMBOLS].sum()),
-                "log_classes": float(np.log10(self.class_size[symbols[shared]]).sum()),
-                "others": list(Counter(words[i] for i in np.flatnonzero(~seen)).items())}
-
-
-ENCODED = pa.struct([("symbols", pa.binary()), ("n_tokens", pa.int64()), ("n_seen", pa.int64()), ("log_seen", pa.float64()),
-                     ("log_shared", pa.float64()), ("log_classes", pa.float64()),
-                     ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))])
+        size = len(texts)
+        log_counts = np.log10(np.append(self.counts, 0) + 1.0)  # rank -1, unknown: 0
+        log_classes = np.log10(self.class_size)
+        own = np.arange(len(self.counts) + 1)
+        for word, rank in islice(self.rank.items(), SYMBOLS, None):
+            own[rank] = _ending(word)
+        symbols, others, per_text = [], Counter(), np.zeros((5, size))
+        for rows, words in word_blocks(texts):
+            rank = np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
+            unknown = np.flatnonzero(rank < 0)
+            unknown_words = [words[i] for i in unknown.tolist()]
+            symbol = own[rank]
+            symbol[unknown] = [_ending(w) for w in unknown_words]
+            others.update(zip(rows[unknown].tolist(), unknown_words))
+            shared = symbol >= SYMBOLS
+            logs = log_counts[rank]
+            for total, weights in zip(per_text, (None, rank >= 0, logs, logs * shared, log_classes[symbol] * shared)):
+                total += np.bincount(rows, weights, size)
+            symbols.append(symbol.astype("<u2"))
+        n_tokens, n_seen = per_text[:2].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(n_tokens)])
+        sequences = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer((2 * ends).astype(np.int32)),
+                                                              pa.py_buffer(np.concatenate([*symbols, np.zeros(0, "<u2")]))])
+        starts = np.searchsorted([row for row, _ in others], np.arange(size + 1)).astype(np.int32)
+        listed = pa.StructArray.from_arrays([pa.array([w for _, w in others], pa.binary()), pa.array(others.values(), pa.int64())], ["word", "times"])
+        return pa.StructArray.from_arrays([sequences, pa.array(n_tokens), pa.array(n_seen), *map(pa.array, per_text[2:]),
+                                           pa.ListArray.from_arrays(pa.array(starts), listed)],
+                                          ["symbols", "n_tokens", "n_seen", "log_seen", "log_shared", "log_classes", "others"])
+
+
 ENCODED_TYPE = ("struct<symbols:binary,n_tokens:long,n_seen:long,log_seen:double,log_shared:double,log_classes:double,"
                 "others:array<struct<word:binary,times:long>>>")
 
@@ -226,7 +280,8 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def train_states(symbols: DataFrame, share: np.ndarray, states: int = STATES, settled: float = SETTLED, seed: int = 0) -> HiddenMarkov:
     """Model of the ``symbols`` column. From a random model on, each round goes
     over all texts, until one raises their log likelihood by no more than the
-    share ``settled``."""
+    share ``settled``. Long texts are cut into pieces that count as texts of
+    their own, so that no text needs more memory than others."""
     random = np.random.default_rng(seed)
     stay = 0.9 * np.eye(states) + 0.1 / states
     model = HiddenMarkov.from_counts(np.ones(states), stay * 1e4, share[:, None] * len(share) * random.gamma(1.0, size=(len(share), states)), share)
@@ -236,7 +291,8 @@ def train_states(symbols: DataFrame, share: np.ndarray, states: int = STATES, se
         def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, move, emit, likelihood = *(np.zeros_like(x) for x in (model.start, model.move, model.emit)), np.zeros(states)
             for batch in batches:
-                *parts, gained = _counts_and_likelihood(_sequences(batch.column(0)), model)
+                pieces = [s[i:i + PIECE_TOKENS] for s in _sequences(batch.column(0)) for i in range(0, len(s), PIECE_TOKENS)]
+                *parts, gained = _counts_and_likelihood(pieces, model)
                 for total, part in zip((start, move, emit), parts):
                     total += part
                 likelihood[0] += gained
@@ -274,11 +330,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     @F.arrow_udf(ENCODED_TYPE)
     def encoded(texts: pa.Array) -> pa.Array:
-        vocabulary = shipped.value
-        rows = [vocabulary.encode(t) for t in texts.to_pylist()]
-        for row in rows:
-            row["others"] = [{"word": w, "times": n} for w, n in row["others"]]
-        return pa.array(rows, ENCODED)
+        return shipped.value.encode(texts.to_pylist())
 
     texts = stage(docs.select("id", "held_out", encoded("text").alias("e")).select("id", "held_out", "e.*")
                   .withColumn("row", F.monotonically_increasing_id()), "encoded-texts")

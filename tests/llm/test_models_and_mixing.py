@@ -25,8 +25,46 @@ def test_forward_recursion_equals_sum_over_paths():
         total = sum(model.start[p[0]] * math.prod(model.move[a, b] for a, b in zip(p, p[1:])) *
                     math.prod(model.emit[s, a] for s, a in zip(text, p)) for p in paths)
         assert got == pytest.approx(math.log10(total))
-    start, move, emit = language_model.expected_counts(texts, model)
-    assert start.sum() == pytest.approx(4) and emit.sum() == pytest.approx(13) and move.sum() == pytest.approx(9)
+
+
+def test_expected_counts_equal_sums_over_paths():
+    rng = np.random.default_rng(2)
+    shares = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1])
+    model = language_model.HiddenMarkov(shares(3), shares(3, 3), shares(3, 5).T)
+    texts = [rng.integers(0, 5, n).astype(np.uint16) for n in (2, 1, 5, 5, 3)]
+    start, move, emit = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for text in texts:
+        paths = list(itertools.product(range(3), repeat=len(text)))
+        chances = np.array([model.start[p[0]] * math.prod(model.move[a, b] for a, b in zip(p, p[1:])) *
+                            math.prod(model.emit[s, a] for s, a in zip(text, p)) for p in paths])
+        for path, share in zip(paths, chances / chances.sum()):
+            start[path[0]] += share
+            for a, b in zip(path, path[1:]):
+                move[a, b] += share
+            for symbol, state in zip(text, path):
+                emit[symbol, state] += share
+    for got, want in zip(language_model.expected_counts(texts, model), (start, move, emit)):
+        assert got == pytest.approx(want)
+
+
+def test_texts_are_encoded_alike_in_blocks_of_any_size(monkeypatch):
+    texts = [None, "", "  The cat\tsat \n", "on the\x0bmat " * 30, "x" * 500 + " the", "\u00c9t\u00e9 THE", "the "]
+    words = [language_model.END, b"the", b"cat"]
+    vocabulary = language_model.Vocabulary({w: i for i, w in enumerate(words)}, np.array([9, 5, 2]), 16, 3,
+                                           np.ones(language_model.SYMBOLS + language_model.ENDINGS), np.ones(1))
+    whole = vocabulary.encode(texts).to_pylist()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 7)
+    assert vocabulary.encode([]).to_pylist() == []
+    for text, a, b in zip(texts, whole, vocabulary.encode(texts).to_pylist(), strict=True):
+        tokens = [*(text or "").encode().lower().split(), b""]
+        for row in (a, b):
+            others = Counter()
+            for other in row["others"]:
+                others[other["word"]] += other["times"]
+            assert others == Counter(t for t in tokens if t not in words)
+            assert row["n_tokens"] == len(tokens) == len(row["symbols"]) / 2 and row["n_seen"] == sum(t in words for t in tokens)
+            assert row["log_seen"] == pytest.approx(sum(math.log10({b"": 10, b"the": 6, b"cat": 3}.get(t, 1)) for t in tokens))
+        assert a["symbols"] == b["symbols"]
 
 
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
