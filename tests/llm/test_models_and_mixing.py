@@ -3,6 +3,7 @@ vector searches on small made-up rows."""
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import random
@@ -148,6 +149,26 @@ def test_mixture_meets_its_weights_with_whole_documents(spark):
     assert source_mixing.mix_sources(docs.limit(0), ["source"], {}).collect() == []
 
 
+def test_taken_documents_are_a_prefix_of_the_seeded_order(spark):
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.choice([0, 1, 3, 40]), "abc"[min(i % 5, 2)]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: r.epochs for r in source_mixing.mix_sources(docs, ["source"], {("a",): 0.6, ("b",): 0.3, ("c",): 0.1}, 9000, max_epochs=3, seed=5).collect()}
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    leaves = spark.createDataFrame(list(sizes.items()), "source string, tokens long")
+    for leaf in source_mixing.leaf_budgets(leaves, ["source"], {("a",): 0.6, ("b",): 0.3, ("c",): 0.1}, 9000, max_epochs=3).collect():
+        whole, rest = divmod(leaf.budget, leaf.tokens)
+        order = F.xxhash64(F.lit(5), F.lit(whole).cast("long"), "doc_id")
+        left = rest
+        for r in docs.where(F.col("source") == leaf.source).orderBy(order).collect():
+            size = len(r.text.split())
+            extra = rest > 0 and size / 2 <= left
+            left = left - size if extra else -math.inf
+            assert taken.get(r.doc_id, 0) == whole + extra
+
+
 def test_web_texts_in_unlisted_languages_are_kept(spark):
     langs = ["en", "de", "fr", "es", "it", None]
     docs = spark.createDataFrame([(i, "w " * 10, "src0" if i < 600 else "src1", langs[i % 6]) for i in range(1200)],
@@ -173,6 +194,10 @@ def test_conversations_are_read_back_unchanged(spark):
     assert [tuple(t) for t in back[1].turns] == [(r or "", t or "") for r, t in turns]
     assert back[1].loss == "".join(t for r, t in turns if r == "assistant") and back[1].whole.count("<s>assistant") == 2
     assert len(back[2].turns) == 2 and len(back[None].turns) == 1
+    digest = next(r for r in chat_format.digest_conversations(formatted.drop("whole")).collect() if r.conv_id == 1)
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert digest.turns_sha256 == sha256("".join(f"{r or ''}\n{t or ''}\n" for r, t in turns)) and digest.n_turns == len(turns)
+    assert (digest.loss_sha256, digest.loss_chars, digest.formatted_chars) == (sha256(back[1].loss), len(back[1].loss), len(back[1].whole))
     assert chat_format.digest_conversations(chat_format.format_conversations(table.limit(0))).collect() == []
 
 
