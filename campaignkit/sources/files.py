@@ -29,6 +29,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """Of the tables written inside ``folder`` to their end, the last by name."""
+    if not exists(spark, folder):
+        return None
+    fs, hpath = _fs_and_path(spark, folder)
+    inside = sorted((status.getPath().toString() for status in fs.listStatus(hpath)), reverse=True)
+    return next((path for path in inside if is_complete(spark, path)), None)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)
