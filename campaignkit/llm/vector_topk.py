@@ -44,12 +44,13 @@ def packed(table: DataFrame, rows: int) -> DataFrame:
 
 def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     most = [np.abs(v).max(axis=1).astype(float) for v in (queries, candidates)]
-    bound = most[0][:, None] * most[1] * queries.shape[1]
-    if bound.max() < 2 ** 53:  # exact in floating point, which is faster
+    bound = most[0].max() * most[1].max() * queries.shape[1]
+    if bound < 2 ** 53:  # exact in floating point, which is faster
         return (queries.astype(float) @ candidates.astype(float).T).astype(np.int64)
     scores = queries @ candidates.T  # right wherever the true score fits
-    if bound.max() >= 2 ** 62:
-        about, error = queries.astype(float) @ candidates.astype(float).T, bound * queries.shape[1] * 2.0 ** -50
+    if bound >= 2 ** 62:
+        about = queries.astype(float) @ candidates.astype(float).T
+        error = most[0][:, None] * most[1] * queries.shape[1] ** 2 * 2.0 ** -50
         scores[about - error > LARGEST], scores[about + error < -LARGEST] = LARGEST, -LARGEST
         for i, j in np.argwhere(np.abs(np.abs(about) - LARGEST) <= error):
             exact = sum(a * b for a, b in zip(queries[i].tolist(), candidates[j].tolist()))
@@ -65,8 +66,7 @@ def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.nd
         ids = np.frombuffer(row["candidate_id"], np.int64)
         vectors = [np.frombuffer(row[k], np.int64).reshape(n, -1) for k, n in (("vectors", len(query["id"])), ("candidates", len(ids)))]
         if vectors[0].shape[1] == vectors[1].shape[1]:
-            order = np.argsort(ids, kind="stable")
-            yield query, ids[order], _scores(vectors[0], vectors[1][order]), query["id"][:, None] != ids[order]
+            yield query, ids, _scores(*vectors), query["id"][:, None] != ids
 
 
 def _count(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def _count(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordB
     for batch in batches:
         for query, _, scores, others in _pairs(batch):
             bins = (scores >> shift) - (query["low"] >> shift)[:, None]
-            row, column = np.nonzero((bins >= 0) & (bins < 1 << BIN_BITS) & others)
+            row, column = np.nonzero((bins.view(np.uint64) < 1 << BIN_BITS) & others)  # negative ones are large there
             keys, counts = np.unique((row << BIN_BITS) + bins[row, column], return_counts=True)
             row, column = keys >> BIN_BITS, keys % (1 << BIN_BITS)
             lowest = ((query["low"][row] >> shift) + column) << shift
@@ -87,6 +87,8 @@ def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     it the ``missing`` smallest ids of the block."""
     for batch in batches:
         for query, ids, scores, others in _pairs(batch):
+            order = np.argsort(ids, kind="stable")
+            ids, scores, others = ids[order], scores[:, order], others[:, order]
             equal = (scores == query["low"][:, None]) & others
             equal &= np.cumsum(equal, axis=1) <= query["missing"][:, None]
             row, column = np.nonzero((scores > query["low"][:, None]) & others | equal)
