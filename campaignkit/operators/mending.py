@@ -3,7 +3,7 @@ and report rows that would stop a run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignkit import schema
@@ -38,14 +38,21 @@ def mending_gains(interactions: DataFrame, campaigns: DataFrame) -> DataFrame:
     was = interactions.withColumns({"_id": F.col("campaign_id"), "_type": F.col("ia_type")})
     rows = mend_interactions(was, campaigns)
     same_id = F.col("_id") == F.col("campaign_id")
-    flags = [F.max((F.col("ia_type").isin(schema.FUNNEL_STAGES[s])).cast("int")).alias(f"{c}_now") for c, s in GAINS.items()]
-    flags += [F.max((same_id & F.col("_type").isin(schema.FUNNEL_STAGES[s])).cast("int")).alias(f"{c}_before") for c, s in GAINS.items()]
+    # One bit per stage counted now, then one per stage counted before mending:
+    # a customer's row takes half the memory of a column for each.
+    stages = [F.col("ia_type").isin(schema.FUNNEL_STAGES[s]) for s in GAINS.values()]
+    stages += [same_id & F.col("_type").isin(schema.FUNNEL_STAGES[s]) for s in GAINS.values()]
+    bits = sum((F.when(counted, 1 << i).otherwise(0) for i, counted in enumerate(stages)), F.lit(0))
     changed = ~same_id | (F.col("_type") != F.col("ia_type"))
-    per_customer = rows.groupBy("campaign_id", "gcdm_customer_id").agg(F.count_if(changed).alias("mended_rows"), *flags)
+    per_customer = rows.groupBy("campaign_id", "gcdm_customer_id").agg(F.count_if(changed).alias("mended_rows"), F.bit_or(bits).alias("bits"))
     known = F.col("gcdm_customer_id").isNotNull()
+
+    def gained(i: int) -> Column:
+        return F.getbit("bits", F.lit(i)).cast("int") - F.getbit("bits", F.lit(i + len(GAINS))).cast("int")
+
     gains = per_customer.groupBy(F.col("campaign_id").alias(schema.KEY)).agg(
         F.sum("mended_rows").alias("mended_rows"),
-        *(F.sum(F.when(known, F.col(f"{c}_now") - F.col(f"{c}_before")).otherwise(0)).cast("bigint").alias(c) for c in GAINS)).where("mended_rows > 0")
+        *(F.sum(F.when(known, gained(i)).otherwise(0)).cast("bigint").alias(c) for i, c in enumerate(GAINS))).where("mended_rows > 0")
     return gains.join(known_keys(campaigns), schema.KEY, "left_semi")
 
 

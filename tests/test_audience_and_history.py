@@ -100,6 +100,14 @@ def test_days_added_in_any_portions_give_the_same_funnel(spark, tmp_path):
     assert sorted(latest.values(), key=str) == sorted(map(tuple, funnel.campaign_funnel(campaigns, log, "2025-01-01").collect()), key=str)
 
 
+def test_mending_gains_keep_one_value_for_all_stages(spark):
+    day = dt.date(2024, 12, 1)
+    log = spark.createDataFrame([(1, "7", "EMAIL_OUTBOUND", day), (1, "00007", "EMAIL_OUTBOUND", day), (2, "7", "click_through", day), (None, "7", "EMAIL_OPENED", day)], LOG)
+    gains = mending.mending_gains(log, spark.createDataFrame([("00007",), ("00008",)], "HYBRIS_ID string"))
+    assert list(map(tuple, gains.collect())) == [("00007", 3, 0, 0, 0, 1)]
+    assert "max(" not in gains._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_state_of_a_table_can_be_looked_up(spark):
     states = [[("a", 1), ("a", 1), ("b", None), (None, None)], [("a", 1), ("b", None), ("c", 3)], [("a", 1), ("a", 1), ("b", None), ("c", 3), ("c", 3)], []]
     frames = [spark.createDataFrame(s, "name string, n int") for s in states]
