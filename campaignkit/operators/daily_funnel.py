@@ -30,7 +30,7 @@ def read_facts(spark: SparkSession, store: str) -> DataFrame:
 
 def add_log_days(day_log: DataFrame, store: str) -> None:
     """Adds the interactions of one or more whole days to ``store``. Days come
-    in order; adding the latest ones again replaces what they gave before, so a
+    in order, and several tasks write a large one; adding the latest ones again replaces what they gave before, so a
     run that stopped can simply be repeated."""
     spark = day_log.sparkSession
     first, = day_log.agg(F.min("ia_date")).first()
@@ -41,7 +41,7 @@ def add_log_days(day_log: DataFrame, store: str) -> None:
     known = read_facts(spark, store).where(F.col("ia_date") < F.lit(first)).select(*FACT)
     days = events.select("campaign_id", F.lit(ROWS_METRIC).alias("metric"), F.lit("").alias("member"), "ia_date").distinct()
     fresh = facts.join(known, FACT, "left_anti").select(*FACT, "ia_date").unionByName(days)
-    fresh.repartition("ia_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ia_date").parquet(store)
+    fresh.hint("rebalance", "ia_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ia_date").parquet(store)
 
 
 def funnel_by_day(spark: SparkSession, store: str, campaigns: DataFrame, as_of: str, months: int = schema.LOOKBACK_MONTHS) -> DataFrame:

@@ -100,6 +100,19 @@ def test_days_added_in_any_portions_give_the_same_funnel(spark, tmp_path):
     assert sorted(latest.values(), key=str) == sorted(map(tuple, funnel.campaign_funnel(campaigns, log, "2025-01-01").collect()), key=str)
 
 
+def test_several_tasks_write_a_large_day(spark, tmp_path):
+    log = [(customer, f"c{customer % 50}", "EMAIL_OUTBOUND", dt.date(2024, 12, 1)) for customer in range(20000)]
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "16k")
+    try:
+        daily_funnel.add_log_days(spark.createDataFrame(log, LOG).repartition(4), str(tmp_path / "facts"))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(list((tmp_path / "facts" / "ia_date=2024-12-01").glob("*.parquet"))) > 1
+
+
 def test_mending_gains_keep_one_value_for_all_stages(spark):
     day = dt.date(2024, 12, 1)
     log = spark.createDataFrame([(1, "7", "EMAIL_OUTBOUND", day), (1, "00007", "EMAIL_OUTBOUND", day), (2, "7", "click_through", day), (None, "7", "EMAIL_OPENED", day)], LOG)
