@@ -2,12 +2,13 @@
 
 The log is first reduced to one row per customer, campaign and day or to one row
 per customer and campaign, so repeated rows cost nothing later. What is then
-kept together for one customer is bounded by the number of days.
+kept together is one customer's days in a campaign or the customer's deliveries
+of some days, never all rows of a customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from campaignkit import schema
@@ -49,20 +50,37 @@ def contact_pressure(interactions: DataFrame, days: int = PRESSURE_DAYS) -> Data
     campaigns were delivered to the customer in the ``days`` before that day.
     Columns: gcdm_customer_id, campaign_id, ia_date, recent_campaigns.
 
-    A delivery counts on each of the following days until the campaign is
-    delivered again, so a campaign counts once on any day. Running totals of
-    these spans per customer and day give the number, without comparing the
-    deliveries of a customer with each other."""
-    customer = "gcdm_customer_id"
-    delivered = F.col("ia_type").isin(schema.FUNNEL_STAGES["Delivery_Success"]) & F.col(customer).isNotNull()
-    own = Window.partitionBy(customer, "campaign_id").orderBy("ia_date")
-    deliveries = interactions.where(delivered).select(customer, "campaign_id", "ia_date").distinct().select(
-        "*", F.lag("ia_date").over(own).alias("before"), F.lead("ia_date").over(own).alias("next"))
-    last = F.least(F.date_add("ia_date", days), F.col("next"))  # skips null
-    steps = F.array(F.struct(F.col("ia_date"), F.lit(0).alias("step")), F.struct(F.date_add("ia_date", 1).alias("ia_date"), F.lit(1).alias("step")),
-                    F.struct(F.date_add(last, 1).alias("ia_date"), F.lit(-1).alias("step")))
-    per_day = deliveries.select(customer, F.explode(steps).alias("s")).groupBy(customer, "s.ia_date").agg(F.sum("s.step").alias("step"))
-    so_far = Window.partitionBy(customer).orderBy("ia_date")
-    running = per_day.select(customer, "ia_date", F.sum("step").over(so_far).alias("campaigns"))
-    itself = F.when(F.date_diff("ia_date", "before") <= days, 1).otherwise(0)
-    return deliveries.join(running, [customer, "ia_date"]).select(customer, "campaign_id", "ia_date", (F.col("campaigns") - itself).alias("recent_campaigns"))
+    Deliveries of one campaign that are at most ``days`` apart form a run, during
+    which the campaign counts once. The runs begun before a day, less those that
+    ended by then, give the number, without comparing a customer's deliveries
+    with each other. This is done per customer and stretch of days, so that a
+    customer with very many deliveries is shared out; each stretch also gets the
+    deliveries of the ``days`` before it.
+
+    Both shuffles keep the session's number of partitions. Merged by their
+    compressed size, they would hold millions of rows to sort in one task."""
+    customer, stretch_days = "gcdm_customer_id", 2 * days + 1
+    partitions = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day, stretch = F.col("day"), F.col("stretch")
+    delivered = F.col("ia_type").isin(schema.FUNNEL_STAGES["Delivery_Success"]) & F.col(customer).isNotNull() & F.col("ia_date").isNotNull()
+    own = Window.partitionBy(customer, "campaign_id").orderBy("day")
+    deliveries = (
+        interactions.where(delivered).select(customer, "campaign_id", F.unix_date("ia_date").alias("day"))
+        .repartition(partitions, customer, "campaign_id")
+        .withColumn("before", F.lag("day").over(own)).where(F.col("before").isNull() | (F.col("before") < day))  # drops repeated rows
+        .withColumn("next", F.lead("day").over(own)))
+    first = day - F.pmod(day, F.lit(stretch_days))
+    following = F.when(day >= first + stretch_days - days, first + stretch_days)
+    begins = F.col("before").isNull() | (F.col("before") < F.greatest(day, stretch) - days)  # the stretch doesn't know earlier ones
+    ends = F.col("next").isNull() | (F.col("next") > day + days)
+    shared_out = deliveries.select(
+        customer, "campaign_id", "day", "before", "next", F.explode(F.array_compact(F.array(first, following))).alias("stretch")
+    ).select(customer, "campaign_id", "day", "stretch", begins.alias("begins"), ends.alias("ends")).repartition(partitions, customer, "stretch")
+
+    def until(days_ago: int) -> WindowSpec:
+        return Window.partitionBy(customer, "stretch").orderBy("day").rangeBetween(Window.unboundedPreceding, -days_ago)
+
+    running = F.count(F.when(F.col("begins"), 1)).over(until(1)) - F.count(F.when(F.col("ends"), 1)).over(until(days + 1))
+    itself = F.when(F.col("begins"), 0).otherwise(1)
+    return shared_out.withColumn("recent_campaigns", running - itself).where(day >= stretch).select(
+        customer, "campaign_id", F.date_from_unix_date("day").alias("ia_date"), "recent_campaigns")

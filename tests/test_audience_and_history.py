@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignkit import schema
-from campaignkit.operators import daily_funnel, funnel, mending, name_tagging, ranking, reach
+from campaignkit.operators import daily_funnel, funnel, journeys, mending, name_tagging, ranking, reach
 from campaignkit.plans import pipeline
 from campaignkit.sources import history
 from campaignkit.sources.tables import staged
@@ -121,6 +121,21 @@ def test_mending_gains_keep_one_value_for_all_stages(spark):
     assert "max(" not in gains._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("days", [0, 1, 3, 7])
+def test_contact_pressure_counts_other_campaigns_of_the_days_before(spark, days):
+    log = [(c and c % 9, *rest) for c, *rest in made_up_log(days, 1500)]
+    log += [(1, campaign, kind, day + dt.timedelta(25)) for _, campaign, kind, day in log[:300]]
+    got = {(customer, campaign, day) for customer, campaign, kind, day in log if customer is not None and kind in schema.FUNNEL_STAGES["Delivery_Success"]}
+    want = [(*row, len({other for customer, other, day in got if customer == row[0] and other != row[1] and 1 <= (row[2] - day).days <= days})) for row in got]
+    assert sorted(map(tuple, journeys.contact_pressure(spark.createDataFrame(log, LOG), days).collect())) == sorted(want)
+
+
+def test_contact_pressure_keeps_its_tasks_small(spark):
+    log = [(customer, f"c{customer % 50}", "EMAIL_OUTBOUND", dt.date(2024, 12, 1)) for customer in range(2000)]
+    pressure = journeys.contact_pressure(spark.createDataFrame(log, LOG))
+    assert pressure.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_every_state_of_a_table_can_be_looked_up(spark):
     states = [[("a", 1), ("a", 1), ("b", None), (None, None)], [("a", 1), ("b", None), ("c", 3)], [("a", 1), ("a", 1), ("b", None), ("c", 3), ("c", 3)], []]
     frames = [spark.createDataFrame(s, "name string, n int") for s in states]
